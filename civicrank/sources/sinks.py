@@ -60,6 +60,12 @@ def publish_table(df: DataFrame, table_dir: str, version: str | None = None) ->
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed version in ``table_dir``, or None."""
+    return latest_version_before(spark, table_dir, None)
+
+
+def latest_version_before(spark: SparkSession, table_dir: str, bound: str | None) -> str | None:
+    """Path of the newest committed version whose folder name sorts before
+    ``bound`` (any version when ``bound`` is None), or None."""
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return None
@@ -69,6 +75,8 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
         name = p.getName()
         if not (status.isDirectory() and name.startswith(_VERSION_PREFIX)):
             continue
+        if bound is not None and name >= bound:
+            continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             continue
         if best is None or name > best[0]:
@@ -101,9 +109,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
         raise ValueError(f"unsupported mode {mode!r}")
     spark = df.sparkSession
     fs, target, jvm = _fs(spark, path)
-    if fs.exists(target) and mode == "overwrite":
-        pass
-    elif fs.exists(target):
+    if fs.exists(target) and mode != "overwrite":
         raise FileExistsError(f"output folder exists: {path}")
     base = path.rstrip("/")
     staging = f"{base}.__staging-{_stamp()}"
