@@ -156,13 +156,19 @@ _LONG_MAX = 9223372036854775807
 def _version_key() -> F.Column:
     """Struct whose minimum is the preferred version: greatest loaded_at,
     then greatest closed_at (null least), then smallest final_call_type
-    (nulls last), then the remaining columns for a deterministic pick."""
+    (nulls last).  Versions equal on all three but different elsewhere are
+    ordered by the remaining columns, present values before nulls, smallest
+    first, so the pick never depends on arrival order."""
     neg_loaded = -F.unix_micros(F.col("loaded_at").cast("timestamp"))
     neg_closed = F.coalesce(-F.unix_micros(F.col("closed_at").cast("timestamp")), F.lit(_LONG_MAX))
+    rest = [c for c in INCIDENT_COLUMNS if c not in ("incident_id", "loaded_at", "closed_at", "final_call_type")]
+    ties = []
+    for c in rest:
+        ties += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(f"{c}_key")]
     return F.struct(
         neg_loaded.alias("k1"), neg_closed.alias("k2"),
         F.col("final_call_type").isNull().alias("k3"), F.col("final_call_type").alias("k4"),
-        *[F.col(c) for c in INCIDENT_COLUMNS],
+        *ties, *[F.col(c) for c in INCIDENT_COLUMNS],
     )
 
 
