@@ -81,8 +81,10 @@ def lower_median(c: Column | str) -> Column:
     """Aggregate: the lower median, the value at position ceil(n/2) in
     ascending order; never interpolated, always an observed value.
 
-    Spark keeps a map of distinct value -> count per group, so memory grows
-    with the number of distinct values, not rows.
+    Spark keeps a map of distinct value -> count per group and merges the
+    maps of all tasks in one place, so use it only where the number of
+    distinct values is small by construction (counts per zip, for example);
+    ``exact_lower_median`` handles any number.
     """
     name = c if isinstance(c, str) else None
     if name is None:
@@ -90,6 +92,57 @@ def lower_median(c: Column | str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)")
 
 
+def exact_lower_median(df: DataFrame, column: str, accuracy: int = 10_000,
+                       resolve_values: int = 1_000_000):
+    """The lower median of a numeric column (the value at position
+    ceil(n/2) in ascending order, nulls ignored), exact, for inputs with any
+    number of distinct values; None when there are no values.
+
+    A rank sketch (``percentile_approx``) brackets the target position, one
+    aggregate counts the rows below the bracket and inside it, and the
+    bracket is narrowed the same way until it holds at most about
+    ``resolve_values`` distinct values.  Those are counted per value in
+    parallel, and a running count over the sorted per-value counts finds
+    the value at the target position.  Every pass is a partial aggregate;
+    only single numbers reach the driver, and the one ordered step sees no
+    more than the bracket's distinct values.  Each narrowing shrinks the
+    bracket by about ``accuracy / 4``, so even very large inputs need one or
+    two rounds.
+    """
+    v = F.col("v")
+    values = df.select(F.col(column).alias("v")).filter(v.isNotNull())
+    first = values.agg(F.count(F.lit(1)), F.approx_count_distinct(v)).first()
+    n, distinct = int(first[0]), int(first[1])
+    if n == 0:
+        return None
+    target = (n + 1) // 2
+    lo = hi = None
+    below, inside = 0, n
+    width = 2.0 / accuracy
+    while distinct > resolve_values:
+        sub = values if lo is None else values.filter((v >= lo) & (v <= hi))
+        p = (target - below) / inside
+        q_lo, q_hi = sub.agg(F.percentile_approx(v, [max(p - width, 0.0), min(p + width, 1.0)], accuracy)).first()[0]
+        inner = (v >= q_lo) & (v <= q_hi)
+        c = sub.agg(F.count_if(v < q_lo), F.count_if(inner), F.approx_count_distinct(F.when(inner, v))).first()
+        new_below, new_inside = below + int(c[0]), int(c[1])
+        if not (new_below < target <= new_below + new_inside):
+            width *= 4  # the sketch missed the target: retry with a wider bracket
+            continue
+        if q_lo == q_hi:
+            return q_lo
+        shrunk = new_inside < inside
+        lo, hi, below, inside, distinct = q_lo, q_hi, new_below, new_inside, int(c[2])
+        width = 2.0 / accuracy
+        if not shrunk:
+            break
+    sub = values if lo is None else values.filter((v >= lo) & (v <= hi))
+    per_value = sub.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    at = per_value.withColumn("pos", running + F.lit(below)).filter(F.col("pos") >= target)
+    return at.agg(F.min("v")).first()[0]
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

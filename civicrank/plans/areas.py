@@ -24,7 +24,7 @@ from civicrank.operators.score import (
     join_indicators,
     ranking_order,
 )
-from civicrank.sources.sinks import write_table
+from civicrank.sources.sinks import publish_table
 from civicrank.sources.tables import EMS, PROPERTY, WATER, read_table
 from civicrank.sources.workspace import new_run_dir
 
@@ -87,8 +87,8 @@ def area_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = No
     writing the small joined table once lets both read it instead of
     re-running three aggregations over the feeds.
     """
-    path = out_dir or new_run_dir(spark, "area_indicators")
-    return write_table(area_indicator_frame(spark, data_dir), path)
+    table_dir = out_dir or new_run_dir(spark, "area_indicators")
+    return publish_table(area_indicator_frame(spark, data_dir), table_dir)
 
 
 def indicator_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from civicrank.functions.text import BOROUGHS
 from civicrank.operators import clean
-from civicrank.sources.sinks import write_table
+from civicrank.sources.sinks import publish_table
 from civicrank.sources.tables import EMS, PROPERTY, WATER, read_table
 from civicrank.sources.workspace import new_run_dir
 
 
-def clean_water(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_water(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed water rows from valid, non-excluded zips; see
-    ``operators.clean.clean_water``.  Rows with unreadable levels are
-    listed by ``water_level_quarantine``."""
-    return clean.clean_water(read_table(spark, data_dir, WATER))
+    ``operators.clean.clean_water``.
+
+    Rows whose lead or copper text does not read as a number are first
+    published to their own quarantine table (under ``quarantine_dir``, else
+    a fresh folder of the shared work area), so they are kept for repair
+    instead of vanishing or failing the job.
+    """
+    tap = read_table(spark, data_dir, WATER)
+    publish_table(clean.water_level_quarantine(tap), quarantine_dir or new_run_dir(spark, "clean_water_quarantine"))
+    return clean.clean_water(tap)
 
 
 def clean_ems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,21 +45,21 @@ def water_level_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write the water rows with unreadable levels to their own table and
     return it, so they can be fixed instead of failing the job."""
     rows = clean.water_level_quarantine(read_table(spark, data_dir, WATER))
-    return write_table(rows, out_dir or new_run_dir(spark, "water_level_quarantine"))
+    return publish_table(rows, out_dir or new_run_dir(spark, "water_level_quarantine"))
 
 
 def ems_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dispatch rows the cleaning drops, with the reason, to their
     own table and return it."""
     rows = clean.ems_rejects(read_table(spark, data_dir, EMS))
-    return write_table(rows, out_dir or new_run_dir(spark, "ems_rejects"))
+    return publish_table(rows, out_dir or new_run_dir(spark, "ems_rejects"))
 
 
 def property_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the notices the cleaning drops, with the first failed rule, to
     their own table and return it."""
     rows = clean.property_rejects(read_table(spark, data_dir, PROPERTY))
-    return write_table(rows, out_dir or new_run_dir(spark, "property_rejects"))
+    return publish_table(rows, out_dir or new_run_dir(spark, "property_rejects"))
 
 
 def _rule_counts(df: DataFrame, source: str, keep, failures: dict) -> DataFrame:

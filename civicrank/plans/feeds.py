@@ -11,7 +11,7 @@ from civicrank.operators import clean
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import ems_area_counts, property_area_means, rank_areas, water_area_means
 from civicrank.sources import feeds
-from civicrank.sources.sinks import write_csv, write_table
+from civicrank.sources.sinks import publish_table, write_csv, write_table
 from civicrank.sources.tables import FEED_LINES, read_table
 from civicrank.sources.workspace import new_run_dir
 
@@ -24,17 +24,22 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, read: DataFrame, columns: list[str], name: str, out_dir: str | None) -> DataFrame:
-    """Write accepted rows and the quarantine of rejected lines; return the
-    accepted rows.  Both tables are written in one pass over the lines."""
+    """Publish the accepted rows (``rows``) and the quarantine of rejected
+    lines (``quarantine``) under ``out_dir``; return the accepted rows.
+
+    The read lines are staged once, so both tables come from one pass over
+    the lines.  Each run publishes new versions, so a rerun after a stop
+    replaces the rows readers see instead of adding to them.
+    """
     out = out_dir or new_run_dir(spark, name)
-    staged = write_table(read.select(*columns, "text", "reject"), f"{out}/_read")
-    write_table(
+    staged = publish_table(read.select(*columns, "text", "reject"), f"{out}/_read")
+    publish_table(
         staged.filter(F.col("reject").isNotNull()).select(
             "file_name", "line_no", F.lit(name).alias("job"), F.col("text").alias("line"), F.col("reject").alias("reason")
         ),
         f"{out}/quarantine",
     )
-    return write_table(staged.filter(F.col("reject").isNull()).select(*columns), f"{out}/rows")
+    return publish_table(staged.filter(F.col("reject").isNull()).select(*columns), f"{out}/rows")
 
 
 WATER_COLUMNS = ["file_name", "line_no", "zip", "borough", "lead_level", "copper_level"]

@@ -18,7 +18,7 @@ from civicrank.operators import clean
 from civicrank.operators.aggregate import (
     column_profile,
     count_by_keys,
-    lower_median,
+    exact_lower_median,
     most_frequent,
     top_k,
     value_counts,
@@ -38,7 +38,9 @@ def profile_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, raw means, raw text modes and clean medians of the levels.
 
     Means and modes use every raw row (excluded zips included); modes compare
-    the text as stored.  Medians are lower medians over the cleaned rows.
+    the text as stored.  Medians are exact lower medians over the cleaned
+    rows, found by sketch bracketing (``exact_lower_median``), so they stay
+    bounded in memory however many distinct levels the feed holds.
     """
     tap = read_table(spark, data_dir, WATER)
     raw = tap.agg(
@@ -56,9 +58,8 @@ def profile_water(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ).scalar()
     cleaned = clean.clean_water(tap)
-    medians = cleaned.agg(
-        F.struct(lower_median("lead_level").alias("lead"), lower_median("copper_level").alias("copper"))
-    ).scalar()
+    lead_median = exact_lower_median(cleaned, "lead_level")
+    copper_median = exact_lower_median(cleaned, "copper_level")
     return _one_row(spark, {
         "raw_rows": raw["rows"],
         "raw_lead_mean": raw["lead_mean"],
@@ -67,8 +68,8 @@ def profile_water(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_lead_mode_rows": -modes["lead"]["neg_count"],
         "raw_copper_mode": modes["copper"]["value"],
         "raw_copper_mode_rows": -modes["copper"]["neg_count"],
-        "clean_lead_median": medians["lead"].cast("double"),
-        "clean_copper_median": medians["copper"].cast("double"),
+        "clean_lead_median": F.lit(lead_median).cast("double"),
+        "clean_copper_median": F.lit(copper_median).cast("double"),
     })
 
 
@@ -188,21 +189,23 @@ def _valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, lower median and mode of the valid property values."""
+    """Count, mean, lower median and mode of the valid property values.
+
+    Values have no bound on their number of distinct values, so the median
+    is found exactly by sketch bracketing (``exact_lower_median``) and the
+    mode from per-value counts aggregated in parallel.
+    """
     values = _valid_values(spark, data_dir).select("value")
     stats = values.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg("value").alias("mean"),
-            lower_median("value").alias("median"),
-        )
+        F.struct(F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean"))
     ).scalar()
+    median = exact_lower_median(values, "value")
     counts = count_by_keys(values, ["value"], "n")
     mode = counts.agg(most_frequent(F.col("value"), F.col("n"))).scalar()
     return _one_row(spark, {
         "value_rows": stats["rows"].cast("bigint"),
         "mean_value": stats["mean"],
-        "median_value": stats["median"].cast("bigint"),
+        "median_value": F.lit(median).cast("bigint"),
         "mode_value": mode["value"].cast("bigint"),
         "mode_rows": (-mode["neg_count"]).cast("bigint"),
     })

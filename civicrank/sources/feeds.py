@@ -12,9 +12,12 @@ export conventions:
 * fields are bound by position, never by header name.
 
 Finding each line's header is a join of the lines with one row per file
-(its line 1) on ``file_name``; adaptive execution broadcasts the header
-side when it is small and splits a skewed file across tasks otherwise.
-Everything else is a per-row column expression.
+(its line 1) on ``file_name``.  The header table grows with the number of
+files, not lines; its size is measured first, and when it is under
+``HEADER_BROADCAST_BYTES`` it is broadcast, so the lines are matched where
+they are read and never shuffled.  A larger header table is joined by a
+shuffle on ``file_name``, where adaptive execution splits a skewed file
+across tasks.  Everything else is a per-row column expression.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ PROPERTY_FIELDS = {"value_text": 12, "borough": 29, "zip": 30}
 WATER_MIN_FIELDS = 7
 EMS_MIN_FIELDS = 22
 PROPERTY_MIN_FIELDS = 32
+# Largest header table (one row per file) that is broadcast to every task.
+HEADER_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # One CSV field: a double-quoted field (doubled quotes inside) or a run of
 # characters holding neither a comma nor a quote.
@@ -40,15 +45,38 @@ _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 _CSV_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
+def _estimated_bytes(df: DataFrame) -> int:
+    """Bytes ``df`` takes as a hash table: text bytes plus a fixed cost per
+    row.  Runs one aggregate job that returns a single number."""
+    size = F.lit(64)
+    for f in df.schema.fields:
+        size = size + F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
+    return int(df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0])
+
+
+def attach_headers(prepared: DataFrame, headers: DataFrame,
+                   broadcast_limit: int | None = None) -> DataFrame:
+    """Left join of lines (with ``text``) to (file_name, header) rows, then
+    ``is_header``.  The header side is broadcast only when its measured
+    size is under the limit; otherwise both sides shuffle on file_name."""
+    limit = HEADER_BROADCAST_BYTES if broadcast_limit is None else broadcast_limit
+    side = headers.select(F.col("file_name").alias("_hfile"), "header")
+    if _estimated_bytes(side) <= limit:
+        side = F.broadcast(side)
+    joined = prepared.join(side, prepared["file_name"] == side["_hfile"], "left").drop("_hfile")
+    return joined.withColumn("is_header", F.coalesce(F.col("text") == F.col("header"), F.lit(False)))
+
+
+def file_headers(prepared: DataFrame) -> DataFrame:
+    """One row per file: (file_name, header = text of its line 1)."""
+    return prepared.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
+
+
+def with_headers(lines: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
     """Add ``text`` (the line without one trailing carriage return),
     ``header`` (its file's line 1, same removal) and ``is_header``."""
     prepared = lines.withColumn("text", strip_trailing_cr("line"))
-    headers = prepared.filter(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_hfile"), F.col("text").alias("header")
-    )
-    joined = prepared.join(headers, prepared["file_name"] == headers["_hfile"], "left").drop("_hfile")
-    return joined.withColumn("is_header", F.coalesce(F.col("text") == F.col("header"), F.lit(False)))
+    return attach_headers(prepared, file_headers(prepared), broadcast_limit)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Sinks that leave either a complete output or none.
+"""Sinks that leave either a complete output or none, and never delete.
 
 Spark's file commit protocol makes one write atomic per job: task files go
 to a temporary folder and move into place on job commit, followed by a
-``_SUCCESS`` marker.  On top of that:
+``_SUCCESS`` marker.  On top of that, every write here goes to a folder that
+did not exist before, so no sink ever overwrites or removes earlier output:
 
 * ``publish_table`` writes each run of a table as a new immutable version
-  folder; readers take the newest version that committed.  A rerun after a
-  crash therefore replaces the rows instead of adding to them, and nothing
-  is ever deleted.
+  folder ``v=<version>-<stamp>``; readers take the newest version that
+  committed.  A rerun after a crash, or a replayed streaming batch, writes a
+  newer folder for the same version, which then wins: rows are replaced,
+  never added twice.
+* ``write_batch`` / ``batch_output`` do the same for append-style outputs
+  made of one folder per streaming batch: each batch id counts once, with
+  its newest committed attempt.
 * ``write_csv`` writes to a staging folder beside the target and renames it
   into place, so the target is either absent or complete.
 """
@@ -20,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
+_BATCH_PREFIX = "b-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,7 +41,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _stamp() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+    """A unique, time-ordered folder suffix."""
+    now = time.time()
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now))}{int(now * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -45,17 +53,31 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
+    """(name, path) of the committed sub-folders of ``folder`` whose name
+    starts with ``prefix``; empty when ``folder`` does not exist."""
+    fs, hpath, jvm = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        p = status.getPath()
+        name = p.getName()
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append((name, p.toString()))
+    return out
+
+
 def publish_table(df: DataFrame, table_dir: str, version: str | None = None) -> DataFrame:
     """Write ``df`` as the newest version of the table kept in ``table_dir``.
 
-    ``version`` names the version folder; streaming batches pass their batch
-    id so that a replayed batch rewrites the same version.  Returns the
-    version just written, read back.
+    ``version`` orders the versions; streaming batches pass their zero-padded
+    batch id, so a replayed batch publishes a newer attempt of the same
+    version.  Returns the version just written, read back.
     """
-    name = f"{_VERSION_PREFIX}{version if version is not None else _stamp()}"
-    path = f"{table_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    key = version if version is not None else _stamp()
+    path = f"{table_dir.rstrip('/')}/{_VERSION_PREFIX}{key}-{_stamp()}"
+    return write_table(df, path)
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -63,25 +85,12 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return latest_version_before(spark, table_dir, None)
 
 
-def latest_version_before(spark: SparkSession, table_dir: str, bound: str | None) -> str | None:
-    """Path of the newest committed version whose folder name sorts before
-    ``bound`` (any version when ``bound`` is None), or None."""
-    fs, hpath, jvm = _fs(spark, table_dir)
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        p = status.getPath()
-        name = p.getName()
-        if not (status.isDirectory() and name.startswith(_VERSION_PREFIX)):
-            continue
-        if bound is not None and name >= bound:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            continue
-        if best is None or name > best[0]:
-            best = (name, p.toString())
-    return best[1] if best else None
+def latest_version_before(spark: SparkSession, table_dir: str, version: str | None) -> str | None:
+    """Path of the newest committed version older than ``version`` (any
+    version when ``version`` is None), or None."""
+    bound = None if version is None else f"{_VERSION_PREFIX}{version}"
+    names = [(n, p) for n, p in _committed_children(spark, table_dir, _VERSION_PREFIX) if bound is None or n < bound]
+    return max(names)[1] if names else None
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
@@ -95,6 +104,27 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one streaming batch's rows to a new attempt folder of that
+    batch under ``folder``."""
+    df.write.mode("error").parquet(f"{folder.rstrip('/')}/{_BATCH_PREFIX}{batch_id:012d}-{_stamp()}")
+
+
+def batch_output(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The rows of every batch written under ``folder``, each batch once
+    (its newest committed attempt); empty with ``schema`` when none."""
+    newest: dict[str, tuple[str, str]] = {}
+    for name, path in _committed_children(spark, folder, _BATCH_PREFIX):
+        batch = name[len(_BATCH_PREFIX):len(_BATCH_PREFIX) + 12]
+        if batch not in newest or name > newest[batch][0]:
+            newest[batch] = (name, path)
+    empty = spark.createDataFrame([], schema)
+    if not newest:
+        return empty
+    df = spark.read.parquet(*[p for _, p in sorted(newest.values())])
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in empty.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") -> str | None:
     """Write ``df`` as a folder of CSV part files with a header line.
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from civicrank.sources.sinks import path_exists
-
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Start ``writer`` with its checkpoint, process everything available
@@ -18,18 +15,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
-
-
-def partitioned_output(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All committed batch folders (``batch=<id>``) under ``folder`` as one
-    table, without the batch column; empty with ``schema`` when none."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(folder)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/batch=<id>``; a replay of the
-    same batch overwrites its own folder only."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")

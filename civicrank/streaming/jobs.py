@@ -20,10 +20,10 @@ from civicrank.operators import clean
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import rank_areas
 from civicrank.sources import feeds
-from civicrank.sources.sinks import latest_version_before, publish_table, read_latest, write_table
+from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, write_batch, write_table
 from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table_stream
 from civicrank.sources.workspace import new_run_dir
-from civicrank.streaming.common import partitioned_output, run_available, write_batch
+from civicrank.streaming.common import run_available
 
 EMS_COUNT_SCHEMA = "zip string, borough string, ems_count bigint"
 WATER_MEANS_SCHEMA = "zip string, borough string, lead_avg double, copper_avg double, samples bigint"
@@ -190,7 +190,7 @@ def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame,
     before it plus the batch, so merging the same batch id again rewrites
     the same version and changes nothing.
     """
-    prev_path = latest_version_before(spark, table_dir, f"v={batch_id:012d}")
+    prev_path = latest_version_before(spark, table_dir, f"{batch_id:012d}")
     incoming = batch.select(*INCIDENT_COLUMNS).withColumn("versions", F.lit(1).cast("bigint"))
     if prev_path is not None:
         incoming = spark.read.parquet(prev_path).select(*INCIDENT_COLUMNS, "versions").unionByName(incoming)
@@ -295,10 +295,11 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Each micro-batch's lines are read as ``ingest_ems_feed`` reads them:
     header lines (equal to line 1 of their file, with line 1 remembered
-    from earlier batches) are dropped, accepted rows are written to
-    ``rows/batch=<id>`` and short lines to ``quarantine/batch=<id>``.  A
-    replayed batch rewrites its own folders, and the checkpoint records
-    which input files were consumed, so every line lands once.
+    from earlier batches) are dropped, accepted rows are written to a
+    folder of that batch under ``rows`` and short lines to one under
+    ``quarantine``.  A replayed batch writes a newer attempt of the same
+    batch, which replaces the older one when read, and the checkpoint
+    records which input files were consumed, so every line lands once.
     """
     out = out_dir or new_run_dir(spark, "ems_feed_ingest_stream")
     lines = _source(spark, data_dir, FEED_LINES, source, max_files_per_trigger)
@@ -306,13 +307,11 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("text", strip_trailing_cr(F.col("line")))
-        earlier = partitioned_output(spark, f"{out}/headers", HEADER_SCHEMA)
+        earlier = batch_output(spark, f"{out}/headers", HEADER_SCHEMA)
         own = batch.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
         write_batch(own, f"{out}/headers", batch_id)
         headers = earlier.unionByName(own).groupBy("file_name").agg(F.max("header").alias("header"))
-        flagged = batch.join(headers, "file_name", "left").withColumn(
-            "is_header", F.coalesce(F.col("text") == F.col("header"), F.lit(False))
-        )
+        flagged = feeds.attach_headers(batch, headers)
         fields = feeds.plain_fields("text")
         read = flagged.filter(~F.col("is_header")).select(
             "file_name", "line_no", "text", F.size(fields).alias("n"),
@@ -330,7 +329,7 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         )
 
     run_available(ems_lines.writeStream.foreachBatch(ingest), f"{out}/checkpoint")
-    return partitioned_output(spark, f"{out}/rows", EMS_INGEST_SCHEMA)
+    return batch_output(spark, f"{out}/rows", EMS_INGEST_SCHEMA)
 
 
 __all__ = [
