@@ -22,10 +22,12 @@ across tasks.  Everything else is a per-row column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicrank.functions.text import finite_number, strip_trailing_cr
+from civicrank.sources.sinks import write_table
+from civicrank.sources.workspace import new_run_dir
 
 WATER_FIELDS = {"borough": 1, "zip": 2, "lead": 5, "copper": 6}
 EMS_FIELDS = {"call_type": 2, "borough": 19, "zip": 21}
@@ -45,6 +47,46 @@ _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 _CSV_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 
+def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str,
+                    broadcast_limit: int | None = None) -> DataFrame:
+    """Raw CSV text files of one feed in the lines layout: file_name (base
+    name), line_no (1-based position in its file), feed, line (without its
+    newline; a carriage return before it is kept, as the readers remove it).
+
+    Files are read in splits by many tasks.  Within one split, lines arrive
+    in file order, so a line's position in its split is its row id minus
+    the split's smallest row id; the lines of earlier splits of the same
+    file are added from a table with one row per split, written once under
+    the shared work folder.  That table is broadcast when its measured size
+    allows, else joined by a shuffle.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("_path", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(
+        Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = splits.select("_path", "_split", "_first", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    # Written once, so measuring it and joining it do not rescan the files.
+    offsets = write_table(offsets, new_run_dir(spark, "feed_file_offsets"))
+    limit = HEADER_BROADCAST_BYTES if broadcast_limit is None else broadcast_limit
+    if _estimated_bytes(offsets) <= limit:
+        offsets = F.broadcast(offsets)
+    numbered = rows.join(offsets, ["_path", "_split"], "inner")
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        F.lit(feed).alias("feed"),
+        "line",
+    )
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """Bytes ``df`` takes as a hash table: text bytes plus a fixed cost per
     row.  Runs one aggregate job that returns a single number."""

@@ -102,13 +102,17 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
     """Hourly dispatch counts per borough by incident time.
 
     A row is late when it was loaded more than ``lateness_hours`` after its
-    incident time; late rows go to their own output and are not counted.
-    The counts use a watermark of the same delay on incident time: since
-    the feed arrives in load order and no row is loaded before its incident,
-    every on-time row is above the watermark, and Spark drops an hour's
-    state once the watermark passes it, i.e. once no more on-time rows can
-    arrive for that hour.  Updated hours are merged into the published table
-    after each batch.
+    incident time; late rows go to their own output (``late``) and are not
+    counted.  On-time rows are counted per (borough, hour) in streaming
+    state.  The key space is boroughs times hours, not rows, so the state
+    stays small without evicting hours, and an on-time row is counted
+    whatever order it arrives in.
+
+    After each micro-batch the updated hours are merged into the published
+    table (``hours``).  The feed arrives in load order, so once the largest
+    load time seen is more than ``lateness_hours`` past an hour's end, no
+    on-time row can still arrive for it: such an hour is emitted once, in
+    the batch that closes it, to ``closed``.  Returns the published table.
     """
     out = out_dir or new_run_dir(spark, "ems_hourly_counts_stream")
     raw = _source(spark, data_dir, EMS, source, max_files_per_trigger)
@@ -118,7 +122,8 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
             "loaded_ts": F.col("loaded_at").cast("timestamp"),
         }
     )
-    late = (F.unix_micros("loaded_ts") - F.unix_micros("incident_ts")) > F.lit(int(lateness_hours * 3600 * 1_000_000))
+    lateness_micros = int(lateness_hours * 3600 * 1_000_000)
+    late = (F.unix_micros("loaded_ts") - F.unix_micros("incident_ts")) > F.lit(lateness_micros)
 
     run_available(
         rows.filter(late).drop("incident_ts", "loaded_ts")
@@ -126,24 +131,43 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
         f"{out}/checkpoint_late",
     )
 
-    delay = f"{int(lateness_hours * 3600)} seconds"
     hourly = (
         rows.filter(~late)
-        .withWatermark("incident_ts", delay)
-        .groupBy("borough", F.window("incident_ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("incidents"))
-        .select("borough", F.col("window.start").alias("hour_start"), "incidents")
+        .groupBy("borough", F.date_trunc("hour", "incident_ts").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("incidents"), F.max(F.unix_micros("loaded_ts")).alias("loaded_micros"))
     )
+    hour_micros = 3600 * 1_000_000
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(spark, f"{out}/hours", HOURLY_SCHEMA)
-        kept = previous.join(batch.select("borough", "hour_start"), ["borough", "hour_start"], "left_anti")
-        publish_table(kept.unionByName(batch), f"{out}/hours", version=f"{batch_id:012d}")
+        version = f"{batch_id:012d}"
+        prev_hours = latest_version_before(spark, f"{out}/hours", version)
+        prev_mark = latest_version_before(spark, f"{out}/progress", version)
+        previous = spark.read.parquet(prev_hours) if prev_hours else spark.createDataFrame([], HOURLY_SCHEMA)
+        before = spark.read.parquet(prev_mark).first()[0] if prev_mark else None
+        seen = batch.agg(F.max("loaded_micros")).first()[0]
+        marks = [x for x in (before, seen) if x is not None]
+        mark = max(marks) if marks else None
+        updated = batch.select("borough", "hour_start", "incidents")
+        kept = previous.join(updated.select("borough", "hour_start"), ["borough", "hour_start"], "left_anti")
+        hours = publish_table(kept.unionByName(updated), f"{out}/hours", version=version)
+        publish_table(spark.createDataFrame([(mark,)], "loaded_micros bigint"), f"{out}/progress", version=version)
+        if mark is None:
+            return
+        hour_end = F.unix_micros("hour_start") + F.lit(hour_micros)
+        closes = hour_end <= F.lit(mark - lateness_micros)
+        if before is not None:
+            closes = closes & (hour_end > F.lit(before - lateness_micros))
+        write_batch(hours.filter(closes), f"{out}/closed", batch_id)
 
     run_available(hourly.writeStream.outputMode("update").foreachBatch(merge), f"{out}/checkpoint_hours")
     return read_latest(spark, f"{out}/hours", HOURLY_SCHEMA)
 
 
+def closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Hours ``ems_hourly_counts_stream`` has emitted as final, each once."""
+    return batch_output(spark, f"{out_dir}/closed", HOURLY_SCHEMA)
+
+
 # --- latest version of each incident -------------------------------------------------------
 
 INCIDENT_COLUMNS = [
@@ -334,6 +358,6 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 __all__ = [
     "ems_area_counts_stream", "water_area_means_stream", "ems_hourly_counts_stream",
-    "ems_incident_upsert", "merge_incident_batch", "collapse_incidents", "area_ranking_stream",
+    "closed_hours", "ems_incident_upsert", "merge_incident_batch", "collapse_incidents", "area_ranking_stream",
     "ems_feed_ingest_stream",
 ]

@@ -88,3 +88,29 @@ def test_batch_output_counts_each_batch_once(spark, scratch):
     write_batch(spark.createDataFrame([(3,)], schema), folder, 1)   # replayed batch
     assert sorted(r.x for r in batch_output(spark, folder, schema).collect()) == [1, 2, 3]
     assert sorted(r.x for r in batch_output(spark, folder, schema).select(F.col("x")).collect()) == [1, 2, 3]
+
+
+def test_feed_files_read_back_exactly(spark, sf01, scratch):
+    """Round trip: the stored feed lines written out as CSV text files, one
+    per file name, read back in many small splits, give the same rows."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf01}/feed_lines.parquet").to_pandas()
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    for name, group in table.groupby("file_name"):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in group.sort_values("line_no")["line"]))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        stored = spark.read.parquet(f"{sf01}/feed_lines.parquet").select("file_name", "line_no", "feed", "line")
+        for feed in ("water", "ems", "property"):
+            for limit in (None, 0):
+                got = feeds.read_feed_files(spark, f"{folder}/{feed}_*", feed, broadcast_limit=limit)
+                want = stored.filter(F.col("feed") == feed)
+                assert got.rdd.getNumPartitions() > 1
+                assert got.count() == want.count()
+                assert got.exceptAll(want).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)

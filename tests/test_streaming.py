@@ -87,17 +87,27 @@ def test_ranking_stream_equals_batch_ranking(spark, sf001, scratch):
     assert rows_of(final) == rows_of(areas.area_ranking(spark, sf001))
 
 
-def test_hourly_counts_and_late_rows(spark, sf001, scratch):
-    src = f"{sf001}/ems_dispatches.parquet"
-    parts = _split_table(src, f"{scratch}/parts", 3)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hourly_counts_and_late_rows(spark, folder, scratch):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    src = f"{data_dir}/ems_dispatches.parquet"
+    parts = _split_table(src, f"{scratch}/parts", 4)
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    _land(parts, landing)
-    got = rows_of(jobs.ems_hourly_counts_stream(spark, sf001, out_dir=out, source=_stream(spark, landing, src)))
-    want = duck_rows(R.EMS_HOURLY_COUNTS, sf001)
+    _land(parts[:2], landing)
+    jobs.ems_hourly_counts_stream(spark, data_dir, out_dir=out, source=_stream(spark, landing, src))
+    _land(parts[2:], landing)
+    got = rows_of(jobs.ems_hourly_counts_stream(spark, data_dir, out_dir=out, source=_stream(spark, landing, src)))
+    want = duck_rows(R.EMS_HOURLY_COUNTS, data_dir)
     assert same_rows(got, want), diff(got, want)
     late = spark.read.parquet(f"{out}/late").count()
-    clean_rows = len(duck_rows(R.CLEAN_EMS, sf001))
+    clean_rows = len(duck_rows(R.CLEAN_EMS, data_dir))
     assert late == clean_rows - sum(r[2] for r in want)
+    # Closed hours are emitted once each; in load order their counts are final.
+    closed = rows_of(jobs.closed_hours(spark, out))
+    keys = [(b, h) for b, h, _ in closed]
+    assert len(keys) == len(set(keys)) > 0
+    if folder == "sf0.001":
+        assert set(closed) <= set(want)
 
 
 def test_incident_merge_is_idempotent(spark, sf001, scratch):
