@@ -91,10 +91,14 @@ def feed_header_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejects_from_lines(lines: DataFrame) -> DataFrame:
     """Rejected water and dispatch lines: file, line, feed, text, reason."""
-    cols = ["file_name", "line_no", "feed", F.col("text").alias("line"), F.col("reject").alias("reason")]
-    water = feeds.read_water_lines(lines).filter(F.col("reject").isNotNull()).select(*cols)
-    ems = feeds.read_ems_lines(lines).filter(F.col("reject").isNotNull()).select(*cols)
-    return water.unionByName(ems)
+    return rejects_from_parsed(feeds.read_feed_lines(lines.filter(F.col("feed").isin("water", "ems"))))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The rejected lines of ``read_feed_lines`` output, with reason."""
+    return parsed.filter(F.col("reject").isNotNull()).select(
+        "file_name", "line_no", "feed", F.col("text").alias("line"), F.col("reject").alias("reason")
+    )
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +151,19 @@ def feed_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_from_lines(lines: DataFrame, work_dir: str) -> DataFrame:
     """Area ranking computed from raw feed lines (lazy after one write of
     the joined indicator table under ``work_dir``)."""
-    water = feeds.read_water_lines(lines).filter(F.col("reject").isNull())
-    water = water.filter(clean.water_zip_ok("zip")).select(
+    return ranking_from_parsed(feeds.read_feed_lines(lines), work_dir)
+
+
+def ranking_from_parsed(parsed: DataFrame, work_dir: str) -> DataFrame:
+    """Area ranking from ``read_feed_lines`` output: accepted lines get the
+    cleaning rules of the stored feeds (the property width rule becomes
+    ``n_fields >= 32``), then the usual aggregation, join and scoring."""
+    accepted = parsed.filter(F.col("reject").isNull())
+    water = accepted.filter((F.col("feed") == "water") & clean.water_zip_ok("zip")).select(
         "zip", clean.harmonized_borough("water").alias("borough"), "lead_level", "copper_level"
     )
-    ems = feeds.read_ems_lines(lines).filter(F.col("reject").isNull())
-    ems = ems.withColumnRenamed("call_type", "initial_call_type")
-    ems = clean.clean_ems(ems)
-    prop = feeds.read_property_lines(lines).withColumnRenamed("value_text", "market_value")
+    ems = clean.clean_ems(accepted.filter(F.col("feed") == "ems"))
+    prop = accepted.filter(F.col("feed") == "property").withColumnRenamed("value_text", "market_value")
     prop = clean.clean_property(prop, width=F.col("n_fields") >= feeds.PROPERTY_MIN_FIELDS)
     joined = join_indicators(property_area_means(prop), water_area_means(water), ems_area_counts(ems))
     indicators = write_table(joined, f"{work_dir}/area_indicators")
@@ -172,9 +181,16 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
     ranking read back from the written CSV.
     """
     work = new_run_dir(spark, "area_ranking_from_files")
-    lines = _lines(spark, data_dir)
-    write_table(feed_rejects_from_lines(lines), f"{work}/quarantine")
-    ranking = ranking_from_lines(lines, work)
+    # The lines are parsed once; the quarantine and the ranking read that.
+    parsed = write_table(
+        feeds.read_feed_lines(_lines(spark, data_dir)).select(
+            "file_name", "line_no", "feed", "text", "n_fields", "zip", "borough", "value_text",
+            "lead_level", "copper_level", "reject",
+        ),
+        f"{work}/parsed",
+    )
+    write_table(rejects_from_parsed(parsed), f"{work}/quarantine")
+    ranking = ranking_from_parsed(parsed, work)
     target = output_path or f"{work}/ranking.csv"
     write_csv(ranking, target, mode=mode)
     return (
@@ -186,5 +202,5 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
 __all__ = [
     "ingest_water_feed", "ingest_ems_feed", "ingest_property_feed", "read_positional_quoted",
     "split_feed_fields", "feed_header_removal", "feed_rejects", "feed_line_search", "feed_spot_checks",
-    "feed_ingest_summary", "area_ranking_from_files", "ranking_from_lines",
+    "feed_ingest_summary", "area_ranking_from_files", "ranking_from_lines", "ranking_from_parsed",
 ]

@@ -160,50 +160,72 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def read_water_lines(lines: DataFrame) -> DataFrame:
-    """Water lines bound by position, before any rejection.
-
-    Adds: fields, n_fields, zip, borough, lead_level, copper_level and
-    ``reject`` ('short', 'bad_level' or null when the line is accepted).
+def _by_feed(positions: dict[str, int]) -> Column:
+    """The field at the position each named feed keeps it in; null for
+    other feeds and for lines too short to have it."""
+    out = None
+    for feed, i in positions.items():
+        out = F.when(F.col("feed") == feed, _field(i)) if out is None else out.when(F.col("feed") == feed, _field(i))
+    return out
+
+
+def read_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-header line of the three feeds bound by its own feed's
+    field positions, in one pass with one header lookup.
+
+    Columns: file_name, line_no, feed, text, n_fields, zip, borough,
+    call_type (dispatch lines), value_text (property lines), lead_level and
+    copper_level (water lines), and ``reject``: 'short' for a water line
+    with fewer than 7 fields or a dispatch line with fewer than 22,
+    'bad_level' for a water line whose level does not read as a number,
+    else null.  Property lines are never rejected here; short ones keep
+    null in the positions they lack and are judged later by ``n_fields``.
     """
-    d = data_lines(lines.filter(F.col("feed") == "water")).withColumn("fields", plain_fields("text"))
-    lead = finite_number(_field(WATER_FIELDS["lead"]))
-    copper = finite_number(_field(WATER_FIELDS["copper"]))
+    d = data_lines(lines).withColumn("fields", plain_fields("text"))
     n = F.size("fields")
-    reject = F.when(n < WATER_MIN_FIELDS, "short").when(lead.isNull() | copper.isNull(), "bad_level")
+    is_water = F.col("feed") == "water"
+    lead = F.when(is_water, finite_number(_field(WATER_FIELDS["lead"])))
+    copper = F.when(is_water, finite_number(_field(WATER_FIELDS["copper"])))
+    reject = (
+        F.when(is_water & (n < WATER_MIN_FIELDS), "short")
+        .when(is_water & (lead.isNull() | copper.isNull()), "bad_level")
+        .when((F.col("feed") == "ems") & (n < EMS_MIN_FIELDS), "short")
+    )
     return d.select(
-        "file_name", "line_no", "feed", "text", F.col("fields"), n.cast("int").alias("n_fields"),
-        _field(WATER_FIELDS["zip"]).alias("zip"),
-        _field(WATER_FIELDS["borough"]).alias("borough"),
+        "file_name", "line_no", "feed", "text", n.cast("int").alias("n_fields"),
+        _by_feed({"water": WATER_FIELDS["zip"], "ems": EMS_FIELDS["zip"], "property": PROPERTY_FIELDS["zip"]}).alias("zip"),
+        _by_feed(
+            {"water": WATER_FIELDS["borough"], "ems": EMS_FIELDS["borough"], "property": PROPERTY_FIELDS["borough"]}
+        ).alias("borough"),
+        _by_feed({"ems": EMS_FIELDS["call_type"]}).alias("call_type"),
+        _by_feed({"property": PROPERTY_FIELDS["value_text"]}).alias("value_text"),
         lead.alias("lead_level"), copper.alias("copper_level"),
         reject.alias("reject"),
     )
 
 
+def read_water_lines(lines: DataFrame) -> DataFrame:
+    """Water lines bound by position, before any rejection: file_name,
+    line_no, feed, text, n_fields, zip, borough, lead_level, copper_level
+    and ``reject`` ('short', 'bad_level' or null when accepted)."""
+    return read_feed_lines(lines.filter(F.col("feed") == "water")).select(
+        "file_name", "line_no", "feed", "text", "n_fields", "zip", "borough", "lead_level", "copper_level", "reject"
+    )
+
+
 def read_ems_lines(lines: DataFrame) -> DataFrame:
     """Dispatch lines bound by position; ``reject`` is 'short' for lines
     without field 21, else null."""
-    d = data_lines(lines.filter(F.col("feed") == "ems")).withColumn("fields", plain_fields("text"))
-    n = F.size("fields")
-    return d.select(
-        "file_name", "line_no", "feed", "text", n.cast("int").alias("n_fields"),
-        _field(EMS_FIELDS["call_type"]).alias("call_type"),
-        _field(EMS_FIELDS["borough"]).alias("borough"),
-        _field(EMS_FIELDS["zip"]).alias("zip"),
-        F.when(n < EMS_MIN_FIELDS, "short").alias("reject"),
+    return read_feed_lines(lines.filter(F.col("feed") == "ems")).select(
+        "file_name", "line_no", "feed", "text", "n_fields", "call_type", "borough", "zip", "reject"
     )
 
 
 def read_property_lines(lines: DataFrame) -> DataFrame:
     """Property lines bound by position; short lines are kept (a missing
     position is null) and judged later by ``n_fields``."""
-    d = data_lines(lines.filter(F.col("feed") == "property")).withColumn("fields", plain_fields("text"))
-    return d.select(
-        "file_name", "line_no", "feed", "text", F.size("fields").cast("int").alias("n_fields"),
-        _field(PROPERTY_FIELDS["value_text"]).alias("value_text"),
-        _field(PROPERTY_FIELDS["borough"]).alias("borough"),
-        _field(PROPERTY_FIELDS["zip"]).alias("zip"),
-        F.lit(None).cast("string").alias("reject"),
+    return read_feed_lines(lines.filter(F.col("feed") == "property")).select(
+        "file_name", "line_no", "feed", "text", "n_fields", "value_text", "borough", "zip", "reject"
     )
 
 
