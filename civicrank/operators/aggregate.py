@@ -94,27 +94,58 @@ def lower_median(c: Column | str) -> Column:
 
 def exact_lower_median(df: DataFrame, column: str, accuracy: int = 10_000,
                        resolve_values: int = 1_000_000):
-    """The lower median of a numeric column (the value at position
-    ceil(n/2) in ascending order, nulls ignored), exact, for inputs with any
-    number of distinct values; None when there are no values.
-
-    A rank sketch (``percentile_approx``) brackets the target position, one
-    aggregate counts the rows below the bracket and inside it, and the
-    bracket is narrowed the same way until it holds at most about
-    ``resolve_values`` distinct values.  Those are counted per value in
-    parallel, and a running count over the sorted per-value counts finds
-    the value at the target position.  Every pass is a partial aggregate;
-    only single numbers reach the driver, and the one ordered step sees no
-    more than the bracket's distinct values.  Each narrowing shrinks the
-    bracket by about ``accuracy / 4``, so even very large inputs need one or
-    two rounds.
+    """The exact lower median of one numeric column; see
+    ``exact_lower_medians``."""
+    return exact_lower_medians(df, [column], accuracy, resolve_values)[column]
+
+
+def exact_lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000,
+                        resolve_values: int = 1_000_000) -> dict:
+    """Lower medians of numeric columns (the value at position ceil(n/2) in
+    ascending order, nulls ignored), exact for any number of distinct
+    values; None for a column without values.
+
+    One aggregate counts each column's values and estimates its distinct
+    values.  For a column with more than about ``resolve_values`` distinct
+    values, a rank sketch (``percentile_approx``) brackets the target
+    position, one aggregate counts the rows below the bracket and inside
+    it, and the bracket is narrowed the same way until it holds few enough
+    distinct values; each narrowing shrinks it by about ``accuracy / 4``,
+    so even very large inputs need one or two rounds.  Finally the values
+    inside every column's bracket are counted per value in parallel, and a
+    running count over the sorted per-value counts, partitioned by column,
+    finds the value at each target position.  Only single numbers reach the
+    driver, and no task holds more than one bracket's distinct values.
     """
+    columns = list(columns)
+    first = df.agg(*[a for c in columns for a in (F.count(c), F.approx_count_distinct(c))]).first()
+    medians: dict = {}
+    brackets: dict[str, tuple] = {}
+    for i, c in enumerate(columns):
+        n, distinct = int(first[2 * i]), int(first[2 * i + 1])
+        if n == 0:
+            medians[c] = None
+            continue
+        found = _narrow_bracket(df, c, n, distinct, accuracy, resolve_values)
+        if len(found) == 1:
+            medians[c] = found[0]
+        else:
+            brackets[c] = found
+    by_type: dict[str, list[str]] = {}
+    for c in brackets:
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    for group in by_type.values():
+        medians.update(_resolve_in_brackets(df, {c: brackets[c] for c in group}))
+    return {c: medians[c] for c in columns}
+
+
+def _narrow_bracket(df: DataFrame, column: str, n: int, distinct: int, accuracy: int,
+                    resolve_values: int) -> tuple:
+    """(lo, hi, below, target) such that the target position lies inside
+    [lo, hi] with ``below`` rows under lo (lo = hi = None: the whole
+    column), or (median,) when a bracket collapsed onto one value."""
     v = F.col("v")
     values = df.select(F.col(column).alias("v")).filter(v.isNotNull())
-    first = values.agg(F.count(F.lit(1)), F.approx_count_distinct(v)).first()
-    n, distinct = int(first[0]), int(first[1])
-    if n == 0:
-        return None
     target = (n + 1) // 2
     lo = hi = None
     below, inside = 0, n
@@ -130,17 +161,33 @@ def exact_lower_median(df: DataFrame, column: str, accuracy: int = 10_000,
             width *= 4  # the sketch missed the target: retry with a wider bracket
             continue
         if q_lo == q_hi:
-            return q_lo
+            return (q_lo,)
         shrunk = new_inside < inside
         lo, hi, below, inside, distinct = q_lo, q_hi, new_below, new_inside, int(c[2])
         width = 2.0 / accuracy
         if not shrunk:
             break
-    sub = values if lo is None else values.filter((v >= lo) & (v <= hi))
-    per_value = sub.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    running = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    at = per_value.withColumn("pos", running + F.lit(below)).filter(F.col("pos") >= target)
-    return at.agg(F.min("v")).first()[0]
+    return (lo, hi, below, target)
+
+
+def _resolve_in_brackets(df: DataFrame, brackets: dict[str, tuple]) -> dict:
+    """The value at each column's target position, from per-value counts
+    inside its bracket; columns of one type are resolved in one job."""
+    parts = None
+    for c, (lo, hi, below, target) in brackets.items():
+        x = F.col(c)
+        keep = x.isNotNull() if lo is None else (x >= lo) & (x <= hi)
+        part = df.filter(keep).select(
+            F.lit(c).alias("column_name"), x.alias("v"), F.lit(below).cast("bigint").alias("below"),
+            F.lit(target).cast("bigint").alias("target"),
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    per_value = parts.groupBy("column_name", "v", "below", "target").agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(
+        Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    at = per_value.withColumn("pos", running + F.col("below")).filter(F.col("pos") >= F.col("target"))
+    return {r[0]: r[1] for r in at.groupBy("column_name").agg(F.min("v")).collect()}
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:

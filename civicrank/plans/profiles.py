@@ -19,6 +19,7 @@ from civicrank.operators.aggregate import (
     column_profile,
     count_by_keys,
     exact_lower_median,
+    exact_lower_medians,
     most_frequent,
     top_k,
     value_counts,
@@ -58,8 +59,7 @@ def profile_water(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ).scalar()
     cleaned = clean.clean_water(tap)
-    lead_median = exact_lower_median(cleaned, "lead_level")
-    copper_median = exact_lower_median(cleaned, "copper_level")
+    medians = exact_lower_medians(cleaned, ["lead_level", "copper_level"])
     return _one_row(spark, {
         "raw_rows": raw["rows"],
         "raw_lead_mean": raw["lead_mean"],
@@ -68,8 +68,8 @@ def profile_water(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_lead_mode_rows": -modes["lead"]["neg_count"],
         "raw_copper_mode": modes["copper"]["value"],
         "raw_copper_mode_rows": -modes["copper"]["neg_count"],
-        "clean_lead_median": F.lit(lead_median).cast("double"),
-        "clean_copper_median": F.lit(copper_median).cast("double"),
+        "clean_lead_median": F.lit(medians["lead_level"]).cast("double"),
+        "clean_copper_median": F.lit(medians["copper_level"]).cast("double"),
     })
 
 

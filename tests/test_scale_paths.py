@@ -10,7 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from civicrank.operators.aggregate import exact_lower_median
+from civicrank.operators.aggregate import exact_lower_median, exact_lower_medians
 from civicrank.sources import feeds
 from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, write_batch
 
@@ -37,6 +37,17 @@ def test_exact_median_by_bracketing_matches_sorting(spark):
         assert exact_lower_median(df, "x") == _lower_median(values)
 
 
+def test_exact_medians_of_several_columns_at_once(spark):
+    rng = random.Random(11)
+    wide = [rng.uniform(-1e6, 1e6) for _ in range(6000)]
+    narrow = [float(rng.randint(0, 9)) for _ in range(6000)]
+    sparse = [None] * 6000
+    sparse[17] = 2.5
+    df = spark.createDataFrame(list(zip(wide, narrow, sparse)), "a double, b double, c double")
+    got = exact_lower_medians(df, ["a", "b", "c"], accuracy=30, resolve_values=40)
+    assert got == {"a": _lower_median(wide), "b": _lower_median(narrow), "c": 2.5}
+
+
 def test_exact_median_of_doubles_and_empty(spark):
     rng = random.Random(3)
     values = [round(rng.uniform(0, 50), 3) for _ in range(10000)]
