@@ -29,6 +29,7 @@ EMS_COUNT_SCHEMA = "zip string, borough string, ems_count bigint"
 WATER_MEANS_SCHEMA = "zip string, borough string, lead_avg double, copper_avg double, samples bigint"
 RANKING_SCHEMA = "zip string, borough string, score double"
 HOURLY_SCHEMA = "borough string, hour_start timestamp, incidents bigint"
+LATE_SCHEMA = "zip string, borough string, incident_id bigint, incident_at timestamp_ntz, loaded_at timestamp_ntz"
 
 
 def _source(spark, data_dir, name, source=None, max_files_per_trigger=None) -> DataFrame:
@@ -102,54 +103,46 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
     """Hourly dispatch counts per borough by incident time.
 
     A row is late when it was loaded more than ``lateness_hours`` after its
-    incident time; late rows go to their own output (``late``) and are not
-    counted.  On-time rows are counted per (borough, hour) in streaming
-    state.  The key space is boroughs times hours, not rows, so the state
-    stays small without evicting hours, and an on-time row is counted
-    whatever order it arrives in.
-
-    After each micro-batch the updated hours are merged into the published
-    table (``hours``).  The feed arrives in load order, so once the largest
-    load time seen is more than ``lateness_hours`` past an hour's end, no
-    on-time row can still arrive for it: such an hour is emitted once, in
-    the batch that closes it, to ``closed``.  Returns the published table.
+    incident time.  Each micro-batch writes its late rows to the ``late``
+    output and counts its on-time rows per (borough, hour); those counts
+    are added to the previous version of the published table (``hours``),
+    whose size is boroughs times hours, not rows.  Every on-time row counts
+    whatever order it arrives in, and the table is the only state, so a
+    replayed batch rebuilds its version from the one before it.
+
+    The feed arrives in load order, so once the largest load time seen is
+    more than ``lateness_hours`` past an hour's end, no on-time row can
+    still arrive for it: such an hour is emitted once, in the batch that
+    closes it, to ``closed``.  Returns the published table.
     """
     out = out_dir or new_run_dir(spark, "ems_hourly_counts_stream")
     raw = _source(spark, data_dir, EMS, source, max_files_per_trigger)
-    rows = clean.clean_ems(raw, extra=("incident_id", "incident_at", "loaded_at")).withColumns(
-        {
-            "incident_ts": F.col("incident_at").cast("timestamp"),
-            "loaded_ts": F.col("loaded_at").cast("timestamp"),
-        }
-    )
+    rows = clean.clean_ems(raw, extra=("incident_id", "incident_at", "loaded_at"))
     lateness_micros = int(lateness_hours * 3600 * 1_000_000)
-    late = (F.unix_micros("loaded_ts") - F.unix_micros("incident_ts")) > F.lit(lateness_micros)
-
-    run_available(
-        rows.filter(late).drop("incident_ts", "loaded_ts")
-        .writeStream.format("parquet").option("path", f"{out}/late").outputMode("append"),
-        f"{out}/checkpoint_late",
-    )
-
-    hourly = (
-        rows.filter(~late)
-        .groupBy("borough", F.date_trunc("hour", "incident_ts").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("incidents"), F.max(F.unix_micros("loaded_ts")).alias("loaded_micros"))
-    )
     hour_micros = 3600 * 1_000_000
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
+        incident, loaded = F.col("incident_at").cast("timestamp"), F.col("loaded_at").cast("timestamp")
+        late = (F.unix_micros(loaded) - F.unix_micros(incident)) > F.lit(lateness_micros)
+        write_batch(batch.filter(late), f"{out}/late", batch_id)
+        counted = write_table(
+            batch.filter(~late)
+            .groupBy("borough", F.date_trunc("hour", incident).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.max(F.unix_micros(loaded)).alias("loaded_micros")),
+            f"{out}/_counted/{version}-{_run_tag()}",
+        )
         prev_hours = latest_version_before(spark, f"{out}/hours", version)
         prev_mark = latest_version_before(spark, f"{out}/progress", version)
         previous = spark.read.parquet(prev_hours) if prev_hours else spark.createDataFrame([], HOURLY_SCHEMA)
         before = spark.read.parquet(prev_mark).first()[0] if prev_mark else None
-        seen = batch.agg(F.max("loaded_micros")).first()[0]
+        seen = counted.agg(F.max("loaded_micros")).first()[0]
         marks = [x for x in (before, seen) if x is not None]
         mark = max(marks) if marks else None
-        updated = batch.select("borough", "hour_start", "incidents")
-        kept = previous.join(updated.select("borough", "hour_start"), ["borough", "hour_start"], "left_anti")
-        hours = publish_table(kept.unionByName(updated), f"{out}/hours", version=version)
+        merged = previous.unionByName(counted.select("borough", "hour_start", "incidents")).groupBy(
+            "borough", "hour_start"
+        ).agg(F.sum("incidents").cast("bigint").alias("incidents"))
+        hours = publish_table(merged, f"{out}/hours", version=version)
         publish_table(spark.createDataFrame([(mark,)], "loaded_micros bigint"), f"{out}/progress", version=version)
         if mark is None:
             return
@@ -159,10 +152,15 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
             closes = closes & (hour_end > F.lit(before - lateness_micros))
         write_batch(hours.filter(closes), f"{out}/closed", batch_id)
 
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(merge), f"{out}/checkpoint_hours")
+    run_available(rows.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     return read_latest(spark, f"{out}/hours", HOURLY_SCHEMA)
 
 
+def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows ``ems_hourly_counts_stream`` set aside as late, each once."""
+    return batch_output(spark, f"{out_dir}/late", LATE_SCHEMA)
+
+
 def closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
     """Hours ``ems_hourly_counts_stream`` has emitted as final, each once."""
     return batch_output(spark, f"{out_dir}/closed", HOURLY_SCHEMA)
@@ -358,6 +356,6 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 __all__ = [
     "ems_area_counts_stream", "water_area_means_stream", "ems_hourly_counts_stream",
-    "closed_hours", "ems_incident_upsert", "merge_incident_batch", "collapse_incidents", "area_ranking_stream",
+    "closed_hours", "late_rows", "ems_incident_upsert", "merge_incident_batch", "collapse_incidents", "area_ranking_stream",
     "ems_feed_ingest_stream",
 ]

@@ -99,7 +99,7 @@ def test_hourly_counts_and_late_rows(spark, folder, scratch):
     got = rows_of(jobs.ems_hourly_counts_stream(spark, data_dir, out_dir=out, source=_stream(spark, landing, src)))
     want = duck_rows(R.EMS_HOURLY_COUNTS, data_dir)
     assert same_rows(got, want), diff(got, want)
-    late = spark.read.parquet(f"{out}/late").count()
+    late = jobs.late_rows(spark, out).count()
     clean_rows = len(duck_rows(R.CLEAN_EMS, data_dir))
     assert late == clean_rows - sum(r[2] for r in want)
     # Closed hours are emitted once each; in load order their counts are final.
