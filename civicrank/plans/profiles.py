@@ -181,6 +181,26 @@ def ems_incidents_by_area_distinct(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def ems_response_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area over the rows ``clean_ems`` keeps: dispatch records, those
+    with a response time, and the mean, lower median and 90th percentile of
+    the response seconds (discrete: the value at position ceil(p * n) in
+    ascending order).  A service-quality view beside the plain count.
+
+    Response times are whole seconds with a bounded range, so each area's
+    percentile buffer holds at most one entry per distinct duration, and a
+    hot area is reduced per task before its one shuffle.
+    """
+    rows = clean.clean_ems(read_table(spark, data_dir, EMS), extra=("response_seconds",))
+    return rows.groupBy("zip", "borough").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("response_seconds").alias("timed"),
+        F.avg("response_seconds").alias("mean_response"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY response_seconds)").cast("bigint").alias("median_response"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY response_seconds)").cast("bigint").alias("p90_response"),
+    )
+
+
 # --- property ----------------------------------------------------------------
 
 

@@ -311,6 +311,18 @@ FROM c"""
 EMS_INCIDENTS_BY_AREA_DISTINCT = f"""WITH {CLEAN_EMS_CTE}
 SELECT zip, borough, count(*) AS records, count(DISTINCT incident_id) AS incidents
 FROM clean_ems GROUP BY zip, borough"""
+EMS_RESPONSE_BY_AREA = f"""WITH timed AS (
+  SELECT zip,
+         CASE WHEN upper(borough) = 'RICHMOND / STATEN ISLAND' THEN 'STATEN ISLAND' ELSE upper(borough) END AS borough,
+         response_seconds
+  FROM ems_dispatches
+  WHERE {_FIVE} AND borough IS NOT NULL
+)
+SELECT zip, borough, count(*) AS records, count(response_seconds) AS timed,
+       avg(response_seconds) AS mean_response,
+       CAST(quantile_disc(response_seconds, 0.5) AS BIGINT) AS median_response,
+       CAST(quantile_disc(response_seconds, 0.9) AS BIGINT) AS p90_response
+FROM timed GROUP BY zip, borough"""
 EMS_HOURLY_COUNTS = f"""WITH {CLEAN_EMS_CTE}
 SELECT borough, date_trunc('hour', incident_at) AS hour_start, count(*) AS incidents
 FROM clean_ems WHERE loaded_at - incident_at <= INTERVAL 48 HOURS

@@ -48,6 +48,7 @@ CASES = [
     (profiles.ems_top_zips, R.EMS_TOP_ZIPS),
     (profiles.ems_call_type_by_area, R.EMS_CALL_TYPE_BY_AREA),
     (profiles.ems_incidents_by_area_distinct, R.EMS_INCIDENTS_BY_AREA_DISTINCT),
+    (profiles.ems_response_by_area, R.EMS_RESPONSE_BY_AREA),
     (feeds.ingest_water_feed, R.INGEST_WATER_FEED),
     (feeds.ingest_ems_feed, R.INGEST_EMS_FEED),
     (feeds.ingest_property_feed, R.INGEST_PROPERTY_FEED),
