@@ -136,6 +136,25 @@ def area_ranking_water_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_ranking_weighted(spark, data_dir, 5, 5, 10, 10)
 
 
+def area_ranking_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The area ranking with repeated records counted once.
+
+    Water kits and property notices sent twice byte for byte count once
+    (duplicate rows are removed after a shuffle on the whole row, with
+    map-side removal first), and the dispatch indicator counts distinct
+    incidents per area, so resends and revisions no longer inflate it.
+    Cleaning, joining and scoring are those of ``area_ranking``.
+    """
+    water = water_area_means(clean.clean_water(read_table(spark, data_dir, WATER).dropDuplicates()))
+    ems = (
+        clean.clean_ems(read_table(spark, data_dir, EMS), extra=("incident_id",))
+        .groupBy(*AREA_KEYS).agg(F.count_distinct("incident_id").alias("ems_count"))
+    )
+    prop = property_area_means(clean.clean_property(read_table(spark, data_dir, PROPERTY).dropDuplicates()))
+    table_dir = out_dir or new_run_dir(spark, "area_indicators_distinct")
+    return rank_areas(publish_table(join_indicators(prop, water, ems), table_dir))
+
+
 def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators, points, score and competition rank for every ranked area."""
     spec = default_indicators()

@@ -39,15 +39,19 @@ _SENTINEL = "coalesce(regexp_full_match(market_value, '0*2?'), false)"
 _WIDTH = "(mail_flag IS NOT NULL AND mail_flag <> '')"
 _BOROUGHS = "('MANHATTAN', 'BRONX', 'BROOKLYN', 'QUEENS', 'STATEN ISLAND')"
 
-CLEAN_WATER_CTE = f"""clean_water AS (
+def _clean_water_cte(source: str) -> str:
+    return f"""clean_water AS (
   SELECT zip,
          CASE WHEN upper(borough) = 'NEW YORK' THEN 'MANHATTAN' ELSE upper(borough) END AS borough,
          {_num('lead_text')} AS lead_level,
          {_num('copper_text')} AS copper_level
-  FROM tap_samples
+  FROM {source}
   WHERE {_WATER_ZIP_OK} AND {_num('lead_text')} IS NOT NULL AND {_num('copper_text')} IS NOT NULL
 )"""
 
+
+CLEAN_WATER_CTE = _clean_water_cte("tap_samples")
+
 CLEAN_EMS_CTE = f"""clean_ems AS (
   SELECT zip,
          CASE WHEN upper(borough) = 'RICHMOND / STATEN ISLAND' THEN 'STATEN ISLAND' ELSE upper(borough) END AS borough,
@@ -56,14 +60,17 @@ CLEAN_EMS_CTE = f"""clean_ems AS (
   WHERE {_FIVE} AND borough IS NOT NULL
 )"""
 
-VALID_PROPERTY_CTE = f"""valid_property AS (
+def _valid_property_cte(source: str) -> str:
+    return f"""valid_property AS (
   SELECT zip, borough, market_value, TRY_CAST(market_value AS BIGINT) AS value,
          TRY_CAST(market_value AS DOUBLE) AS property_value
-  FROM value_notices
+  FROM {source}
   WHERE {_WIDTH} AND {_DIGITS} AND NOT {_SENTINEL}
 )"""
 
-CLEAN_PROPERTY_CTE = f"""{VALID_PROPERTY_CTE},
+
+def _clean_property_cte(source: str) -> str:
+    return f"""{_valid_property_cte(source)},
 clean_property AS (
   SELECT zip,
          CASE WHEN upper(borough) = 'STATEN IS' THEN 'STATEN ISLAND' ELSE upper(borough) END AS borough,
@@ -71,6 +78,10 @@ clean_property AS (
   FROM valid_property
 )"""
 
+
+VALID_PROPERTY_CTE = _valid_property_cte("value_notices")
+CLEAN_PROPERTY_CTE = _clean_property_cte("value_notices")
+
 AREA_TABLES_CTE = f"""{CLEAN_WATER_CTE},
 {CLEAN_EMS_CTE},
 {CLEAN_PROPERTY_CTE},
@@ -131,6 +142,32 @@ SCORES_CTE = f"""{INDICATORS_CTE},
 
 _ORDER = "ORDER BY score DESC NULLS LAST, zip, borough"
 
+# Indicators with repeated records counted once: identical water and
+# property rows once, and each incident once per area.
+DISTINCT_INDICATORS_CTE = f"""{_clean_water_cte('(SELECT DISTINCT * FROM tap_samples)')},
+{CLEAN_EMS_CTE},
+{_clean_property_cte('(SELECT DISTINCT * FROM value_notices)')},
+water_by_area AS (
+  SELECT zip, borough, avg(lead_level) AS lead_avg, avg(copper_level) AS copper_avg
+  FROM clean_water GROUP BY zip, borough
+),
+ems_by_area AS (
+  SELECT zip, borough, count(DISTINCT incident_id) AS ems_count FROM clean_ems GROUP BY zip, borough
+),
+property_by_area AS (
+  SELECT zip, borough, avg(property_value) AS property_avg
+  FROM clean_property
+  WHERE zip IS NOT NULL AND zip <> '' AND borough IS NOT NULL AND borough <> ''
+  GROUP BY zip, borough
+),
+area_indicators AS (
+  SELECT p.zip, p.borough, p.property_avg, e.ems_count, w.lead_avg, w.copper_avg
+  FROM property_by_area p
+  JOIN water_by_area w ON p.zip = w.zip AND p.borough = w.borough
+  JOIN ems_by_area e ON p.zip = e.zip AND p.borough = e.borough
+  WHERE p.borough IN {_BOROUGHS}
+)"""
+
 # --- area jobs -----------------------------------------------------------------------
 
 WATER_BY_AREA = f"WITH {AREA_TABLES_CTE} SELECT zip, borough, lead_avg, copper_avg, samples FROM water_by_area"
@@ -145,6 +182,7 @@ AREA_RANKING = f"WITH {SCORES_CTE} SELECT zip, borough, score FROM area_scores {
 AREA_RANKING_WATER_FIRST = (
     f"WITH {INDICATORS_CTE}, {_components_cte(5, 5, 10, 10)} SELECT zip, borough, score FROM area_scores {_ORDER}"
 )
+AREA_RANKING_DISTINCT = f"WITH {DISTINCT_INDICATORS_CTE}, {_components_cte()} SELECT zip, borough, score FROM area_scores {_ORDER}"
 AREA_SCORECARD = f"""WITH {SCORES_CTE}
 SELECT zip, borough, property_avg, ems_count, lead_avg, copper_avg,
        property_points, ems_points, lead_points, copper_points, score,

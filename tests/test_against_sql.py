@@ -26,6 +26,7 @@ CASES = [
     (areas.top_areas, R.TOP_AREAS),
     (areas.best_area_per_borough, R.BEST_AREA_PER_BOROUGH),
     (areas.area_ranking_water_first, R.AREA_RANKING_WATER_FIRST),
+    (areas.area_ranking_distinct, R.AREA_RANKING_DISTINCT),
     (cleaning.clean_water, R.CLEAN_WATER),
     (cleaning.clean_ems_calls, R.CLEAN_EMS_CALLS),
     (cleaning.clean_ems, R.CLEAN_EMS),
@@ -85,7 +86,8 @@ def test_job_matches_sql(spark, folder, job, sql):
     (areas.area_scorecard, R.AREA_SCORECARD),
     (feeds.area_ranking_from_files, R.AREA_RANKING_FROM_FILES),
     (areas.top_areas, R.TOP_AREAS),
-], ids=["area_ranking", "area_scorecard", "area_ranking_from_files", "top_areas"])
+    (areas.area_ranking_distinct, R.AREA_RANKING_DISTINCT),
+], ids=["area_ranking", "area_scorecard", "area_ranking_from_files", "top_areas", "area_ranking_distinct"])
 def test_ranking_order_matches_sql(spark, sf01, job, sql):
     got = rows_of(job(spark, sf01))
     want = duck_rows(sql, sf01)
