@@ -361,21 +361,6 @@ SELECT zip, borough, count(*) AS records, count(response_seconds) AS timed,
        CAST(quantile_disc(response_seconds, 0.5) AS BIGINT) AS median_response,
        CAST(quantile_disc(response_seconds, 0.9) AS BIGINT) AS p90_response
 FROM timed GROUP BY zip, borough"""
-EMS_HOURLY_COUNTS = f"""WITH {CLEAN_EMS_CTE}
-SELECT borough, date_trunc('hour', incident_at) AS hour_start, count(*) AS incidents
-FROM clean_ems WHERE loaded_at - incident_at <= INTERVAL 48 HOURS
-GROUP BY borough, date_trunc('hour', incident_at)"""
-EMS_INCIDENT_UPSERT = """WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY incident_id
-             ORDER BY loaded_at DESC, closed_at DESC NULLS LAST, final_call_type ASC NULLS LAST,
-                      incident_at ASC NULLS LAST, initial_call_type ASC NULLS LAST,
-                      disposition_code ASC NULLS LAST, borough ASC NULLS LAST, zip ASC NULLS LAST) AS r,
-         count(*) OVER (PARTITION BY incident_id) AS versions
-  FROM ems_dispatches)
-SELECT incident_id, incident_at, initial_call_type, final_call_type, closed_at, disposition_code,
-       borough, zip, loaded_at, versions
-FROM ranked WHERE r = 1"""
-
 # Columns of the three raw feeds, (name, is text), in stored order.
 RAW_COLUMNS = {
     "tap_samples": [

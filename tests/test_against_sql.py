@@ -10,6 +10,7 @@ import pytest
 from civicrank.plans import areas, cleaning, feeds, profiles
 from civicrank.plans import reference_sql as R
 from civicrank.streaming import jobs as streams
+from civicrank.streaming import reference_sql as SR
 from tests.conftest import data_root
 from tests.helpers import diff, duck_rows, rows_of, same_rows
 
@@ -59,12 +60,12 @@ CASES = [
     (feeds.feed_spot_checks, R.FEED_SPOT_CHECKS),
     (feeds.feed_ingest_summary, R.FEED_INGEST_SUMMARY),
     (feeds.area_ranking_from_files, R.AREA_RANKING_FROM_FILES),
-    (streams.ems_area_counts_stream, R.EMS_BY_AREA),
-    (streams.water_area_means_stream, R.WATER_BY_AREA),
-    (streams.ems_hourly_counts_stream, R.EMS_HOURLY_COUNTS),
-    (streams.ems_incident_upsert, R.EMS_INCIDENT_UPSERT),
-    (streams.area_ranking_stream, R.AREA_RANKING),
-    (streams.ems_feed_ingest_stream, R.INGEST_EMS_FEED),
+    (streams.ems_area_counts_stream, SR.EMS_AREA_COUNTS_STREAM),
+    (streams.water_area_means_stream, SR.WATER_AREA_MEANS_STREAM),
+    (streams.ems_hourly_counts_stream, SR.EMS_HOURLY_COUNTS),
+    (streams.ems_incident_upsert, SR.EMS_INCIDENT_UPSERT),
+    (streams.area_ranking_stream, SR.AREA_RANKING_STREAM),
+    (streams.ems_feed_ingest_stream, SR.EMS_FEED_INGEST_STREAM),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

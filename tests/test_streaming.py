@@ -10,6 +10,7 @@ import pytest
 from civicrank.plans import areas, feeds, reference_sql as R
 from civicrank.sources.tables import read_folder_stream
 from civicrank.streaming import jobs
+from civicrank.streaming import reference_sql as SR
 from tests.helpers import duck_rows, rows_of, same_rows, diff
 
 
@@ -97,7 +98,7 @@ def test_hourly_counts_and_late_rows(spark, folder, scratch):
     jobs.ems_hourly_counts_stream(spark, data_dir, out_dir=out, source=_stream(spark, landing, src))
     _land(parts[2:], landing)
     got = rows_of(jobs.ems_hourly_counts_stream(spark, data_dir, out_dir=out, source=_stream(spark, landing, src)))
-    want = duck_rows(R.EMS_HOURLY_COUNTS, data_dir)
+    want = duck_rows(SR.EMS_HOURLY_COUNTS, data_dir)
     assert same_rows(got, want), diff(got, want)
     late = jobs.late_rows(spark, out).count()
     clean_rows = len(duck_rows(R.CLEAN_EMS, data_dir))
@@ -118,7 +119,7 @@ def test_incident_merge_is_idempotent(spark, sf001, scratch):
     once = rows_of(jobs.merge_incident_batch(spark, table, second, 1))
     twice = rows_of(jobs.merge_incident_batch(spark, table, second, 1))
     assert same_rows(once, twice)
-    assert same_rows(once, duck_rows(R.EMS_INCIDENT_UPSERT, sf001))
+    assert same_rows(once, duck_rows(SR.EMS_INCIDENT_UPSERT, sf001))
 
 
 def test_feed_ingest_stream_across_batches(spark, sf001, scratch):
