@@ -27,14 +27,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one stored table, file by file, in stored order.
 
-    The folder is watched with a file-name filter, so new Parquet files named
-    like the table that land later are picked up by the same stream.
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as one file is watched through its parent folder with a
+    file-name filter.  Either way, new Parquet files that land later are
+    picked up by the same stream.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

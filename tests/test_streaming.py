@@ -134,3 +134,11 @@ def test_feed_ingest_stream_across_batches(spark, sf001, scratch):
     final = jobs.ems_feed_ingest_stream(spark, sf001, out, source=_stream(spark, landing, src))
     got, want = rows_of(final), rows_of(feeds.ingest_ems_feed(spark, sf001))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001, scratch):
+    """Large tables are folders of part files; the stream reads those too."""
+    data = f"{scratch}/data"
+    spark.read.parquet(f"{sf001}/ems_dispatches.parquet").repartition(3).write.parquet(f"{data}/ems_dispatches.parquet")
+    got = rows_of(jobs.ems_area_counts_stream(spark, data, f"{scratch}/out"))
+    assert same_rows(got, rows_of(areas.ems_by_area(spark, sf001)))
