@@ -65,11 +65,12 @@ def water_rules(excluded=EXCLUDED_WATER_ZIPS) -> dict[str, Column]:
     }
 
 
-def clean_water(tap: DataFrame, excluded=EXCLUDED_WATER_ZIPS) -> DataFrame:
+def clean_water(tap: DataFrame, excluded=EXCLUDED_WATER_ZIPS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed water rows: valid, non-excluded zip and readable levels.
 
     Columns: zip (as given), borough (upper-cased, ``NEW YORK`` renamed to
-    ``MANHATTAN``), lead_level, copper_level.
+    ``MANHATTAN``), lead_level, copper_level, and the raw columns named in
+    ``extra`` unchanged.
     """
     rules = water_rules(excluded)
     keep = rules["zip"] & rules["lead"] & rules["copper"]
@@ -78,6 +79,7 @@ def clean_water(tap: DataFrame, excluded=EXCLUDED_WATER_ZIPS) -> DataFrame:
         harmonized_borough("water").alias("borough"),
         finite_number("lead_text").alias("lead_level"),
         finite_number("copper_text").alias("copper_level"),
+        *extra,
     )
 
 
@@ -169,16 +171,17 @@ def valid_property_values(notices: DataFrame, width: Column | None = None) -> Da
     )
 
 
-def clean_property(notices: DataFrame, width: Column | None = None) -> DataFrame:
+def clean_property(notices: DataFrame, width: Column | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Complete notices with a plain value other than 0 and 2.
 
     Columns: zip (as given), borough (upper-cased, ``STATEN IS`` renamed),
-    property_value.
+    property_value, and the raw columns named in ``extra`` unchanged.
     """
     return valid_property_values(notices, width).select(
         F.col("zip"),
         harmonized_borough("property").alias("borough"),
         F.col("property_value"),
+        *extra,
     )
 
 

@@ -96,6 +96,36 @@ def add_points(indicators: DataFrame, spec: Sequence[Indicator] | None = None) -
     return indicators.withColumns(cols)
 
 
+def add_points_within(indicators: DataFrame, group: Sequence[str],
+                      spec: Sequence[Indicator] | None = None) -> DataFrame:
+    """As ``add_points``, with bounds fitted separately within each group
+    (a year, for example).  The bounds are one row per group, joined back on
+    the group columns; the join lets adaptive execution broadcast them when
+    they turn out small and shuffle otherwise."""
+    spec = spec or default_indicators()
+    bounds = fit_bounds_within(indicators, group, spec)
+    joined = indicators.join(bounds, list(group), "inner")
+    cols = {}
+    for ind in spec:
+        lo, hi = F.col(f"{ind.bound_prefix}_min"), F.col(f"{ind.bound_prefix}_max")
+        n = scaled(F.col(ind.column).cast("double"), lo, hi)
+        w = F.lit(float(ind.weight))
+        cols[ind.points_column] = w * n if ind.higher_is_better else w * (F.lit(1.0) - n)
+    bound_cols = [f"{ind.bound_prefix}_{m}" for ind in spec for m in ("min", "max")]
+    return joined.withColumns(cols).drop(*bound_cols)
+
+
+def fit_bounds_within(indicators: DataFrame, group: Sequence[str],
+                      spec: Sequence[Indicator] | None = None) -> DataFrame:
+    """One row per group: minimum and maximum of each indicator in it."""
+    spec = spec or default_indicators()
+    aggs = []
+    for ind in spec:
+        x = F.col(ind.column).cast("double")
+        aggs += [F.min(x).alias(f"{ind.bound_prefix}_min"), F.max(x).alias(f"{ind.bound_prefix}_max")]
+    return indicators.groupBy(*group).agg(*aggs)
+
+
 def add_score(points: DataFrame, spec: Sequence[Indicator] | None = None, out: str = "score") -> DataFrame:
     """Sum of the points columns, rounded to 2 decimals, halves up."""
     spec = spec or default_indicators()

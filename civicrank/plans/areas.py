@@ -9,7 +9,7 @@ aggregate over the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicrank.functions.text import BOROUGHS, non_blank
@@ -18,6 +18,7 @@ from civicrank.operators.aggregate import competition_rank, top_k
 from civicrank.operators.score import (
     AREA_KEYS,
     add_points,
+    add_points_within,
     add_score,
     default_indicators,
     fit_bounds,
@@ -155,6 +156,51 @@ def area_ranking_distinct(spark: SparkSession, data_dir: str, out_dir: str | Non
     return rank_areas(publish_table(join_indicators(prop, water, ems), table_dir))
 
 
+def area_ranking_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The area ranking computed separately for each calendar year, to show
+    how areas move between years.
+
+    Each cleaned record is placed in the year of its own time: collection
+    for water kits, incident for dispatches, notice date for property
+    notices; records without that time are left out.  Indicators are
+    aggregated per (year, zip, borough), joined within the year, written
+    once, and scaled with bounds fitted over that year's joined areas only.
+    Columns: year, zip, borough, score and rank (1 + areas of the same year
+    with a strictly higher score), ordered by year, then as
+    ``area_ranking``.  The rank is a window per year, whose rows are the
+    year's areas.
+    """
+    by = ["year", *AREA_KEYS]
+    water = clean.clean_water(read_table(spark, data_dir, WATER), extra=("collected_at",))
+    ems = clean.clean_ems(read_table(spark, data_dir, EMS), extra=("incident_at",))
+    prop = clean.clean_property(read_table(spark, data_dir, PROPERTY), extra=("notice_date",))
+    water_area = (
+        water.withColumn("year", F.year("collected_at")).filter(F.col("year").isNotNull()).groupBy(*by)
+        .agg(F.avg("lead_level").alias("lead_avg"), F.avg("copper_level").alias("copper_avg"))
+    )
+    ems_area = (
+        ems.withColumn("year", F.year("incident_at")).filter(F.col("year").isNotNull()).groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("ems_count"))
+    )
+    prop_area = (
+        prop.withColumn("year", F.year("notice_date"))
+        .filter(F.col("year").isNotNull() & non_blank(["zip", "borough"])).groupBy(*by)
+        .agg(F.avg("property_value").alias("property_avg"))
+    )
+    keep = F.col("borough").isin(*BOROUGHS)
+    joined = (
+        prop_area.filter(keep).join(water_area.filter(keep), by, "inner").join(ems_area.filter(keep), by, "inner")
+        .select(*by, "property_avg", "ems_count", "lead_avg", "copper_avg")
+    )
+    indicators = publish_table(joined, out_dir or new_run_dir(spark, "area_indicators_by_year"))
+    spec = default_indicators()
+    scored = add_score(add_points_within(indicators, ["year"], spec), spec)
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("score").desc_nulls_last())).cast("int")
+    return scored.select(F.col("year").cast("int").alias("year"), *AREA_KEYS, "score", rank.alias("rank")).orderBy(
+        F.col("year").asc(), *ranking_order()
+    )
+
+
 def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators, points, score and competition rank for every ranked area."""
     spec = default_indicators()

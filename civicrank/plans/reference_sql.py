@@ -168,6 +168,70 @@ area_indicators AS (
   WHERE p.borough IN {_BOROUGHS}
 )"""
 
+# Indicators per calendar year of each record's own time, joined within
+# the year, with bounds fitted per year.
+AREA_RANKING_BY_YEAR = f"""WITH water_area AS (
+  SELECT CAST(year(collected_at) AS INTEGER) AS year, zip,
+         CASE WHEN upper(borough) = 'NEW YORK' THEN 'MANHATTAN' ELSE upper(borough) END AS borough,
+         avg({_num('lead_text')}) AS lead_avg, avg({_num('copper_text')}) AS copper_avg
+  FROM tap_samples
+  WHERE {_WATER_ZIP_OK} AND {_num('lead_text')} IS NOT NULL AND {_num('copper_text')} IS NOT NULL
+    AND collected_at IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+ems_area AS (
+  SELECT CAST(year(incident_at) AS INTEGER) AS year, zip,
+         CASE WHEN upper(borough) = 'RICHMOND / STATEN ISLAND' THEN 'STATEN ISLAND' ELSE upper(borough) END AS borough,
+         count(*) AS ems_count
+  FROM ems_dispatches
+  WHERE {_FIVE} AND borough IS NOT NULL AND incident_at IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+property_rows AS (
+  SELECT CAST(year(notice_date) AS INTEGER) AS year, zip,
+         CASE WHEN upper(borough) = 'STATEN IS' THEN 'STATEN ISLAND' ELSE upper(borough) END AS borough,
+         TRY_CAST(market_value AS DOUBLE) AS property_value
+  FROM value_notices
+  WHERE {_WIDTH} AND {_DIGITS} AND NOT {_SENTINEL} AND notice_date IS NOT NULL
+),
+property_area AS (
+  SELECT year, zip, borough, avg(property_value) AS property_avg
+  FROM property_rows
+  WHERE zip IS NOT NULL AND zip <> '' AND borough IS NOT NULL AND borough <> ''
+  GROUP BY 1, 2, 3
+),
+joined AS (
+  SELECT p.year, p.zip, p.borough, p.property_avg, e.ems_count, w.lead_avg, w.copper_avg
+  FROM property_area p
+  JOIN water_area w ON p.year = w.year AND p.zip = w.zip AND p.borough = w.borough
+  JOIN ems_area e ON p.year = e.year AND p.zip = e.zip AND p.borough = e.borough
+  WHERE p.borough IN {_BOROUGHS}
+),
+bounds AS (
+  SELECT year,
+         min(property_avg) AS property_min, max(property_avg) AS property_max,
+         min(CAST(ems_count AS DOUBLE)) AS ems_min, max(CAST(ems_count AS DOUBLE)) AS ems_max,
+         min(lead_avg) AS lead_min, max(lead_avg) AS lead_max,
+         min(copper_avg) AS copper_min, max(copper_avg) AS copper_max
+  FROM joined GROUP BY year
+),
+points AS (
+  SELECT j.year, j.zip, j.borough,
+         10.0 * (CASE WHEN b.property_max = b.property_min THEN 0.5
+                 ELSE (j.property_avg - b.property_min) / (b.property_max - b.property_min) END)
+       + 10.0 * (1.0 - CASE WHEN b.ems_max = b.ems_min THEN 0.5
+                 ELSE (CAST(j.ems_count AS DOUBLE) - b.ems_min) / (b.ems_max - b.ems_min) END)
+       + 5.0 * (1.0 - CASE WHEN b.lead_max = b.lead_min THEN 0.5
+                ELSE (j.lead_avg - b.lead_min) / (b.lead_max - b.lead_min) END)
+       + 5.0 * (1.0 - CASE WHEN b.copper_max = b.copper_min THEN 0.5
+                ELSE (j.copper_avg - b.copper_min) / (b.copper_max - b.copper_min) END) AS total
+  FROM joined j JOIN bounds b ON j.year = b.year
+),
+scored AS (SELECT year, zip, borough, {_round2('total')} AS score FROM points)
+SELECT year, zip, borough, score,
+       CAST(rank() OVER (PARTITION BY year ORDER BY score DESC NULLS LAST) AS INTEGER) AS rank
+FROM scored ORDER BY year, score DESC NULLS LAST, zip, borough"""
+
 # --- area jobs -----------------------------------------------------------------------
 
 WATER_BY_AREA = f"WITH {AREA_TABLES_CTE} SELECT zip, borough, lead_avg, copper_avg, samples FROM water_by_area"

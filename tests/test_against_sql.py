@@ -28,6 +28,7 @@ CASES = [
     (areas.best_area_per_borough, R.BEST_AREA_PER_BOROUGH),
     (areas.area_ranking_water_first, R.AREA_RANKING_WATER_FIRST),
     (areas.area_ranking_distinct, R.AREA_RANKING_DISTINCT),
+    (areas.area_ranking_by_year, R.AREA_RANKING_BY_YEAR),
     (cleaning.clean_water, R.CLEAN_WATER),
     (cleaning.clean_ems_calls, R.CLEAN_EMS_CALLS),
     (cleaning.clean_ems, R.CLEAN_EMS),
@@ -88,7 +89,9 @@ def test_job_matches_sql(spark, folder, job, sql):
     (feeds.area_ranking_from_files, R.AREA_RANKING_FROM_FILES),
     (areas.top_areas, R.TOP_AREAS),
     (areas.area_ranking_distinct, R.AREA_RANKING_DISTINCT),
-], ids=["area_ranking", "area_scorecard", "area_ranking_from_files", "top_areas", "area_ranking_distinct"])
+    (areas.area_ranking_by_year, R.AREA_RANKING_BY_YEAR),
+], ids=["area_ranking", "area_scorecard", "area_ranking_from_files", "top_areas", "area_ranking_distinct",
+        "area_ranking_by_year"])
 def test_ranking_order_matches_sql(spark, sf01, job, sql):
     got = rows_of(job(spark, sf01))
     want = duck_rows(sql, sf01)

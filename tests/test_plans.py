@@ -12,6 +12,7 @@ JOBS = [
     areas.water_by_area, areas.ems_by_area, areas.property_by_area, areas.area_indicators, areas.indicator_bounds,
     areas.area_components, areas.area_ranking, areas.area_scorecard, areas.area_join_coverage, areas.top_areas,
     areas.best_area_per_borough, areas.area_ranking_water_first, areas.area_ranking_distinct,
+    areas.area_ranking_by_year,
     cleaning.clean_water, cleaning.clean_ems_calls, cleaning.clean_ems, cleaning.clean_property,
     cleaning.water_level_quarantine, cleaning.ems_rejects, cleaning.property_rejects, cleaning.cleaning_report,
     cleaning.borough_harmonization,
