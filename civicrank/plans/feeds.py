@@ -192,7 +192,11 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
     write_table(rejects_from_parsed(parsed), f"{work}/quarantine")
     ranking = ranking_from_parsed(parsed, work)
     target = output_path or f"{work}/ranking.csv"
-    write_csv(ranking, target, mode=mode)
+    # One part file, so the folder reads as one CSV with one header line.
+    # The ranking has one row per area (a five-digit zip under one of five
+    # boroughs), so it is small by construction; coalescing a sorted frame
+    # keeps its order.
+    write_csv(ranking.coalesce(1), target, mode=mode)
     return (
         spark.read.option("header", True).schema("zip string, borough string, score double").csv(target)
         .orderBy(F.col("score").desc_nulls_last(), *AREA_KEYS)

@@ -87,8 +87,11 @@ def test_ranking_from_files(spark, golden, tmp_path):
     out = str(tmp_path / "ranking.csv")
     got = [tuple(r) for r in feeds.area_ranking_from_files(spark, golden, out).collect()]
     assert got == EXPECTED_RANKING
-    text = "".join(p.read_text() for p in sorted((tmp_path / "ranking.csv").glob("part-*")))
-    assert text.splitlines()[0] == "zip,borough,score"
+    parts = sorted((tmp_path / "ranking.csv").glob("part-*"))
+    assert len(parts) == 1
+    lines = parts[0].read_text().splitlines()
+    assert lines[0] == "zip,borough,score" and lines.count("zip,borough,score") == 1
+    assert [tuple(line.split(",")[:2]) for line in lines[1:]] == [r[:2] for r in EXPECTED_RANKING]
     with pytest.raises(FileExistsError):
         feeds.area_ranking_from_files(spark, golden, out)
     again = feeds.area_ranking_from_files(spark, golden, out, mode="overwrite").collect()

@@ -125,3 +125,18 @@ def test_feed_files_read_back_exactly(spark, sf01, scratch):
                 assert got.exceptAll(want).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_ingest_rerun_replaces_rows(spark, sf001, scratch):
+    """Running an ingest again into the same folder (as after a stop)
+    publishes a newer version; readers see one copy of every row."""
+    from civicrank.plans import feeds as feed_jobs
+
+    out = f"{scratch}/ingest"
+    first = feed_jobs.ingest_water_feed(spark, sf001, out)
+    n = first.count()
+    feed_jobs.ingest_water_feed(spark, sf001, out)
+    latest = read_latest(spark, f"{out}/rows")
+    assert latest.count() == n
+    assert latest.exceptAll(first).count() == 0
+    assert len([d for d in os.listdir(f"{out}/rows") if d.startswith("v=")]) == 2
