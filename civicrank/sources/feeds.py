@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicrank.functions.text import finite_number, strip_trailing_cr
+from civicrank.operators.joins import broadcast_if_small
 from civicrank.sources.sinks import write_table
 from civicrank.sources.workspace import new_run_dir
 
@@ -76,8 +77,7 @@ def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str,
     # Written once, so measuring it and joining it do not rescan the files.
     offsets = write_table(offsets, new_run_dir(spark, "feed_file_offsets"))
     limit = HEADER_BROADCAST_BYTES if broadcast_limit is None else broadcast_limit
-    if _estimated_bytes(offsets) <= limit:
-        offsets = F.broadcast(offsets)
+    offsets = broadcast_if_small(offsets, limit)
     numbered = rows.join(offsets, ["_path", "_split"], "inner")
     return numbered.select(
         "file_name",
@@ -87,24 +87,13 @@ def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str,
     )
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Bytes ``df`` takes as a hash table: text bytes plus a fixed cost per
-    row.  Runs one aggregate job that returns a single number."""
-    size = F.lit(64)
-    for f in df.schema.fields:
-        size = size + F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
-    return int(df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0])
-
-
 def attach_headers(prepared: DataFrame, headers: DataFrame,
                    broadcast_limit: int | None = None) -> DataFrame:
     """Left join of lines (with ``text``) to (file_name, header) rows, then
     ``is_header``.  The header side is broadcast only when its measured
     size is under the limit; otherwise both sides shuffle on file_name."""
     limit = HEADER_BROADCAST_BYTES if broadcast_limit is None else broadcast_limit
-    side = headers.select(F.col("file_name").alias("_hfile"), "header")
-    if _estimated_bytes(side) <= limit:
-        side = F.broadcast(side)
+    side = broadcast_if_small(headers.select(F.col("file_name").alias("_hfile"), "header"), limit)
     joined = prepared.join(side, prepared["file_name"] == side["_hfile"], "left").drop("_hfile")
     return joined.withColumn("is_header", F.coalesce(F.col("text") == F.col("header"), F.lit(False)))
 

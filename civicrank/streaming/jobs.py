@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from civicrank.functions.text import strip_trailing_cr
 from civicrank.operators import clean
+from civicrank.operators.joins import broadcast_if_small
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import rank_areas
 from civicrank.sources import feeds
@@ -205,18 +206,31 @@ def collapse_incidents(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"best.{c}").alias(c) for c in INCIDENT_COLUMNS], "versions")
 
 
-def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int,
+                         broadcast_limit: int | None = None) -> DataFrame:
     """Merge one batch of dispatch rows into the incident table.
 
-    Version ``batch_id`` of the table is built from the newest version
-    before it plus the batch, so merging the same batch id again rewrites
-    the same version and changes nothing.
+    The batch is collapsed to one row per incident on its own (a shuffle of
+    the batch only) and staged.  Incidents of the newest earlier version
+    that the batch does not touch are carried over by an anti join against
+    the batch's incident ids, which are broadcast when their measured size
+    allows, so the table itself is read and written but not shuffled; the
+    touched incidents are collapsed again with the batch.  Version
+    ``batch_id`` is always built from the version before it, so merging the
+    same batch id again publishes the same rows.
     """
-    prev_path = latest_version_before(spark, table_dir, f"{batch_id:012d}")
-    incoming = batch.select(*INCIDENT_COLUMNS).withColumn("versions", F.lit(1).cast("bigint"))
-    if prev_path is not None:
-        incoming = spark.read.parquet(prev_path).select(*INCIDENT_COLUMNS, "versions").unionByName(incoming)
-    return publish_table(collapse_incidents(incoming), table_dir, version=f"{batch_id:012d}")
+    version = f"{batch_id:012d}"
+    prev_path = latest_version_before(spark, table_dir, version)
+    incoming = collapse_incidents(batch.select(*INCIDENT_COLUMNS))
+    if prev_path is None:
+        return publish_table(incoming, table_dir, version=version)
+    staged = write_table(incoming, f"{table_dir}/_staged/{version}-{_run_tag()}")
+    previous = spark.read.parquet(prev_path).select(*INCIDENT_COLUMNS, "versions")
+    ids = broadcast_if_small(staged.select("incident_id"), broadcast_limit)
+    untouched = previous.join(ids, "incident_id", "left_anti")
+    touched = previous.join(ids, "incident_id", "left_semi")
+    merged = collapse_incidents(touched.unionByName(staged))
+    return publish_table(untouched.unionByName(merged), table_dir, version=version)
 
 
 def ems_incident_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,

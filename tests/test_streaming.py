@@ -111,15 +111,20 @@ def test_hourly_counts_and_late_rows(spark, folder, scratch):
         assert set(closed) <= set(want)
 
 
-def test_incident_merge_is_idempotent(spark, sf001, scratch):
-    ems = spark.read.parquet(f"{sf001}/ems_dispatches.parquet")
-    first, second = ems.randomSplit([0.5, 0.5], seed=3)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("limit", [None, 0], ids=["broadcast", "shuffle"])
+def test_incident_merge_is_idempotent(spark, folder, limit, scratch):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    ems = spark.read.parquet(f"{data_dir}/ems_dispatches.parquet")
+    first, second, third = ems.randomSplit([0.4, 0.3, 0.3], seed=3)
     table = f"{scratch}/incidents"
-    jobs.merge_incident_batch(spark, table, first, 0)
-    once = rows_of(jobs.merge_incident_batch(spark, table, second, 1))
-    twice = rows_of(jobs.merge_incident_batch(spark, table, second, 1))
+    jobs.merge_incident_batch(spark, table, first, 0, broadcast_limit=limit)
+    jobs.merge_incident_batch(spark, table, second, 1, broadcast_limit=limit)
+    once = rows_of(jobs.merge_incident_batch(spark, table, third, 2, broadcast_limit=limit))
+    twice = rows_of(jobs.merge_incident_batch(spark, table, third, 2, broadcast_limit=limit))
     assert same_rows(once, twice)
-    assert same_rows(once, duck_rows(SR.EMS_INCIDENT_UPSERT, sf001))
+    want = duck_rows(SR.EMS_INCIDENT_UPSERT, data_dir)
+    assert same_rows(once, want), diff(once, want)
 
 
 def test_feed_ingest_stream_across_batches(spark, sf001, scratch):
