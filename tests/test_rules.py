@@ -6,7 +6,6 @@ import csv
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from civicrank.functions import text
