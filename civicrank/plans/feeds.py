@@ -172,7 +172,7 @@ def ranking_from_parsed(parsed: DataFrame, work_dir: str) -> DataFrame:
 
 def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str | None = None,
                             mode: str = "error") -> DataFrame:
-    """The whole ranking job from raw feed files to a CSV folder.
+    """The whole ranking job from the stored raw feed lines to a CSV folder.
 
     Reads the three feeds' lines, quarantines rejected lines, cleans,
     aggregates, joins, scores and writes the ranking as CSV with the header
@@ -180,10 +180,33 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
     not at all; it must not exist unless ``mode="overwrite"``.  Returns the
     ranking read back from the written CSV.
     """
-    work = new_run_dir(spark, "area_ranking_from_files")
+    return ranking_job(spark, _lines(spark, data_dir), "area_ranking_from_files", output_path, mode)
+
+
+def area_ranking_from_csv(spark: SparkSession, water_paths, ems_paths, property_paths,
+                          output_path: str | None = None, mode: str = "error") -> DataFrame:
+    """The whole ranking job from the feeds' CSV text files themselves.
+
+    Each argument is a path, glob or list of them for one feed's files.  The
+    files are read into numbered lines (``read_feed_files``) and then go
+    through the same job as ``area_ranking_from_files``.
+    """
+    lines = (
+        feeds.read_feed_files(spark, water_paths, "water")
+        .unionByName(feeds.read_feed_files(spark, ems_paths, "ems"))
+        .unionByName(feeds.read_feed_files(spark, property_paths, "property"))
+    )
+    return ranking_job(spark, lines, "area_ranking_from_csv", output_path, mode)
+
+
+def ranking_job(spark: SparkSession, lines: DataFrame, name: str, output_path: str | None = None,
+                mode: str = "error") -> DataFrame:
+    """Parse, quarantine, rank and write as CSV, from a lines table
+    (file_name, line_no, feed, line); see ``area_ranking_from_files``."""
+    work = new_run_dir(spark, name)
     # The lines are parsed once; the quarantine and the ranking read that.
     parsed = write_table(
-        feeds.read_feed_lines(_lines(spark, data_dir)).select(
+        feeds.read_feed_lines(lines).select(
             "file_name", "line_no", "feed", "text", "n_fields", "zip", "borough", "value_text",
             "lead_level", "copper_level", "reject",
         ),
@@ -193,9 +216,9 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
     ranking = ranking_from_parsed(parsed, work)
     target = output_path or f"{work}/ranking.csv"
     # One part file, so the folder reads as one CSV with one header line.
-    # The ranking has one row per area (a five-digit zip under one of five
-    # boroughs), so it is small by construction; coalescing a sorted frame
-    # keeps its order.
+    # Every ranked area has a dispatch zip of five digits under one of five
+    # boroughs, so the ranking is small by construction; coalescing a sorted
+    # frame keeps its order.
     write_csv(ranking.coalesce(1), target, mode=mode)
     return (
         spark.read.option("header", True).schema("zip string, borough string, score double").csv(target)
@@ -206,5 +229,5 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
 __all__ = [
     "ingest_water_feed", "ingest_ems_feed", "ingest_property_feed", "read_positional_quoted",
     "split_feed_fields", "feed_header_removal", "feed_rejects", "feed_line_search", "feed_spot_checks",
-    "feed_ingest_summary", "area_ranking_from_files", "ranking_from_lines", "ranking_from_parsed",
+    "feed_ingest_summary", "area_ranking_from_files", "area_ranking_from_csv", "ranking_job", "ranking_from_lines", "ranking_from_parsed",
 ]

@@ -140,3 +140,23 @@ def test_ingest_rerun_replaces_rows(spark, sf001, scratch):
     assert latest.count() == n
     assert latest.exceptAll(first).count() == 0
     assert len([d for d in os.listdir(f"{out}/rows") if d.startswith("v=")]) == 2
+
+
+def test_ranking_from_csv_files_equals_ranking_from_lines(spark, sf01, scratch):
+    """The feeds written out as CSV files (one per file name) and ranked
+    from those files give the ranking of the stored lines."""
+    import pyarrow.parquet as pq
+
+    from civicrank.plans import feeds as feed_jobs
+
+    table = pq.read_table(f"{sf01}/feed_lines.parquet").to_pandas()
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    for name, group in table.groupby("file_name"):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in group.sort_values("line_no")["line"]))
+    got = feed_jobs.area_ranking_from_csv(
+        spark, f"{folder}/water_*", f"{folder}/ems_*", f"{folder}/property_*", f"{scratch}/ranking.csv"
+    ).collect()
+    want = feed_jobs.area_ranking_from_files(spark, sf01).collect()
+    assert got == want and len(got) > 1
