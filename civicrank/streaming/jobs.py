@@ -330,8 +330,9 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """Ingest dispatch feed lines continuously, exactly once.
 
     Each micro-batch's lines are read as ``ingest_ems_feed`` reads them:
-    header lines (equal to line 1 of their file, with line 1 remembered
-    from earlier batches) are dropped, accepted rows are written to a
+    header lines (equal to line 1 of their file) are dropped, line 1 of
+    every file seen so far being kept in a header table (one row per file)
+    that each batch publishes anew from the version before it; accepted rows are written to a
     folder of that batch under ``rows`` and short lines to one under
     ``quarantine``.  A replayed batch writes a newer attempt of the same
     batch, which replaces the older one when read, and the checkpoint
@@ -342,11 +343,15 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     ems_lines = lines.filter(F.col("feed") == "ems")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        version = f"{batch_id:012d}"
         batch = batch.withColumn("text", strip_trailing_cr(F.col("line")))
-        earlier = batch_output(spark, f"{out}/headers", HEADER_SCHEMA)
+        prev = latest_version_before(spark, f"{out}/headers", version)
+        earlier = spark.read.parquet(prev) if prev else spark.createDataFrame([], HEADER_SCHEMA)
         own = batch.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
-        write_batch(own, f"{out}/headers", batch_id)
-        headers = earlier.unionByName(own).groupBy("file_name").agg(F.max("header").alias("header"))
+        headers = publish_table(
+            earlier.unionByName(own).groupBy("file_name").agg(F.max("header").alias("header")),
+            f"{out}/headers", version=version,
+        )
         flagged = feeds.attach_headers(batch, headers)
         fields = feeds.plain_fields("text")
         read = flagged.filter(~F.col("is_header")).select(
