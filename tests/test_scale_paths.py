@@ -160,3 +160,19 @@ def test_ranking_from_csv_files_equals_ranking_from_lines(spark, sf01, scratch):
     ).collect()
     want = feed_jobs.area_ranking_from_files(spark, sf01).collect()
     assert got == want and len(got) > 1
+
+
+def test_exact_median_matches_spark_exact_quantile(spark, sf01):
+    """Against Spark's own exact quantile (``approxQuantile`` with zero
+    relative error), which also returns the lower median."""
+    from civicrank.operators import clean
+    from civicrank.sources.tables import PROPERTY, WATER, read_table
+
+    water = clean.clean_water(read_table(spark, sf01, WATER))
+    got = exact_lower_medians(water, ["lead_level", "copper_level"], accuracy=20, resolve_values=30)
+    for c in ("lead_level", "copper_level"):
+        assert got[c] == water.approxQuantile(c, [0.5], 0.0)[0]
+    values = clean.valid_property_values(read_table(spark, sf01, PROPERTY)).select("value")
+    assert exact_lower_median(values, "value", accuracy=20, resolve_values=30) == int(
+        values.approxQuantile("value", [0.5], 0.0)[0]
+    )
