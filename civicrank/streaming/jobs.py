@@ -27,7 +27,10 @@ from civicrank.sources.workspace import new_run_dir
 from civicrank.streaming.common import run_available
 
 EMS_COUNT_SCHEMA = "zip string, borough string, ems_count bigint"
-WATER_MEANS_SCHEMA = "zip string, borough string, lead_avg double, copper_avg double, samples bigint"
+WATER_SUMS_SCHEMA = "zip string, borough string, lead_sum double, copper_sum double, samples bigint"
+WATER_QUARANTINE_SCHEMA = (
+    "kit_id string, zip string, borough string, lead_text string, copper_text string, reason string"
+)
 RANKING_SCHEMA = "zip string, borough string, score double"
 HOURLY_SCHEMA = "borough string, hour_start timestamp, incidents bigint"
 LATE_SCHEMA = "zip string, borough string, incident_id bigint, incident_at timestamp_ntz, loaded_at timestamp_ntz"
@@ -69,30 +72,44 @@ def water_area_means_stream(spark: SparkSession, data_dir: str, out_dir: str | N
                             source: DataFrame | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-area mean lead and copper kept current over the water stream.
 
-    Two queries share the source: one appends rows with unreadable levels to
-    a quarantine table (file sink, exactly once), the other keeps running
-    sums and counts per area in state and publishes the means per batch.
+    One query, one read of each micro-batch: rows with unreadable levels go
+    to that batch's folder under ``quarantine``; the clean rows are summed
+    per area and added to the previous version of the published per-area
+    sums (``sums``, one row per area), which is the job's only state.  A
+    replayed batch rebuilds its version from the one before it.  Returns
+    the means of the newest version.
     """
     out = out_dir or new_run_dir(spark, "water_area_means_stream")
     tap = _source(spark, data_dir, WATER, source, max_files_per_trigger)
 
-    quarantine = clean.water_level_quarantine(tap)
-    run_available(
-        quarantine.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
-        f"{out}/checkpoint_quarantine",
-    )
-
-    means = clean.clean_water(tap).groupBy(*AREA_KEYS).agg(
-        F.avg("lead_level").alias("lead_avg"),
-        F.avg("copper_level").alias("copper_avg"),
-        F.count(F.lit(1)).alias("samples"),
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        version = f"{batch_id:012d}"
+        write_batch(clean.water_level_quarantine(batch), f"{out}/quarantine", batch_id)
+        counted = clean.clean_water(batch).groupBy(*AREA_KEYS).agg(
+            F.sum("lead_level").alias("lead_sum"), F.sum("copper_level").alias("copper_sum"),
+            F.count(F.lit(1)).alias("samples"),
+        )
+        prev = latest_version_before(spark, f"{out}/sums", version)
+        previous = spark.read.parquet(prev) if prev else spark.createDataFrame([], WATER_SUMS_SCHEMA)
+        merged = previous.unionByName(counted).groupBy(*AREA_KEYS).agg(
+            F.sum("lead_sum").alias("lead_sum"), F.sum("copper_sum").alias("copper_sum"),
+            F.sum("samples").cast("bigint").alias("samples"),
+        )
+        publish_table(merged, f"{out}/sums", version=version)
+
+    run_available(tap.writeStream.foreachBatch(merge), f"{out}/checkpoint")
+    sums = read_latest(spark, f"{out}/sums", WATER_SUMS_SCHEMA)
+    return sums.select(
+        *AREA_KEYS,
+        (F.col("lead_sum") / F.col("samples")).alias("lead_avg"),
+        (F.col("copper_sum") / F.col("samples")).alias("copper_avg"),
+        "samples",
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, f"{out}/means", version=f"{batch_id:012d}")
 
-    run_available(means.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/checkpoint_means")
-    return read_latest(spark, f"{out}/means", WATER_MEANS_SCHEMA)
+def quarantined_water_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows ``water_area_means_stream`` quarantined, each once."""
+    return batch_output(spark, f"{out_dir}/quarantine", WATER_QUARANTINE_SCHEMA)
 
 
 # --- hourly counts with late data -----------------------------------------------------
@@ -374,7 +391,7 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 __all__ = [
-    "ems_area_counts_stream", "water_area_means_stream", "ems_hourly_counts_stream",
+    "ems_area_counts_stream", "water_area_means_stream", "quarantined_water_rows", "ems_hourly_counts_stream",
     "closed_hours", "late_rows", "ems_incident_upsert", "merge_incident_batch", "collapse_incidents", "area_ranking_stream",
     "ems_feed_ingest_stream",
 ]

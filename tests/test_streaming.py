@@ -64,7 +64,7 @@ def test_water_means_and_quarantine(spark, sf001, scratch):
     final = jobs.water_area_means_stream(spark, sf001, out, source=_stream(spark, landing, src))
     got, want = rows_of(final), rows_of(areas.water_by_area(spark, sf001))
     assert same_rows(got, want), diff(got, want)
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    quarantined = jobs.quarantined_water_rows(spark, out).count()
     assert quarantined == len(duck_rows(R.WATER_LEVEL_QUARANTINE, sf001))
 
 
