@@ -260,3 +260,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every stored document belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one
+    with the smallest doc_id.  Of rows that share that doc_id one stays; rows
+    without a doc_id, which belong to no group, all stay."""
+    groups = near_duplicates(docs, percent).filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = saved(groups, "kept-documents").withColumnRenamed("doc_id", "_kept_doc")
+    joined = docs.join(kept, F.col("doc_id") == F.col("_kept_doc"), "left").filter("doc_id is null or rows is not null")
+    single = joined.filter("doc_id is null or rows = 1").select(*docs.columns)
+    if kept.filter("rows > 1").isEmpty():
+        return single
+    return single.unionByName(joined.filter("rows > 1").select(*docs.columns).dropDuplicates(["doc_id"]))
