@@ -137,7 +137,8 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     whole = (F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
     rest = (F.col("taken") - whole * F.col("size")).cast("int")
     texts = F.array_repeat("text", whole)
-    cut = F.regexp_extract("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*" + WORD + "){"), rest.cast("string"), F.lit("}")), 0)
+    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the space before it
+    cut = F.array_join(F.slice(words, F.lit(1), rest), "")
     texts = F.when(rest > 0, F.concat(texts, F.array(cut))).otherwise(texts)
     mixed = mix_sources(docs, **options).filter("taken > 0").withColumn("_mix_texts", texts)
     return mixed.withColumn("text", F.explode("_mix_texts")).select(*[F.col(f"`{c}`") for c in docs.columns])
