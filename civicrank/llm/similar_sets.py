@@ -10,19 +10,20 @@ Small sets: for sets of a and b shingles, a link means o(a, b) common shingles.
 All subsets of that size are enumerated for both, and sets that meet in one are
 linked without further checks.
 
-Large sets: each set looks up its rarest shingles in inverted lists.  Shingles
-have a global order by hash.  Linked sets have only so many shingles apart that
-the first few shingles of each (``posted_shingles``) must share at least
-``sure_matches``; so a set whose posted shingles occur elsewhere less often has
-no partner, and otherwise only the rarest of its matches, all but
-``sure_matches - 1``, need to be looked up.  Passages and boilerplate that many
+Large sets: each set looks up its rarest shingles in inverted lists.  First,
+sets without a partner are put aside.  Shingles have a global order by hash,
+and linked sets have only so many shingles apart that the first few of each
+(``posted_shingles``) share at least ``sure_matches``; a set whose first
+shingles turn up in other sets less often has no partner.  Lists are then made
+of the remaining sets, and each looks up only the rarest shingles that it
+shares, as many as it takes to meet every partner.  Passages that many
 documents share are therefore hardly ever looked up.
 
-A list is not expanded into pairs.  Its first set is compared with all others,
-which joins a group of thousands of copies with thousands of comparisons.  The
-lists are gone through again as long as they hold sets that are not yet joined
-to each other and too many for comparing each with each; what is left in the
-end is compared in full, so no link is lost.
+A list is not expanded into pairs.  Its most central set, the one with the
+fewest shingles of its own, is compared with all others, which joins a group of
+thousands of copies with thousands of comparisons.  Other central sets follow
+as long as too many pairs are left that could still join two groups; in the end
+the rest is compared in full, so no link is lost.
 
 Shingles are compared by 64-bit hashes.
 
@@ -171,19 +172,30 @@ def small_links(nodes: DataFrame, boundary: int, percent: int = PERCENT) -> Data
     return met.join(firsts, keys).filter("node <> a").select("a", F.col("node").alias("b")).distinct()
 
 
-def list_rows(nodes: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
-    """The rows of the inverted lists that have to be looked up: shingle,
-    node, n_shingles."""
+def hopeful_sets(nodes: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
+    """The ``node`` of each set that may have a partner in the lists: enough
+    of its first shingles are among the first shingles of other sets."""
     n = F.col("n_shingles")
     matches = lambda size: F.greatest(F.lit(1), F.floor(size / 10))
     posted = F.least(n, n - F.ceil(n * percent / 100) + matches(n))
     listed = nodes.filter(n * 100 > boundary * percent)
-    rows = listed.select("node", F.explode(F.slice("shingles", F.lit(1), posted.cast("int"))).alias("shingle"))
+    needed = matches(F.ceil(n * percent / 100)).alias("needed")
+    rows = listed.select("node", needed, F.explode(F.slice("shingles", F.lit(1), posted.cast("int"))).alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1").select("shingle")
+    return rows.join(shared, "shingle").groupBy("node", "needed").agg(F.count("*").alias("found")).filter("found >= needed").select("node")
+
+
+def list_rows(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The inverted lists of whole ``sets`` (node, shingles), without the rows
+    that need no look-up: shingle, node, n_shingles, and ``own``, the number
+    of shingles that the set shares with no other."""
+    rows = sets.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    found = rows.join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found"))
-    needed = matches(F.ceil(n * percent / 100))
-    found = found.join(listed.select("node", "n_shingles"), "node").withColumn("looked_up", (F.size("found") - needed + 1).cast("int")).filter("looked_up > 0")
-    return found.select("node", "n_shingles", F.explode(F.slice("found", F.lit(1), F.col("looked_up"))["shingle"]).alias("shingle"))
+    found = rows.join(shared, "shingle").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found"))
+    looked_up = (F.size("found") - F.ceil(F.col("n_shingles") * percent / 100) + 1).cast("int")
+    found = found.withColumn("looked_up", looked_up).filter("looked_up > 0")
+    rarest = F.explode(F.slice("found", F.lit(1), F.col("looked_up"))["shingle"]).alias("shingle")
+    return found.select("node", "n_shingles", (F.col("n_shingles") - F.size("found")).alias("own"), rarest)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -194,38 +206,48 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
     return both.filter(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
 
-def similar_size(a: Column, b: Column, percent: int = PERCENT) -> Column:
-    return (a * 100 >= b * percent) & (b * 100 >= a * percent)
-
-
 def large_links(rows: DataFrame, sets: DataFrame, known: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Edges that, with the ``known`` ones, join all linked sets that meet in
-    a list of ``rows``.  Both tables are written ones."""
-    edges, total = known, rows.count()
+    a list of ``rows``.  All three tables are written ones."""
+    # Of two linked sets one at least is central: fewer of its shingles are
+    # its own than half of what a pair of its size may have apart.
+    central = F.col("own") * (100 + percent) <= F.col("n_shingles") * (100 - percent)
+    rows, edges, total, turn = rows.withColumn("central", central), known, rows.count(), 0
     while True:
+        turn += 1
         groups = connected_components(edges)
         placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Lists with sets of several components, and how many pairs those make.
-        counted = placed.groupBy("shingle", "component").agg(F.count("*").alias("k"), F.min(F.struct("node", "n_shingles")).alias("first"))
-        open_lists = counted.groupBy("shingle").agg(F.min(F.struct("component", "first")).alias("lead"), F.count("*").alias("components"), ((F.sum("k") * F.sum("k") - F.sum(F.col("k") * F.col("k"))) / 2).alias("pairs"))
-        open_lists = saved(open_lists.filter("components > 1"), "open-lists")
+        # Each list's most central set goes first, later on any central one.
+        order = F.col("own").cast("long") if turn == 1 else F.xxhash64("node", F.lit(turn))
+        first = F.min(F.when(F.col("central"), F.struct(order.alias("order"), "node", "n_shingles", "own", "component")))
+        counted = placed.groupBy("shingle", "component").agg(F.count("*").alias("k"), F.count_if("central").alias("c"), first.alias("first"))
+        pairs = F.sum("c") * F.sum("k") - F.sum(F.col("c") * F.col("k"))
+        open_lists = counted.groupBy("shingle").agg(F.min("first").alias("lead"), pairs.alias("pairs")).filter("pairs > 0")
+        open_lists = saved(open_lists, "open-lists")
         pairs_left = open_lists.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if not pairs_left:
             return edges
         placed = saved(placed.join(open_lists.select("shingle", "lead"), "shingle"), "open-rows")
-        final = pairs_left <= PAIRS_PER_ROW * total
+        final = turn > 1 and pairs_left <= PAIRS_PER_ROW * total
         if final:
-            other = placed.select("shingle", F.col("node").alias("a"), F.col("n_shingles").alias("a_n"), F.col("component").alias("a_component"))
-            pairs = placed.join(other, "shingle").filter("a < node and a_component <> component")
+            names = ("node", "n_shingles", "own", "component")
+            other = placed.filter("central").select("shingle", *[F.col(c).alias(f"a_{c}") for c in names])
         else:
-            pairs = placed.filter("component <> lead.component").select("*", F.col("lead.first.node").alias("a"), F.col("lead.first.n_shingles").alias("a_n"))
-        pairs = pairs.filter(similar_size(F.col("a_n"), F.col("n_shingles"), percent)).select("a", F.col("node").alias("b")).distinct()
+            other = None
+            placed = placed.select("*", *[F.col(f"lead.{c}").alias(f"a_{c}") for c in ("node", "n_shingles", "own", "component")])
+        apart = F.col("a_component") != F.col("component")
+        both = F.col("a_n_shingles") + F.col("n_shingles")
+        # What the pair may have apart, less what each is known to have alone.
+        spare = both - 2 * F.ceil(both * percent / (100 + percent)) - F.col("a_own") - F.col("own")
+        possible = apart & (spare >= 0) & (F.abs(F.col("a_n_shingles") - F.col("n_shingles")) <= both - 2 * F.ceil(both * percent / (100 + percent)))
+        pairs = placed.alias("l").join(other, (F.col("l.shingle") == other["shingle"]) & possible) if final else placed.filter(possible)
+        pairs = pairs.select(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).distinct()
         found = saved(linked(pairs, sets, percent), "set-links")
         edges = edges.unionByName(found)
         if final:
             return edges
         if found.isEmpty():
-            total = pairs_left  # leads no longer join anything: compare the rest in full
+            total = pairs_left  # nothing joins the first sets any more: compare the rest in full
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -239,13 +261,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sizes = {r.n_shingles: r["count"] for r in nodes.filter(F.col("n_shingles") <= 2 * MOST_SMALL).groupBy("n_shingles").count().collect()}
     boundary = small_boundary(sizes, percent)
     small = saved(small_links(nodes, boundary, percent), "small-links")
-    rows = saved(list_rows(nodes, boundary, percent), "list-rows")
 
-    # Whole sets are made again, for the documents that have to be compared.
-    compared = nodes.join(rows.select("node").distinct(), "node", "left_semi").select("node", "set_key", "first_doc")
+    # Whole sets are made again, for the documents that may have a partner.
+    compared = saved(nodes.join(hopeful_sets(nodes, boundary, percent), "node", "left_semi").select("node", "set_key", "first_doc"), "hopeful-sets")
     texts = docs.select("doc_id", "text").join(compared.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = shingle_sets(texts, whole=True).join(compared, "set_key").filter("doc_id = first_doc").select("node", "shingles").dropDuplicates(["node"])
-    edges = large_links(rows, saved(sets, "compared-sets"), small, percent)
+    sets = saved(sets, "compared-sets")
+    edges = large_links(saved(list_rows(sets, percent), "list-rows"), sets, small, percent)
 
     groups = nodes.select("node", "set_key", "first_doc").join(connected_components(edges), "node")
     smallest = groups.groupBy("component").agg(F.min("first_doc").alias("component_id"))
