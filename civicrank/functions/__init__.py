@@ -6,7 +6,6 @@ from civicrank.functions.text import (
     digits_only,
     finite_number,
     five_digit_zip,
-    is_finite_number,
     is_sentinel_value,
     non_blank,
     recode,
@@ -21,7 +20,6 @@ __all__ = [
     "digits_only",
     "finite_number",
     "five_digit_zip",
-    "is_finite_number",
     "is_sentinel_value",
     "non_blank",
     "recode",

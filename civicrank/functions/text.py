@@ -75,11 +75,6 @@ def finite_number(c: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def is_finite_number(c: Column | str) -> Column:
-    """True when ``finite_number`` reads a value from the text."""
-    return finite_number(c).isNotNull()
-
-
 def upper_text(c: Column | str) -> Column:
     """Upper-case by Unicode rules; no trimming; null stays null."""
     return F.upper(_col(c))

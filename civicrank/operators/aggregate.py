@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def count_rows(df: DataFrame, out: str = "rows") -> DataFrame:
-    """One row holding the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
 def count_by_keys(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
     """Rows per distinct key combination; null keys form their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
@@ -77,21 +72,6 @@ def most_frequent(value: Column, count: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("neg_count"), value.alias("value"))))
 
 
-def lower_median(c: Column | str) -> Column:
-    """Aggregate: the lower median, the value at position ceil(n/2) in
-    ascending order; never interpolated, always an observed value.
-
-    Spark keeps a map of distinct value -> count per group and merges the
-    maps of all tasks in one place, so use it only where the number of
-    distinct values is small by construction (counts per zip, for example);
-    ``exact_lower_median`` handles any number.
-    """
-    name = c if isinstance(c, str) else None
-    if name is None:
-        raise TypeError("lower_median takes a column name")
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)")
-
-
 def exact_lower_median(df: DataFrame, column: str, accuracy: int = 10_000,
                        resolve_values: int = 1_000_000):
     """The exact lower median of one numeric column; see
@@ -206,9 +186,9 @@ def competition_rank(df: DataFrame, score: str, out: str = "rank") -> DataFrame:
     (ties share a rank, the next rank skips; null scores rank last).
 
     ``score`` must have a bounded number of distinct values (a rounded score
-    in a fixed range).  Rows are counted per distinct score in parallel; only
-    that small histogram is ranked in one task and broadcast back, so no
-    step moves the full table to one place.
+    in a fixed range).  Rows are counted per distinct score in parallel, and only
+    that small histogram is ranked in one task, so no step moves the full
+    table to one place.
     """
     hist = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(score).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
@@ -216,5 +196,5 @@ def competition_rank(df: DataFrame, score: str, out: str = "rank") -> DataFrame:
         F.col(score).alias("_score"),
         (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias(out),
     )
-    joined = df.join(F.broadcast(ranks), df[score].eqNullSafe(ranks["_score"]), "inner")
+    joined = df.join(ranks, df[score].eqNullSafe(ranks["_score"]), "inner")
     return joined.drop("_score")

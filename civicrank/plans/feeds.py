@@ -11,7 +11,7 @@ from civicrank.operators import clean
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import ems_area_counts, property_area_means, rank_areas, water_area_means
 from civicrank.sources import feeds
-from civicrank.sources.sinks import publish_table, write_csv, write_table
+from civicrank.sources.sinks import publish_table, require_absent, write_csv, write_table
 from civicrank.sources.tables import FEED_LINES, read_table
 from civicrank.sources.workspace import new_run_dir
 
@@ -148,12 +148,6 @@ def feed_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ranking_from_lines(lines: DataFrame, work_dir: str) -> DataFrame:
-    """Area ranking computed from raw feed lines (lazy after one write of
-    the joined indicator table under ``work_dir``)."""
-    return ranking_from_parsed(feeds.read_feed_lines(lines), work_dir)
-
-
 def ranking_from_parsed(parsed: DataFrame, work_dir: str) -> DataFrame:
     """Area ranking from ``read_feed_lines`` output: accepted lines get the
     cleaning rules of the stored feeds (the property width rule becomes
@@ -203,11 +197,14 @@ def ranking_job(spark: SparkSession, lines: DataFrame, name: str, output_path: s
                 mode: str = "error") -> DataFrame:
     """Parse, quarantine, rank and write as CSV, from a lines table
     (file_name, line_no, feed, line); see ``area_ranking_from_files``."""
+    if output_path and mode != "overwrite":
+        require_absent(spark, output_path)
     work = new_run_dir(spark, name)
     # The lines are parsed once; the quarantine and the ranking read that.
+    # Only rejected lines keep their text.
     parsed = write_table(
         feeds.read_feed_lines(lines).select(
-            "file_name", "line_no", "feed", "text", "n_fields", "zip", "borough", "value_text",
+            "file_name", "line_no", "feed", F.when(F.col("reject").isNotNull(), F.col("text")).alias("text"), "n_fields", "zip", "borough", "value_text",
             "lead_level", "copper_level", "reject",
         ),
         f"{work}/parsed",
@@ -217,9 +214,9 @@ def ranking_job(spark: SparkSession, lines: DataFrame, name: str, output_path: s
     target = output_path or f"{work}/ranking.csv"
     # One part file, so the folder reads as one CSV with one header line.
     # Every ranked area has a dispatch zip of five digits under one of five
-    # boroughs, so the ranking is small by construction; coalescing a sorted
-    # frame keeps its order.
-    write_csv(ranking.coalesce(1), target, mode=mode)
+    # boroughs, so the ranking is small by construction.
+    in_order = ranking.coalesce(1).sortWithinPartitions(F.col("score").desc_nulls_last(), *AREA_KEYS)
+    write_csv(in_order, target, mode=mode)
     return (
         spark.read.option("header", True).schema("zip string, borough string, score double").csv(target)
         .orderBy(F.col("score").desc_nulls_last(), *AREA_KEYS)
@@ -229,5 +226,5 @@ def ranking_job(spark: SparkSession, lines: DataFrame, name: str, output_path: s
 __all__ = [
     "ingest_water_feed", "ingest_ems_feed", "ingest_property_feed", "read_positional_quoted",
     "split_feed_fields", "feed_header_removal", "feed_rejects", "feed_line_search", "feed_spot_checks",
-    "feed_ingest_summary", "area_ranking_from_files", "area_ranking_from_csv", "ranking_job", "ranking_from_lines", "ranking_from_parsed",
+    "feed_ingest_summary", "area_ranking_from_files", "area_ranking_from_csv", "ranking_job", "ranking_from_parsed",
 ]

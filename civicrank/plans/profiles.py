@@ -129,8 +129,9 @@ def profile_ems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ems_median_incidents_approx(spark: SparkSession, data_dir: str, relative_error: float = 0.25) -> DataFrame:
     """Number of zips and a sketch median of rows per zip, within the given
-    relative rank error (0.25 by default), over ``clean_ems_calls`` rows."""
-    accuracy = max(1, math.ceil(1.0 / relative_error))
+    relative rank error (0.25 by default), over ``clean_ems_calls`` rows.
+    There are at most 100,000 zips, so the sketch is always far finer."""
+    accuracy = max(10_000, math.ceil(1.0 / relative_error))
     calls = clean.clean_ems_calls(read_table(spark, data_dir, EMS))
     per_zip = count_by_keys(calls, ["zip"], "n")
     return per_zip.agg(

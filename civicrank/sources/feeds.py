@@ -41,11 +41,10 @@ PROPERTY_MIN_FIELDS = 32
 HEADER_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # One CSV field: a double-quoted field (doubled quotes inside) or a run of
-# characters holding neither a comma nor a quote.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# characters without a comma that does not begin with a quote; quotes further
+# on in it are plain text.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
-# A comma outside quotes: an even number of quotes follows it to the end.
-_CSV_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str,
@@ -129,7 +128,8 @@ def quoted_fields(text: Column | str = "text") -> Column:
     dropped.  Every field counts, trailing empty ones included.  Null when
     the line is not a well-formed record (an unclosed quote)."""
     t = F.col(text) if isinstance(text, str) else text
-    raw = F.split(t, _CSV_SEPARATOR, -1)
+    # With a comma in front, every field follows one.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(f",({_CSV_FIELD})"), F.lit(1))
     unwrapped = F.transform(
         raw,
         lambda f: F.when(

@@ -125,6 +125,13 @@ def batch_output(spark: SparkSession, folder: str, schema) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in empty.schema.fields])
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Stop when an output folder is there already."""
+    fs, target, _ = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(f"output folder exists: {path}")
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") -> str | None:
     """Write ``df`` as a folder of CSV part files with a header line.
 
@@ -138,9 +145,9 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
     if mode not in ("error", "errorifexists", "overwrite"):
         raise ValueError(f"unsupported mode {mode!r}")
     spark = df.sparkSession
+    if mode != "overwrite":
+        require_absent(spark, path)
     fs, target, jvm = _fs(spark, path)
-    if fs.exists(target) and mode != "overwrite":
-        raise FileExistsError(f"output folder exists: {path}")
     base = path.rstrip("/")
     staging = f"{base}.__staging-{_stamp()}"
     df.write.mode("error").option("header", True).option("sep", sep).csv(staging)

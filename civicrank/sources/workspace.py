@@ -8,7 +8,6 @@ takes a fresh sub-folder, so runs never overwrite each other.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -18,15 +17,9 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    A cluster session must name one (``spark.checkpoint.dir``).  A session
-    with a local master runs on one machine, where a local folder is shared
-    by all its executor threads; when it names none, a fresh temporary
-    folder is made and set as the session's checkpoint folder.
+    Every session must name one (``spark.checkpoint.dir``).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="civicrank-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

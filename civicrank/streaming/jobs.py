@@ -24,7 +24,7 @@ from civicrank.sources import feeds
 from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, write_batch, write_table
 from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table_stream
 from civicrank.sources.workspace import new_run_dir
-from civicrank.streaming.common import run_available
+from civicrank.streaming.common import run_available, utc_micros
 
 EMS_COUNT_SCHEMA = "zip string, borough string, ems_count bigint"
 WATER_SUMS_SCHEMA = "zip string, borough string, lead_sum double, copper_sum double, samples bigint"
@@ -141,13 +141,14 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        incident, loaded = F.col("incident_at").cast("timestamp"), F.col("loaded_at").cast("timestamp")
-        late = (F.unix_micros(loaded) - F.unix_micros(incident)) > F.lit(lateness_micros)
+        incident, loaded = utc_micros(batch, "incident_at"), utc_micros(batch, "loaded_at")
+        late = (loaded - incident) > F.lit(lateness_micros)
+        hour = F.timestamp_micros(incident - F.pmod(incident, F.lit(hour_micros)))
         write_batch(batch.filter(late), f"{out}/late", batch_id)
         counted = write_table(
             batch.filter(~late)
-            .groupBy("borough", F.date_trunc("hour", incident).alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("incidents"), F.max(F.unix_micros(loaded)).alias("loaded_micros")),
+            .groupBy("borough", hour.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.max(loaded).alias("loaded_micros")),
             f"{out}/_counted/{version}-{_run_tag()}",
         )
         prev_hours = latest_version_before(spark, f"{out}/hours", version)
