@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicrank.functions.text import BOROUGHS, non_blank
+from civicrank.functions.text import BOROUGHS, five_digit_zip, non_blank, upper_text
 from civicrank.operators import clean
 from civicrank.operators.aggregate import competition_rank, top_k
 from civicrank.operators.score import (
@@ -26,7 +26,7 @@ from civicrank.operators.score import (
     ranking_order,
 )
 from civicrank.sources.sinks import publish_table
-from civicrank.sources.tables import EMS, PROPERTY, WATER, read_table
+from civicrank.sources.tables import EMS, POPULATION, PROPERTY, WATER, read_table
 from civicrank.sources.workspace import new_run_dir
 
 # --- per-area aggregates of cleaned rows -----------------------------------
@@ -64,6 +64,24 @@ def water_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return water_area_means(clean.clean_water(read_table(spark, data_dir, WATER)))
 
 
+def water_by_area_distinct_kits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``water_by_area`` with rows that were sent twice, equal in every
+    column, counted once."""
+    return water_area_means(clean.clean_water(read_table(spark, data_dir, WATER).dropDuplicates()))
+
+
+def ems_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatches per 1,000 residents of each area with dispatches or
+    residents; null for an area without residents."""
+    named = F.col("borough").isin(*BOROUGHS) & five_digit_zip("zip")
+    people = read_table(spark, data_dir, POPULATION).withColumn("borough", upper_text("borough")).filter(named)
+    people = people.groupBy(*AREA_KEYS).agg(F.coalesce(F.sum("residents"), F.lit(0)).alias("residents"))
+    areas = ems_by_area(spark, data_dir).filter(named).join(people, list(AREA_KEYS), "full")
+    areas = areas.na.fill(0, ["ems_count", "residents"])
+    rate = 1000 * F.col("ems_count") / F.nullif(F.col("residents"), F.lit(0))
+    return areas.select(*AREA_KEYS, "ems_count", "residents", rate.alias("per_1000"))
+
+
 def ems_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch records per area over the cleaned dispatch rows."""
     return ems_area_counts(clean.clean_ems(read_table(spark, data_dir, EMS)))

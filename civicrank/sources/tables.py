@@ -13,6 +13,7 @@ WATER = "tap_samples"
 EMS = "ems_dispatches"
 PROPERTY = "value_notices"
 FEED_LINES = "feed_lines"
+POPULATION = "zip_population"
 
 
 def table_path(data_dir: str, name: str) -> str:
