@@ -23,7 +23,10 @@ A list is not expanded into pairs.  Its most central set, the one with the
 fewest shingles of its own, is compared with all others, which joins a group of
 thousands of copies with thousands of comparisons.  Other central sets follow
 as long as too many pairs are left that could still join two groups; in the end
-the rest is compared in full, so no link is lost.
+the rest is compared in full, so no link is lost.  That rest is mostly members
+of one family that lie just too far apart, so a pair is first held against a
+short parity sketch of both sets: the bits in which the sketches differ are
+never more than the shingles in which the sets do.
 
 Shingles are compared by 64-bit hashes.
 
@@ -62,6 +65,9 @@ MOST_SMALL = 24
 # for each row of the inverted lists.
 PAIRS_PER_ROW = 4
 
+# Length of a set's parity sketch, a multiple of 64.
+SKETCH_BITS = 2048
+
 
 def least_common(n: int, percent: int = PERCENT) -> int:
     """Shingles that a set of n shares with any set linked to it, at least."""
@@ -206,6 +212,31 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
     return both.filter(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
 
+def parity_sketches(sets: DataFrame) -> DataFrame:
+    """node and ``sketch`` of each of ``sets``: every shingle flips one bit.
+    Common shingles flip the same bits, so two sketches differ in at most as
+    many bits as the sets have shingles apart."""
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch.column("shingles")
+            bits = _mixed(shingles.flatten().to_numpy().view(np.uint64)) % np.uint64(SKETCH_BITS)
+            ends = shingles.offsets.to_numpy() - shingles.offsets[0].as_py()
+            found = [
+                np.packbits((np.bincount(bits[start:end].astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool)).view(np.int64)
+                for start, end in zip(ends[:-1], ends[1:], strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(found)], ["node", "sketch"])
+
+    return sets.select("node", "shingles").mapInArrow(sketches, "node long, sketch array<long>")
+
+
+def surely_apart(a: str, b: str) -> Column:
+    """Shingles that two sets have apart at least, from their sketches."""
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+
+
 def large_links(rows: DataFrame, sets: DataFrame, known: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Edges that, with the ``known`` ones, join all linked sets that meet in
     a list of ``rows``.  All three tables are written ones."""
@@ -230,16 +261,21 @@ def large_links(rows: DataFrame, sets: DataFrame, known: DataFrame, percent: int
         placed = saved(placed.join(open_lists.select("shingle", "lead"), "shingle"), "open-rows")
         final = turn > 1 and pairs_left <= PAIRS_PER_ROW * total
         if final:
-            names = ("node", "n_shingles", "own", "component")
+            open_sets = sets.join(placed.select("node").distinct(), "node", "left_semi")
+            placed = placed.join(saved(parity_sketches(open_sets), "set-sketches"), "node")
+            names = ("node", "n_shingles", "own", "component", "sketch")
             other = placed.filter("central").select("shingle", *[F.col(c).alias(f"a_{c}") for c in names])
         else:
             other = None
             placed = placed.select("*", *[F.col(f"lead.{c}").alias(f"a_{c}") for c in ("node", "n_shingles", "own", "component")])
         apart = F.col("a_component") != F.col("component")
         both = F.col("a_n_shingles") + F.col("n_shingles")
-        # What the pair may have apart, less what each is known to have alone.
-        spare = both - 2 * F.ceil(both * percent / (100 + percent)) - F.col("a_own") - F.col("own")
-        possible = apart & (spare >= 0) & (F.abs(F.col("a_n_shingles") - F.col("n_shingles")) <= both - 2 * F.ceil(both * percent / (100 + percent)))
+        # What the pair may have apart, and what it is known to have.
+        allowed = both - 2 * F.ceil(both * percent / (100 + percent))
+        known_apart = F.greatest(F.col("a_own") + F.col("own"), F.abs(F.col("a_n_shingles") - F.col("n_shingles")))
+        possible = apart & (known_apart <= allowed)
+        if final:
+            possible = possible & (surely_apart("a_sketch", "sketch") <= allowed)
         pairs = placed.alias("l").join(other, (F.col("l.shingle") == other["shingle"]) & possible) if final else placed.filter(possible)
         pairs = pairs.select(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).distinct()
         found = saved(linked(pairs, sets, percent), "set-links")

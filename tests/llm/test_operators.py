@@ -115,6 +115,11 @@ def test_similar_sets_lose_no_link(spark):
                 at = random.randrange(len(words) + 1)
                 words[at : at + random.choice([0, 1])] = random.choices(vocabulary, k=random.choice([0, 1, 2]))
             texts.append(" ".join(words))
+    # A family whose members lie just within or just beyond the limit.
+    base = [f"f{i}" for i in range(100)]
+    for i in range(40):
+        at = random.randrange(96)
+        texts.append(" ".join([*base[:at], *(f"n{i}.{k}" for k in range(4)), *base[at + 4 :]]))
     docs = docs_of(spark, texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.near_duplicates(docs).collect()}
     assert got == brute_groups(texts)
@@ -122,6 +127,18 @@ def test_similar_sets_lose_no_link(spark):
     assert kept == sorted({c for _, c in got.values()})
 
 
+def test_sketches_never_overstate_what_sets_have_apart(spark):
+    random.seed(5)
+    base = [random.getrandbits(63) - (1 << 62) for _ in range(3000)]
+    sets = [set(), set(base[:1]), set(base), set(base[:400]), set(base[20:420]), set(base[400:450])]
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "node long, shingles array<long>")
+    sketches = similar_sets.parity_sketches(rows).selectExpr("node as a", "sketch as sa")
+    pairs = sketches.crossJoin(sketches.selectExpr("a as b", "sa as sb")).select("a", "b", similar_sets.surely_apart("sa", "sb").alias("apart"))
+    found = {(r.a, r.b): r.apart for r in pairs.collect()}
+    assert all(apart <= len(sets[a] ^ sets[b]) for (a, b), apart in found.items())
+    assert found[3, 4] >= 36 and found[1, 1] == 0 and found[0, 1] == 1
+
+
 @pytest.mark.parametrize("percent", [60, 80, 95])
 def test_small_sets_meet_in_a_subset(percent):
     for a in range(1, 30):
