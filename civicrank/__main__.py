@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from civicrank.plans import areas, cleaning, feeds, profiles
+from civicrank.plans import areas, cleaning, feeds, profiles, reports
 from civicrank.sources.sinks import write_csv
 from civicrank.streaming import jobs as streams
 
@@ -26,6 +26,7 @@ JOBS = {
         areas.indicator_bounds, areas.area_components, areas.area_ranking, areas.area_scorecard,
         areas.area_join_coverage, areas.top_areas, areas.best_area_per_borough, areas.area_ranking_weighted,
         areas.area_ranking_distinct, areas.area_ranking_by_year,
+        reports.water_action_levels_by_area, reports.zip_borough_conflicts, reports.parcel_value_history,
         cleaning.clean_water, cleaning.clean_ems_calls, cleaning.clean_ems, cleaning.clean_property,
         cleaning.water_level_quarantine, cleaning.ems_rejects, cleaning.property_rejects,
         cleaning.cleaning_report, cleaning.borough_harmonization,
