@@ -93,6 +93,11 @@ def latest_version_before(spark: SparkSession, table_dir: str, version: str | No
     return max(names)[1] if names else None
 
 
+def version_of(path: str) -> str:
+    """The version that a published folder's ``path`` was written as."""
+    return path.rsplit("/", 1)[1][len(_VERSION_PREFIX):].split("-", 1)[0]
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """The newest committed version of a published table; empty when none
     exists yet and ``schema`` is given."""
@@ -110,12 +115,15 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("error").parquet(f"{folder.rstrip('/')}/{_BATCH_PREFIX}{batch_id:012d}-{_stamp()}")
 
 
-def batch_output(spark: SparkSession, folder: str, schema) -> DataFrame:
+def batch_output(spark: SparkSession, folder: str, schema, after: str | None = None) -> DataFrame:
     """The rows of every batch written under ``folder``, each batch once
-    (its newest committed attempt); empty with ``schema`` when none."""
+    (its newest committed attempt); empty with ``schema`` when none.
+    ``after`` leaves out batches up to that zero-padded id."""
     newest: dict[str, tuple[str, str]] = {}
     for name, path in _committed_children(spark, folder, _BATCH_PREFIX):
         batch = name[len(_BATCH_PREFIX):len(_BATCH_PREFIX) + 12]
+        if after is not None and batch <= after:
+            continue
         if batch not in newest or name > newest[batch][0]:
             newest[batch] = (name, path)
     empty = spark.createDataFrame([], schema)

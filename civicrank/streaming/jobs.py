@@ -17,11 +17,10 @@ from pyspark.sql import types as T
 
 from civicrank.functions.text import strip_trailing_cr
 from civicrank.operators import clean
-from civicrank.operators.joins import broadcast_if_small
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import rank_areas
 from civicrank.sources import feeds
-from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, write_batch, write_table
+from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, version_of, write_batch, write_table
 from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table_stream
 from civicrank.sources.workspace import new_run_dir
 from civicrank.streaming.common import run_available, utc_micros
@@ -191,6 +190,10 @@ INCIDENT_COLUMNS = [
     "incident_id", "incident_at", "initial_call_type", "final_call_type", "closed_at",
     "disposition_code", "borough", "zip", "loaded_at",
 ]
+INCIDENT_SCHEMA = (
+    "incident_id bigint, incident_at timestamp_ntz, initial_call_type string, final_call_type string, "
+    "closed_at timestamp_ntz, disposition_code int, borough string, zip string, loaded_at timestamp_ntz, versions bigint"
+)
 _LONG_MAX = 9223372036854775807
 
 
@@ -224,31 +227,29 @@ def collapse_incidents(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"best.{c}").alias(c) for c in INCIDENT_COLUMNS], "versions")
 
 
+def current_incidents(spark: SparkSession, table_dir: str, before: str | None = None) -> DataFrame:
+    """The incident table: its newest base (of those older than version
+    ``before``, if given) collapsed with the batches merged since."""
+    base = latest_version_before(spark, f"{table_dir}/base", before)
+    newer = batch_output(spark, f"{table_dir}/batches", INCIDENT_SCHEMA, after=version_of(base) if base else None)
+    return collapse_incidents(spark.read.parquet(base).unionByName(newer) if base else newer)
+
+
 def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int,
-                         broadcast_limit: int | None = None) -> DataFrame:
+                         fold_every: int = 100) -> DataFrame:
     """Merge one batch of dispatch rows into the incident table.
 
-    The batch is collapsed to one row per incident on its own (a shuffle of
-    the batch only) and staged.  Incidents of the newest earlier version
-    that the batch does not touch are carried over by an anti join against
-    the batch's incident ids, which are broadcast when their measured size
-    allows, so the table itself is read and written but not shuffled; the
-    touched incidents are collapsed again with the batch.  Version
-    ``batch_id`` is always built from the version before it, so merging the
-    same batch id again publishes the same rows.
+    Only the batch's own incidents are collapsed and written, so a merge
+    costs what the batch does however large the table is.  Every
+    ``fold_every`` batches they are folded into a new base, which keeps the
+    number of batches that readers collapse small.  A replayed batch replaces
+    its earlier attempt, and a repeated fold starts from the base before it.
     """
-    version = f"{batch_id:012d}"
-    prev_path = latest_version_before(spark, table_dir, version)
-    incoming = collapse_incidents(batch.select(*INCIDENT_COLUMNS))
-    if prev_path is None:
-        return publish_table(incoming, table_dir, version=version)
-    staged = write_table(incoming, f"{table_dir}/_staged/{version}-{_run_tag()}")
-    previous = spark.read.parquet(prev_path).select(*INCIDENT_COLUMNS, "versions")
-    ids = broadcast_if_small(staged.select("incident_id"), broadcast_limit)
-    untouched = previous.join(ids, "incident_id", "left_anti")
-    touched = previous.join(ids, "incident_id", "left_semi")
-    merged = collapse_incidents(touched.unionByName(staged))
-    return publish_table(untouched.unionByName(merged), table_dir, version=version)
+    write_batch(collapse_incidents(batch.select(*INCIDENT_COLUMNS)), f"{table_dir}/batches", batch_id)
+    if (batch_id + 1) % fold_every == 0:
+        version = f"{batch_id:012d}"
+        publish_table(current_incidents(spark, table_dir, before=version), f"{table_dir}/base", version=version)
+    return current_incidents(spark, table_dir)
 
 
 def ems_incident_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -262,7 +263,7 @@ def ems_incident_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
         merge_incident_batch(spark, f"{out}/incidents", batch, batch_id)
 
     run_available(stream.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return read_latest(spark, f"{out}/incidents")
+    return current_incidents(spark, f"{out}/incidents")
 
 
 # --- live ranking over all three feeds ---------------------------------------------------------

@@ -112,16 +112,16 @@ def test_hourly_counts_and_late_rows(spark, folder, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("limit", [None, 0], ids=["broadcast", "shuffle"])
-def test_incident_merge_is_idempotent(spark, folder, limit, scratch):
+@pytest.mark.parametrize("fold_every", [100, 2, 3], ids=["no fold", "fold before the replay", "fold replayed"])
+def test_incident_merge_is_idempotent(spark, folder, fold_every, scratch):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     ems = spark.read.parquet(f"{data_dir}/ems_dispatches.parquet")
     first, second, third = ems.randomSplit([0.4, 0.3, 0.3], seed=3)
     table = f"{scratch}/incidents"
-    jobs.merge_incident_batch(spark, table, first, 0, broadcast_limit=limit)
-    jobs.merge_incident_batch(spark, table, second, 1, broadcast_limit=limit)
-    once = rows_of(jobs.merge_incident_batch(spark, table, third, 2, broadcast_limit=limit))
-    twice = rows_of(jobs.merge_incident_batch(spark, table, third, 2, broadcast_limit=limit))
+    jobs.merge_incident_batch(spark, table, first, 0, fold_every=fold_every)
+    jobs.merge_incident_batch(spark, table, second, 1, fold_every=fold_every)
+    once = rows_of(jobs.merge_incident_batch(spark, table, third, 2, fold_every=fold_every))
+    twice = rows_of(jobs.merge_incident_batch(spark, table, third, 2, fold_every=fold_every))
     assert same_rows(once, twice)
     want = duck_rows(SR.EMS_INCIDENT_UPSERT, data_dir)
     assert same_rows(once, want), diff(once, want)
