@@ -127,6 +127,16 @@ def test_incident_merge_is_idempotent(spark, folder, fold_every, scratch):
     assert same_rows(once, want), diff(once, want)
 
 
+def test_incident_merge_writes_only_its_batch(spark, sf001, scratch):
+    ems = spark.read.parquet(f"{sf001}/ems_dispatches.parquet")
+    table, one = f"{scratch}/incidents", spark.createDataFrame(ems.take(1), ems.schema)
+    before = jobs.merge_incident_batch(spark, table, ems, 0).count()
+    after = jobs.merge_incident_batch(spark, table, one, 1)
+    assert after.count() == before and after.agg({"versions": "sum"}).first()[0] == ems.count() + 1
+    assert spark.read.parquet(f"{table}/batches/b-000000000001-*").count() == 1
+    assert not os.path.exists(f"{table}/base")
+
+
 def test_feed_ingest_stream_across_batches(spark, sf001, scratch):
     src = f"{sf001}/feed_lines.parquet"
     # Several files per feed; cutting in stored order splits some files
