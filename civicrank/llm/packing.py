@@ -10,7 +10,8 @@ Texts are tokenized once, where they lie.  Only piece lengths travel: they are
 dealt at random to packing groups of a bounded number of pieces, and each
 group packs on its own.  A group leaves a few sequences partly filled, so with
 the default group size the whole corpus needs well under 1% more sequences
-than its tokens fill.
+than its tokens fill.  Token ids, where wanted, stay with the written pieces
+and are joined to the places by a key of their own, so no group holds them.
 
 Cases: a null or empty text is one end mark; repeated rows are packed once
 each; an empty table gives an empty result; other columns are ignored.
@@ -158,7 +159,8 @@ def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (as made by
-    ``document_pieces``, and written before, as they are read twice)."""
+    ``document_pieces`` without ids, and written before, as they are read
+    twice)."""
     groups = max(1, math.ceil(pieces.count() / group_pieces))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -176,10 +178,18 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group
     return dealt.groupBy("packing_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Pack ``docs`` (doc_id, text): one row per piece with its place."""
-    pieces = saved(document_pieces(docs, tokenizer_file, sequence_tokens, end_id), "packing-pieces")
-    return pack_pieces(pieces, sequence_tokens)
+def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                   with_ids: bool = False) -> DataFrame:
+    """Pack ``docs`` (doc_id, text): one row per piece with its place and, on
+    request, its ``token_ids``."""
+    pieces = document_pieces(docs, tokenizer_file, sequence_tokens, end_id, with_ids)
+    if not with_ids:
+        return pack_pieces(saved(pieces, "packing-pieces"), sequence_tokens)
+    # Repeated documents share doc_id, start and checksum: only a key given
+    # to each written row tells their pieces apart.
+    pieces = saved(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "packing-pieces")
+    places = pack_pieces(pieces.drop("token_ids"), sequence_tokens)
+    return places.join(pieces.select("piece_key", "token_ids"), "piece_key").drop("piece_key")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

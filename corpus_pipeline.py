@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicrank.llm.dedup_lines import drop_spread_lines
 from civicrank.llm.mixing import mixed_texts
-from civicrank.llm.packing import document_pieces, pack_pieces
+from civicrank.llm.packing import pack_documents
 from civicrank.llm.quality import clean_lines
 from civicrank.llm.similar_sets import one_per_group
 from civicrank.llm.tables import saved
@@ -51,7 +51,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 4,096 tokens."""
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    return pack_pieces(saved(document_pieces(docs, tokenizer), "packing-pieces"))
+    return pack_documents(docs, tokenizer, with_ids=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from civicrank.llm import chat, dedup_lines, html_text, licenses, mixing, neighbours, packing, quality, similar_sets, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +57,20 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(empty(spark), TOKENIZER).count() == 0
 
 
+def test_pipeline_sequences_hold_the_texts_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    # One doc_id with equal rows and a shortened one, as a mix makes them.
+    rows = [(1, "some words of a text"), (1, "some words of a text"), (1, "some words"), (2, "long text " * 5000), (3, None)]
+    got = corpus_pipeline.packing(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert all(r.length == len(r.token_ids) and r.ids_crc32 == zlib.crc32(np.array(r.token_ids, "<u4").tobytes()) for r in got)
+    assert len({(r.sequence_id, r.offset) for r in got}) == len(got)
+    want = sorted((i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in rows)
+    long_text = [k for r in sorted(got, key=lambda r: r.start) if r.doc_id == 2 for k in r.token_ids]
+    assert sorted([(r.doc_id, r.token_ids) for r in got if r.doc_id != 2] + [(2, long_text)]) == want
+
+
 def test_sum_of_squares_needs_few_sequences():
     # Like documents: mostly much shorter than a sequence.
     lengths = np.random.default_rng(1).exponential(250, 5000).astype(int).clip(1, 1000)
