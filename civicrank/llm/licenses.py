@@ -33,6 +33,32 @@ from civicrank.sources.tables import read_table
 
 MIN_DICE = 0.8
 
+# The BSD licences differ only in the conditions between these parts.
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+    LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+    CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def gnu_notice(work: str, kind: str, terms: str) -> str:
+    """The notice that GNU licences ask for on top of a file."""
+    name = f"GNU {kind} Public License"
+    terms = terms.format(name=name, fsf="the Free Software Foundation", later="(at your option) any later version")
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the {terms}. This
+        {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
+
+
 # Licence name and text: short statements, notices put on top of files, and
 # the short licences in full, without their copyright lines.
 TEMPLATES: tuple[tuple[str, str], ...] = (
@@ -86,6 +112,30 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy,
         modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
         binary, for any purpose, commercial or non-commercial, and by any means."""),
+    # Results carry a template's number, so further ones go to the end.
+    ("BSD-2-Clause", f"{BSD_START} {BSD_END}"),
+    ("BSD-3-Clause", f"{BSD_START} 3. {BSD_NAMES} {BSD_END}"),
+    ("BSD-4-Clause", f"""{BSD_START} 3. All advertising materials mentioning features or use of this software
+        must display the following acknowledgement: This product includes software developed by the organization.
+        4. {BSD_NAMES} {BSD_END}"""),
+    ("GPL-2.0-or-later", gnu_notice("program", "General", "{name} as published by {fsf}; either version 2 of the License, or {later}")),
+    ("GPL-2.0", gnu_notice("program", "General", "{name} version 2 as published by {fsf}")),
+    ("GPL-2.0", gnu_notice("program", "General", "{name} as published by {fsf}; version 2 of the License")),
+    ("GPL-3.0", gnu_notice("program", "General", "{name} version 3 as published by {fsf}")),
+    ("GPL-3.0", gnu_notice("program", "General", "{name} as published by {fsf}, version 3 of the License")),
+    ("LGPL-2.0-or-later", gnu_notice("library", "Library General", "{name} as published by {fsf}; either version 2 of the License, or {later}")),
+    ("LGPL-2.1-or-later", gnu_notice("library", "Lesser General", "{name} as published by {fsf}; either version 2.1 of the License, or {later}")),
+    ("LGPL-3.0-or-later", gnu_notice("program", "Lesser General", "{name} as published by {fsf}, either version 3 of the License, or {later}")),
+    ("LGPL-3.0-or-later", gnu_notice("library", "Lesser General", "{name} as published by {fsf}, either version 3 of the License, or {later}")),
+    ("AGPL-3.0-or-later", gnu_notice("program", "Affero General", "{name} as published by {fsf}, either version 3 of the License, or {later}")),
+    ("AGPL-3.0", gnu_notice("program", "Affero General", "{name} as published by {fsf}, version 3 of the License")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International
+        License."""),
+    ("CC-BY-NC-ND-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International
+        License."""),
 )
 
 

@@ -263,6 +263,22 @@ def test_licences_are_found_inside_prose(spark):
     assert got[n + 1].license == "MIT" and 0.95 < got[n + 1].dice < 1
 
 
+def test_each_licence_is_reported_under_its_own_name(spark):
+    terms = "can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    rest = "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} Public License for more details."
+    texts = [(name, f"Some words before. {text} And after.") for name, text in licenses.TEMPLATES]
+    for name, kind, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+        texts.append((f"{name}-or-later", f"This program is free software: you {terms.format(kind, version)} {rest.format(kind)}"))
+    for parts in ("", "-ShareAlike", "-NoDerivatives", "-NonCommercial", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives"):
+        short = "".join({"ShareAlike": "-SA", "NoDerivatives": "-ND", "NonCommercial": "-NC"}[p] for p in parts.split("-")[1:])
+        texts.append((f"CC-BY{short}-4.0", f"This work is licensed under a Creative Commons Attribution{parts} 4.0 International License."))
+    got = defaultdict(list)
+    for r in licenses.find_licenses(docs_of(spark, [t for _, t in texts])).collect():
+        got[r.doc_id].append(r.license)
+    assert [got[i] for i in range(len(texts))] == [[name] for name, _ in texts]
+    assert {"BSD-2-Clause", "BSD-3-Clause"} <= {name for name, text in texts if "Redistribution and use in source and binary forms" in text}
+
+
 def test_toxicity_learns_from_labels(spark):
     # Made-up labels: texts with an invented insult or a listed one are toxic.
     random.seed(6)
