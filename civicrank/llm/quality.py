@@ -2,7 +2,7 @@
 
 Every line is held against three rules: punctuation (prose ends in a sentence
 mark and is not littered with symbols), navigation (menus and tables set words
-apart with separators) and boilerplate (phrases of page furniture).  Lines that
+apart with separators) and boilerplate (mostly page furniture).  Lines that
 fail any rule are cut out.  A document is kept when its basic measures are
 sound (enough words, little text repeated within itself) and the lines cut
 held no more than half of its text.
@@ -38,11 +38,15 @@ MAX_LOST = 0.5
 MAX_SYMBOLS_PER_WORD = 0.25
 MAX_SEPARATORS_PER_WORD = 0.2
 
+# A line fails when phrases of page furniture hold more than this share of its
+# words; prose may mention them.
+MAX_FURNITURE = 1 / 3
+
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·→"
 SENTENCE_ENDS = ".!?:;…。！？\"”»“')]"
 
-# Phrases of page furniture, matched anywhere in a line without regard to case.
+# Phrases of page furniture, matched as whole words without regard to case.
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "we use cookies", "cookie policy", "privacy policy", "terms of use",
     "terms of service", "terms and conditions", "enable javascript", "javascript is disabled", "sign up for",
@@ -74,6 +78,17 @@ IS_SPACE, IS_SYMBOL = _table(" \t\n\v\f\r"), _table(SYMBOLS)
 IS_END = _table(SENTENCE_ENDS)
 
 
+def furniture_words(lines: pa.Array) -> np.ndarray:
+    """Per line, the words that phrases of page furniture hold."""
+    held = np.zeros(len(lines), np.int64)
+    at = np.flatnonzero(pc.match_substring_regex(lines, "|".join(BOILERPLATE), ignore_case=True).to_numpy(zero_copy_only=False))
+    some = lines.take(pa.array(at))
+    for size in {p.count(" ") + 1 for p in BOILERPLATE}:
+        phrases = "|".join(p for p in BOILERPLATE if p.count(" ") + 1 == size)
+        held[at] += size * pc.count_substring_regex(some, rf"\b(?:{phrases})\b", ignore_case=True).to_numpy(zero_copy_only=False)
+    return held
+
+
 def repeated_words(codes: np.ndarray, bounds: np.ndarray, window: int = REPEAT_WINDOW) -> np.ndarray:
     """Per text, the words that lie in a run of ``window`` words found at
     least twice in that text."""
@@ -140,7 +155,7 @@ def measured(texts: pa.Array, max_lost: float = MAX_LOST) -> tuple[dict[str, np.
     # A line that was cut short still shows the sentences before the cut.
     ended |= pc.match_substring_regex(flat, r"[.!?…][ \t]").to_numpy(zero_copy_only=False)
     separators = pc.count_substring_regex(flat, f"[{SEPARATORS}]").to_numpy(zero_copy_only=False)
-    furniture = pc.match_substring_regex(flat, "|".join(BOILERPLATE), ignore_case=True).to_numpy(zero_copy_only=False)
+    furniture = furniture_words(flat) > MAX_FURNITURE * words
     shouted = pc.count_substring_regex(flat, r"[!?]{2}").to_numpy(zero_copy_only=False)
     noise = (symbols + shouted > MAX_SYMBOLS_PER_WORD * words)
     failed = ~blank & (~ended | noise | (separators > MAX_SEPARATORS_PER_WORD * words) | furniture)

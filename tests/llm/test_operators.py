@@ -104,6 +104,13 @@ def test_quality_measures_and_line_rules(spark):
     assert quality.clean_lines(empty(spark)).count() == 0
 
 
+def test_prose_may_mention_page_furniture(spark):
+    article = "The council will read more of the report in May, and its privacy policy has been praised by people who sign up for the meetings. " + " ".join(f"Point {i} was then put to a vote." for i in range(20))
+    menu = ["Read more.", "Sign up for our newsletter!", "By using this site you agree to our Terms of Service and Privacy Policy.", "Copyright Example Press. All rights reserved."]
+    row = quality.clean_lines(docs_of(spark, ["\n".join([article, *menu])])).first()
+    assert (row.text, row.kept, row.lines_cut) == (article, True, len(menu))
+
+
 def brute_groups(texts):
     sets = {}
     for i, text in enumerate(texts):
