@@ -3,7 +3,8 @@
 Every line is held against three rules: punctuation (prose ends in a sentence
 mark and is not littered with symbols), navigation (menus and tables set words
 apart with separators) and boilerplate (mostly page furniture).  Lines that
-fail any rule are cut out.  A document is kept when its basic measures are
+fail any rule are cut out; of hard-wrapped text, the sentence marks count for
+the whole paragraph.  A document is kept when its basic measures are
 sound (enough words, little text repeated within itself) and the lines cut
 held no more than half of its text.
 
@@ -44,7 +45,17 @@ MAX_FURNITURE = 1 / 3
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·→"
-SENTENCE_ENDS = ".!?:;…。！？\"”»“')]"
+# Ends of sentences that mean nothing else: East Asian, Indic, Arabic, Ethiopic,
+# Armenian, Burmese, Khmer, Tibetan, Mongolian, Santali and Meitei.
+SCRIPT_ENDS = "。｡！？।॥؟۔።፧፨։။។៕།༎᠃᠉᱾᱿꯫"
+SENTENCE_ENDS = ".!?:;…\"”»“')]’«›‹」』）】》〉：；．؛" + SCRIPT_ENDS
+
+# What shows a sentence inside a line.  Thai and Lao have no end marks and no
+# spaces between words: there, an unbroken run of letters longer than a label.
+SENTENCE_INSIDE = rf"[.!?…][ \t]|[{SCRIPT_ENDS}]|[\x{{0E01}}-\x{{0EDF}}]{{20}}"
+
+# Columns that text is wrapped to; shorter and longer lines stand alone.
+LEAST_WRAP, MOST_WRAP = 40, 140
 
 # Phrases of page furniture, matched as whole words without regard to case.
 BOILERPLATE = (
@@ -89,6 +100,23 @@ def furniture_words(lines: pa.Array) -> np.ndarray:
     return held
 
 
+def paragraphs(lines: pa.Array, text_of: np.ndarray, width: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The number of each line's paragraph: lines wrapped one into the next,
+    up to one that is ``apart`` (blank, or closed by a sentence mark).
+
+    A wrapped line has no room for the next line's first word, so with that
+    word it is at least about as wide as the next line."""
+    runs_on = np.zeros(len(lines), bool)
+    blank = width == 0
+    at = np.flatnonzero(~apart[:-1] & ~blank[1:] & (text_of[:-1] == text_of[1:]))
+    following = pc.utf8_slice_codeunits(lines.take(pa.array(at + 1)), 0, 200)
+    # Marks of quoted mail are no words.
+    word = pc.utf8_length(pc.replace_substring_regex(following, r"^[\s>]*(\S*).*$", r"\1")).to_numpy(zero_copy_only=False)
+    filled = width[at] + 1 + word
+    runs_on[at] = (filled > LEAST_WRAP) & (width[at] <= MOST_WRAP) & (filled >= 0.9 * width[at + 1])
+    return np.cumsum(~runs_on) - ~runs_on
+
+
 def repeated_words(codes: np.ndarray, bounds: np.ndarray, window: int = REPEAT_WINDOW) -> np.ndarray:
     """Per text, the words that lie in a run of ``window`` words found at
     least twice in that text."""
@@ -151,11 +179,23 @@ def measured(texts: pa.Array, max_lost: float = MAX_LOST) -> tuple[dict[str, np.
     blank = words == 0
     trimmed = pc.ascii_rtrim_whitespace(flat)
     last = pc.utf8_slice_codeunits(trimmed, -1)
-    ended = pc.is_in(last, pa.array(list(SENTENCE_ENDS), last.type)).to_numpy(zero_copy_only=False)
+    closed = pc.is_in(last, pa.array(list(SENTENCE_ENDS), last.type)).to_numpy(zero_copy_only=False)
     # A line that was cut short still shows the sentences before the cut.
-    ended |= pc.match_substring_regex(flat, r"[.!?…][ \t]").to_numpy(zero_copy_only=False)
+    ended = closed | pc.match_substring_regex(flat, SENTENCE_INSIDE).to_numpy(zero_copy_only=False)
+    # East Asian characters, from U+3000 on, are two columns wide.
+    width = np.where(blank, 0, per_line((data & 0xC0) != 0x80) + per_line(data >= 0xE3))
+    paragraph = paragraphs(flat, text_of, width, blank | closed)
+
+    def per_paragraph(counts: np.ndarray) -> np.ndarray:
+        return np.bincount(paragraph, counts)[paragraph]
+
+    ended = per_paragraph(ended) > 0
     separators = pc.count_substring_regex(flat, f"[{SEPARATORS}]").to_numpy(zero_copy_only=False)
-    furniture = furniture_words(flat) > MAX_FURNITURE * words
+    held = furniture_words(flat)
+    furniture = held > MAX_FURNITURE * words
+    # The last words of a wrapped sentence may be such a phrase.
+    inside = pc.match_substring_regex(flat, r"^[\s>]*\p{Ll}").to_numpy(zero_copy_only=False)
+    furniture &= ~inside | (per_paragraph(held) > MAX_FURNITURE * per_paragraph(words))
     shouted = pc.count_substring_regex(flat, r"[!?]{2}").to_numpy(zero_copy_only=False)
     noise = (symbols + shouted > MAX_SYMBOLS_PER_WORD * words)
     failed = ~blank & (~ended | noise | (separators > MAX_SEPARATORS_PER_WORD * words) | furniture)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -111,6 +112,33 @@ def test_prose_may_mention_page_furniture(spark):
     assert (row.text, row.kept, row.lines_cut) == (article, True, len(menu))
 
 
+@pytest.mark.parametrize("width", [45, 60, 72])
+def test_wrapped_prose_stays_whole(spark, width):
+    random.seed(width)
+    words = "the ferry a harbour keeper who had never seen snow carried letters across quiet water, and Anna".split()
+    told = ["Then " + " ".join(random.choices(words, k=40)) + f" on day {i}." for i in range(6)]
+    wrapped = "\n\n".join(textwrap.fill(t, width) for t in told)
+    quoted = "\n".join(f"> {line}" for line in textwrap.wrap(" ".join(told), width))
+    menu = "Home\nNews\nAbout the harbour"
+    rows = quality.clean_lines(docs_of(spark, [wrapped, quoted, f"{menu}\n{wrapped}\n{menu}"])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [wrapped, quoted, wrapped] and all(r.kept for r in rows)
+    ending = "The keeper of the harbour said that those who want to know\nread more."
+    junk = "They came home. The keeper of the harbour said that those who\nAll rights reserved."
+    rows = quality.clean_lines(docs_of(spark, [ending, junk])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [ending, junk.split("\n")[0]]
+    unwrapped = "offers " * 60 + "\nAll rights reserved.\n" + "\n".join(told)
+    assert quality.clean_lines(docs_of(spark, [unwrapped])).first().text == "\n".join(told)
+
+
+def test_prose_of_other_scripts_ends_in_its_own_marks(spark):
+    lines = [
+        "यह एक छोटा वाक्य है जो नदी के बारे में है।", "یہ دریا کے بارے میں ایک چھوٹا جملہ ہے۔", "هل رأيت النهر الكبير اليوم؟", "ይህ ስለ ወንዙ አጭር ዓረፍተ ነገር ነው።",
+        "Սա կարճ նախադասություն է գետի մասին։", "นี่คือประโยคสั้นๆเกี่ยวกับแม่น้ำสายใหญ่ในเมือง",
+    ]
+    menu = ["मुख्य पृष्ठ", "صفحہ اول", "หน้าแรก"]
+    assert quality.clean_lines(docs_of(spark, ["\n".join([*menu, *lines])])).first().text == "\n".join(lines)
+
+
 def brute_groups(texts):
     sets = {}
     for i, text in enumerate(texts):
