@@ -124,6 +124,20 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
 
 
+def set_key(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def set_keys(text: Column) -> Column:
+    """The keys that ``shingle_sets`` gives to the sets of a column of texts."""
+
+    def keys(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.string())], ["text"])
+        return pd.Series([set_key(s) for c in chunks(batch, "text") for s in text_shingles(c.column("text"))], dtype=object)
+
+    return F.pandas_udf(keys, "binary")(text)
+
+
 def shingle_sets(docs: DataFrame, whole: bool, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, a key of the set, and its shingles in order: all of
     them, or those that the join needs to find partners."""
@@ -131,7 +145,7 @@ def shingle_sets(docs: DataFrame, whole: bool, percent: int = PERCENT) -> DataFr
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (c for b in batches for c in chunks(b, "text")):
             found = list(text_shingles(batch.column("text")))
-            keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]
+            keys = [set_key(s) for s in found]
             parts = found if whole else [s if len(s) <= MOST_SMALL else s[: posted_shingles(len(s), percent)] for s in found]
             columns = [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()), pa.array(keys, pa.binary()), _lists(parts)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "shingles"])
@@ -286,9 +300,10 @@ def large_links(rows: DataFrame, sets: DataFrame, known: DataFrame, percent: int
             total = pairs_left  # nothing joins the first sets any more: compare the rest in full
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that
-    links lead to, of each of ``docs`` (doc_id, text)."""
+def grouped_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id, ``n_shingles`` and the set's key of each of ``docs`` (doc_id,
+    text), and ``lead``: the smallest doc_id that links lead to, with the key
+    of its set (null for documents that belong to no group)."""
     members = saved(shingle_sets(docs, whole=False, percent=percent), "shingle-sets")
     distinct = members.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles")
@@ -306,13 +321,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     edges = large_links(saved(list_rows(sets, percent), "list-rows"), sets, small, percent)
 
     groups = nodes.select("node", "set_key", "first_doc").join(connected_components(edges), "node")
-    smallest = groups.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    joined = groups.join(smallest, "component").select("set_key", "component_id")
-    alone = nodes.select("set_key", "first_doc")
-    named = alone.join(joined, "set_key", "left").select("set_key", F.coalesce("component_id", "first_doc").alias("component_id"))
+    own = F.struct("first_doc", "set_key")
+    leads = groups.groupBy("component").agg(F.min(own).alias("lead"))
+    joined = groups.join(leads, "component").select("set_key", "lead")
+    named = nodes.select("set_key", own.alias("own")).join(joined, "set_key", "left").select("set_key", F.coalesce("lead", "own").alias("lead"))
     has_set = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    result = members.select("doc_id", "n_shingles", F.when(has_set, F.col("set_key")).alias("set_key")).join(named, "set_key", "left")
-    return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    result = members.select("doc_id", "n_shingles", F.col("set_key").alias("key"), F.when(has_set, F.col("set_key")).alias("set_key"))
+    return result.join(named, "set_key", "left").select("doc_id", "n_shingles", F.col("key").alias("set_key"), "lead")
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that
+    links lead to, of each of ``docs`` (doc_id, text)."""
+    return grouped_sets(docs, percent).select("doc_id", "n_shingles", F.coalesce("lead.first_doc", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,12 +343,17 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one
-    with the smallest doc_id.  Of rows that share that doc_id one stays; rows
-    without a doc_id, which belong to no group, all stay."""
-    groups = near_duplicates(docs, percent).filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = saved(groups, "kept-documents").withColumnRenamed("doc_id", "_kept_doc")
+    with the smallest doc_id.  Rows that share a doc_id are told apart by their
+    texts; rows without a doc_id, which belong to no group, all stay."""
+    leads = F.col("lead").isNull() | ((F.col("doc_id") == F.col("lead.first_doc")) & (F.col("set_key") == F.col("lead.set_key")))
+    groups = saved(grouped_sets(docs, percent).filter("doc_id is not null").select("doc_id", "set_key", leads.alias("leads")), "document-sets")
+    kept = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("leads").alias("leads")).filter("leads")
+    kept = saved(kept.select(F.col("doc_id").alias("_kept_doc"), "rows"), "kept-documents")
     joined = docs.join(kept, F.col("doc_id") == F.col("_kept_doc"), "left").filter("doc_id is null or rows is not null")
     single = joined.filter("doc_id is null or rows = 1").select(*docs.columns)
     if kept.filter("rows > 1").isEmpty():
         return single
-    return single.unionByName(joined.filter("rows > 1").select(*docs.columns).dropDuplicates(["doc_id"]))
+    shared = joined.filter("rows > 1").withColumn("_kept_set", set_keys(F.col("text")))
+    sets = groups.filter("leads").select(F.col("doc_id").alias("_kept_doc"), F.col("set_key").alias("_kept_set")).distinct()
+    shared = shared.join(sets, ["_kept_doc", "_kept_set"], "left_semi").dropDuplicates(["_kept_doc", "_kept_set"])
+    return single.unionByName(shared.select(*docs.columns))

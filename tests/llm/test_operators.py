@@ -177,6 +177,13 @@ def test_similar_sets_lose_no_link(spark):
     assert kept == sorted({c for _, c in got.values()})
 
 
+def test_unrelated_texts_under_one_id_both_stay(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    rows = [(5, a), (5, b), (5, b), (5, f"{a} more"), (3, c), (5, c), (7, b), (8, ""), (8, None), (None, a)]
+    kept = similar_sets.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept) == [(0, "a0"), (3, "c0"), (5, "a0"), (5, "b0"), (8, "")]
+
+
 def test_sketches_never_overstate_what_sets_have_apart(spark):
     random.seed(5)
     base = [random.getrandbits(63) - (1 << 62) for _ in range(3000)]
