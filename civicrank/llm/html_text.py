@@ -39,7 +39,16 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collap
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title noscript iframe xmp".split())
-UNSEEN = frozenset("head title script style template noscript iframe datalist object audio video canvas svg math".split())
+UNSEEN = frozenset("head title script style template noscript iframe datalist object audio video canvas".split())
+
+# Parts of drawings and formulas that are not displayed.  The same names mean
+# nothing elsewhere, nor in HTML inside a drawing.
+NOT_DRAWN = {
+    "svg": frozenset("defs desc metadata symbol clippath mask marker pattern filter lineargradient radialgradient".split()),
+    "math": frozenset("annotation annotation-xml".split()),
+    "foreignobject": frozenset(),
+}
+DRAWING = re.compile(r"<(?:svg|math)[\s/>]", re.I)
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 LINES = frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer form header html legend li main "
@@ -89,6 +98,7 @@ def parse(html: str) -> Node:
     """The tree of a page."""
     root = Node("html")
     stack, at = [root], 0
+    drawings = DRAWING.search(html) is not None
 
     def close(names: set[str] | frozenset[str], barriers: set[str] | frozenset[str]) -> None:
         """Close the outermost open element of ``names`` within a barrier."""
@@ -136,8 +146,13 @@ def parse(html: str) -> Node:
             stack.pop()
         if tag in CLOSES:
             close(*CLOSES[tag])
+        around = next((n.tag for n in reversed(stack) if n.tag in NOT_DRAWN), "") if drawings else ""
+        if tag in NOT_DRAWN.get(around, ()):
+            attributes = f" hidden {attributes}"
         node = Node(tag, attributes)
         stack[-1].children.append(node)
+        if attributes.endswith("/") and (around in ("svg", "math") or tag in ("svg", "math")):
+            continue
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
             if tag in ("textarea", "xmp"):
@@ -206,7 +221,11 @@ class Page:
             else:
                 self.render(node)
             self.end_line(gap)
-        elif tag in ("textarea", "select", "button"):
+        elif tag == "mfrac":
+            for k, part in enumerate(c for c in node.children if not isinstance(c, str) and c.visible()):
+                self.text("/" if k else "")
+                self.element(part)
+        elif tag in ("textarea", "select", "button", "text"):
             self.text(" ")
             self.render(node)
             self.text(" ")

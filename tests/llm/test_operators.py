@@ -294,6 +294,12 @@ def test_pages_render_as_read(spark):
     assert (got[2], got[3], got[4]) == (None, "plain < text", "deep")
 
 
+def test_formulas_and_drawings_show_their_text():
+    formula = "<math><semantics><mrow><mi>y</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>"
+    drawing = "<svg><title>no</title><defs><text>no</text></defs><defs/><path d='M0'/><text>Inlet</text><text>Pump</text><metadata>no</metadata></svg>"
+    assert html_text.page_text(f"<p>Here {formula} holds.<p>{drawing}<p><defs>end</defs>") == "Here y=1/2 holds.\n\nInlet Pump\n\nend"
+
+
 def test_licences_are_found_inside_prose(spark):
     mit = dict(reversed(licenses.TEMPLATES[:5]))["MIT"]
     full = licenses.TEMPLATES[4][1].replace("free of charge", "at no charge")
