@@ -39,7 +39,7 @@ from civicrank.sources.tables import read_table
 
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 128
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 
 # Bytes of text looked at together when choosing anchors.
 SLICE_BYTES = 2_000_000
@@ -150,33 +150,45 @@ def anchored(docs: DataFrame, length: int) -> DataFrame:
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The suffixes of ``data`` in order, by Larsson-Sadakane refinement: sorted
-    by eight bytes first, then groups that are still equal are sorted by the
-    group of what follows, which doubles the depth each time."""
+    by a few bytes first, then groups that are still equal are sorted by the
+    group of what follows, which doubles the depth each time.
+
+    Places are sorted as the low bits of what they are sorted by, which is far
+    faster than sorting indirectly."""
     n = len(data)
-    key = leading_bytes(data)
-    order = np.argsort(key)
-    fresh = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+    place_bits = n.bit_length()
+    low = (1 << place_bits) - 1
+    used = np.bincount(data, minlength=256) > 0
+    symbol_bits = int(used.sum()).bit_length()
+    depth = (63 - place_bits) // symbol_bits
+    symbols = np.concatenate([np.cumsum(used)[data], np.zeros(depth, np.int64)])  # 0: the end
+    key = np.zeros(n, np.int64)
+    for k in range(depth):
+        key = (key << symbol_bits) | symbols[k : k + n]
+    key = np.sort((key << place_bits) | np.arange(n))
+    order, key = key & low, key >> place_bits
+
     group = np.empty(n, np.int64)  # of each suffix: where its group starts
-    starts = np.flatnonzero(fresh)
-    sizes = np.diff(np.append(starts, n))
-    group[order] = np.repeat(starts, sizes)
-    unsorted = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    depth = 8
-    while len(unsorted):
+    unsorted, own = np.arange(n), np.zeros(n, np.int64)
+    while True:
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        sizes = np.diff(np.append(starts, len(unsorted)))
+        own = np.repeat(unsorted[starts], sizes)
+        group[order[unsorted]] = own
+        open_ = np.repeat(sizes > 1, sizes)
+        unsorted, own = unsorted[open_], own[open_]
+        if not len(unsorted):
+            return order
         suffix = order[unsorted]
         ahead = suffix + depth
-        # Of suffixes that end here the shorter comes first.
-        follows = np.where(ahead < n, group[np.minimum(ahead, n - 1)] + n, n - 1 - suffix)
-        rank = group[suffix] * (2 * n) + follows
-        by_rank = np.argsort(rank)
-        rank = rank[by_rank]
-        order[unsorted] = suffix[by_rank]
-        starts = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]]))
-        sizes = np.diff(np.append(starts, len(unsorted)))
-        group[order[unsorted]] = np.repeat(unsorted[starts], sizes)
-        unsorted = unsorted[np.repeat(sizes > 1, sizes)]
+        key = (own << place_bits) | np.where(ahead < n, group[np.minimum(ahead, n - 1)] + 1, 0)
+        if 3 * place_bits <= 63:
+            key = np.sort((key << place_bits) | suffix)
+            order[unsorted], key = key & low, key >> place_bits
+        else:
+            by_key = np.argsort(key)
+            order[unsorted], key = suffix[by_key], key[by_key]
         depth *= 2
-    return order
 
 
 def leading_bytes(data: np.ndarray) -> np.ndarray:
@@ -249,11 +261,18 @@ def search_shard(shard: pa.Table, length: int) -> pa.Table:
     node, start, windows, anchor, parts = (shard.column(c).to_numpy() for c in ("node", "start", "windows", "anchor", "parts"))
     fresh = np.concatenate([[True], (node[1:] != node[:-1]) | (start[1:] != start[:-1])])
     at = np.flatnonzero(fresh)  # repeated rows bring the same passage again
-    passages = shard.column("passage").take(pa.array(at)).to_pylist()
+    passages = shard.column("passage").combine_chunks().take(pa.array(at)).dictionary_encode()
     node, start, windows, anchor, parts = (c[at] for c in (node, start, windows, anchor, parts))
-    place, again, first = repeated_windows(passages, windows, length)
+    # Equal passages are sorted once; all of their windows repeat.
+    kind, passages = passages.indices.to_numpy(), passages.dictionary.to_pylist()
+    place, again, first = repeated_windows(passages, np.array([len(p) - length + 1 for p in passages]), length)
+    bounds = np.cumsum([0, *[len(p) - length + 1 for p in passages]])
     passage = np.repeat(np.arange(len(at)), windows)
     offset = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
+    window = bounds[kind[passage]] + offset
+    copied = np.bincount(kind)[kind] > 1
+    leads = np.isin(np.arange(len(at)), np.unique(kind, return_index=True)[1])
+    place, again, first = place[window], again[window] | copied[passage], first[window] & leads[passage]
 
     hits = np.flatnonzero(again)
     opens = np.concatenate([[True], (hits[1:] != hits[:-1] + 1) | (passage[hits][1:] != passage[hits][:-1])])[: len(hits)]

@@ -38,7 +38,7 @@ def made_up_texts(seed: int) -> list[str | None]:
     return texts + [texts[3], texts[45], texts[45], "a" * 300, "abc" * 100, "ab" * 17, "", "", None, None, passage * 3]
 
 
-@pytest.mark.parametrize("length,shard_bytes", [(24, 4_000_000), (24, 700), (40, 300), (7, 2000)])
+@pytest.mark.parametrize("length,shard_bytes", [(24, 1_000_000), (24, 700), (40, 300), (7, 2000)])
 def test_removes_what_a_plain_search_finds(spark, length, shard_bytes):
     texts = made_up_texts(length)
     # Ids are missing or shared in places, and the table has other columns.
