@@ -43,10 +43,12 @@ MOST_SHARD_VECTORS = 100_000
 LEAST_SHARD_VECTORS = 5_000
 BLOCK_ANCHORS = 50_000
 BATCH = 64
-DIMENSIONS_AT_ONCE = 8
+DIMENSIONS_AT_ONCE = 24
 
-# Thresholds, as shares of the way from the highest possible score down.
-STEPS = (0.1, 0.3, 0.6, 1.0)
+# Thresholds, one after the other: for positives as shares of the highest
+# possible score, for negatives as depths into the window.
+POSITIVE_SHARES = (0.7, 0.4, 0.25, 0.1, -1)
+WINDOW_DEPTHS = (0.1, 0.4, 1)
 
 
 def fixed_point_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -72,56 +74,59 @@ class DimensionIndex:
         """Per cut, the norm of what each vector has from there on."""
         return np.stack([np.sqrt((by_dimension[c:] ** 2).sum(axis=0)) for c in self.cuts])
 
-    def scores_above(self, anchors: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """The score of each anchor with each vector where it is at least the
-        anchor's ``least``, elsewhere minus infinity."""
+    def scores_above(self, anchors: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``anchors``, the places of all vectors whose score is at
+        least the anchor's ``least``, and their scores."""
         asked = anchors[:, self.order].T
         asked_rest = self.rests(asked)
-        slack = 1 - 1e-9  # for rounding in the norms
-        scores = np.full((anchors.shape[0], self.vectors.shape[1]), -np.inf)
-        # Norms that a vector's dimensions need to reach any anchor's threshold.
-        needed = (least / np.maximum(asked_rest[0], 1e-300)).min() * slack
+        # The norm that a vector's dimensions need to reach any anchor's
+        # threshold, a little less for rounding.
+        needed = (least / np.maximum(asked_rest[0], 1e-300)).min() * (1 - 1e-9)
         alive = np.flatnonzero(self.rest[0] >= needed)
-        partial = np.zeros((anchors.shape[0], len(alive)))
+        partial = np.zeros((len(anchors), len(alive)))
         indexed = np.zeros(len(alive), np.int64)
         for k, (start, end) in enumerate(zip(self.cuts[:-1], self.cuts[1:], strict=True)):
-            listed = self.rest[k, alive] >= needed
+            listed = np.flatnonzero(self.rest[k, alive] >= needed)
             partial[:, listed] += asked[start:end].T @ self.vectors[start:end, alive[listed]]
             indexed[listed] = k + 1
-            hopeful = (partial + asked_rest[indexed].T * self.rest[indexed, alive] >= least[:, None] - 0.5).any(axis=0)
-            alive, partial, indexed = alive[hopeful], partial[:, hopeful], indexed[hopeful]
+            # Scores are whole numbers, so half of one is more than rounding.
+            if end < len(self.order):
+                hopeful = (partial + asked_rest[k + 1][:, None] * self.rest[k + 1, alive] >= least[:, None] - 0.5).any(axis=0)
+                hopeful |= indexed <= k
+                alive, partial, indexed = alive[hopeful], partial[:, hopeful], indexed[hopeful]
         # What was left out of the index is added for those that remain.
         for k in np.unique(indexed[indexed < len(self.cuts) - 1]).tolist():
-            some = indexed == k
+            some = np.flatnonzero(indexed == k)
             partial[:, some] += asked[self.cuts[k] :].T @ self.vectors[self.cuts[k] :, alive[some]]
-        scores[:, alive] = np.where(partial >= least[:, None], partial, -np.inf)
-        return scores
+        for scores, enough in zip(partial, partial >= least[:, None], strict=True):
+            at = np.flatnonzero(enough)
+            yield alive[at], scores[at]
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` highest finite scores, ties to smaller ids."""
-    at = np.flatnonzero(scores > -np.inf)
+    """The places of the ``k`` highest scores, ties to smaller ids."""
+    at = np.arange(len(scores))
     if len(at) > k:
-        at = at[scores[at] >= np.partition(scores[at], len(at) - k)[len(at) - k]]
+        at = np.flatnonzero(scores >= np.partition(scores, len(at) - k)[len(at) - k])
     return at[np.lexsort([ids[at], -scores[at]])][:k]
 
 
 def shard_positives(index: DimensionIndex, ids: np.ndarray, labels: np.ndarray, anchors: dict, k: int) -> Iterator[tuple]:
     """(anchor_id, vec_id, score) of the ``k`` best of each anchor's label."""
-    highest = np.sqrt((anchors["vector"] ** 2).sum(axis=1)) * index.rest[0].max(initial=0) + 1
-    waiting = np.arange(len(highest))
-    for step in STEPS:
+    own_ids, own_labels, vectors = anchors["vec_id"], anchors["label"], anchors["vector"]
+    highest = np.sqrt((vectors**2).sum(axis=1)) * index.rest[0].max(initial=0) + 1
+    waiting = np.arange(len(own_ids))
+    for share in POSITIVE_SHARES:
         unfilled = []
         for at in range(0, len(waiting), BATCH):
             asked = waiting[at : at + BATCH]
-            scores = index.scores_above(anchors["vector"][asked], highest[asked] * (1 - 2 * step))
-            for anchor, row in zip(asked.tolist(), scores, strict=True):
-                row[(labels != anchors["label"][anchor]) | (ids == anchors["vec_id"][anchor])] = -np.inf
-                found = best(row, ids, k)
-                if len(found) < k and step < 1:
+            for anchor, (places, scores) in zip(asked.tolist(), index.scores_above(vectors[asked], highest[asked] * share), strict=True):
+                fits = (labels[places] == own_labels[anchor]) & (ids[places] != own_ids[anchor])
+                places, scores = places[fits], scores[fits]
+                if len(places) < k and share > -1:
                     unfilled.append(anchor)
                 else:
-                    yield from ((anchors["vec_id"][anchor], ids[i], row[i]) for i in found)
+                    yield from ((own_ids[anchor], ids[places[i]], scores[i]) for i in best(scores, ids[places], k))
         waiting = np.array(unfilled, np.int64)
 
 
@@ -131,19 +136,26 @@ def shard_negatives(index: DimensionIndex, ids: np.ndarray, labels: np.ndarray,
     positive = anchors["positive_score"]
     low, high = np.ceil(positive * least / 100), np.floor(positive * most / 100)
     waiting = np.flatnonzero(low <= high)
-    for step in STEPS:
+    waiting = waiting[np.argsort(anchors["vec_id"][waiting], kind="stable")]
+    for depth in WINDOW_DEPTHS:
         unfilled = []
-        for at in range(0, len(waiting), BATCH):
-            asked = waiting[at : at + BATCH]
-            floors = np.ceil(high[asked] - step * (high[asked] - low[asked]))
-            scores = index.scores_above(anchors["vector"][asked], floors)
-            for pair, row in zip(asked.tolist(), scores, strict=True):
-                row[(labels == anchors["label"][pair]) | (row > high[pair])] = -np.inf
-                found = best(row, ids, k)
-                if len(found) < k and step < 1:
-                    unfilled.append(pair)
-                else:
-                    yield from ((anchors["vec_id"][pair], anchors["positive_id"][pair], positive[pair], ids[i], row[i]) for i in found)
+        # An anchor asks once for the windows of all its positives.
+        _, first = np.unique(anchors["vec_id"][waiting], return_index=True)
+        floors = np.ceil(high - depth * (high - low))
+        lowest = np.minimum.reduceat(floors[waiting], first) if len(waiting) else floors[waiting]
+        pairs = np.split(waiting, first[1:])
+        for at in range(0, len(first), BATCH):
+            asked = waiting[first[at : at + BATCH]]
+            for own, (places, scores) in zip(pairs[at : at + BATCH], index.scores_above(anchors["vector"][asked], lowest[at : at + BATCH]), strict=True):
+                other = labels[places] != anchors["label"][own[0]]
+                places, scores = places[other], scores[other]
+                for pair in own.tolist():
+                    inside = np.flatnonzero((scores <= high[pair]) & (scores >= floors[pair]))
+                    if len(inside) < k and depth < 1:
+                        unfilled.append(pair)
+                        continue
+                    inside = inside[best(scores[inside], ids[places[inside]], k)]
+                    yield from ((anchors["vec_id"][pair], anchors["positive_id"][pair], positive[pair], ids[places[i]], scores[i]) for i in inside)
         waiting = np.array(unfilled, np.int64)
 
 

@@ -64,5 +64,6 @@ def test_index_keeps_every_score_above_its_threshold():
     anchors, all_scores = vectors[:40], vectors[:40] @ vectors.T
     for share in (1.0, 0.8, 0.3, 0.0, -0.5, -1.0):
         least = np.ceil(share * all_scores.max(axis=1))
-        expected = np.where(all_scores >= least[:, None], all_scores, -np.inf)
-        assert (DimensionIndex(vectors).scores_above(anchors, least) == expected).all()
+        for row, floor, (places, scores) in zip(all_scores, least, DimensionIndex(vectors).scores_above(anchors, least), strict=True):
+            assert places.tolist() == np.flatnonzero(row >= floor).tolist()
+            assert (scores == row[places]).all()
