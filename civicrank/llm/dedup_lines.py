@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicrank.llm.tables import saved
+from civicrank.llm.tables import saved, unused
 from civicrank.sources.tables import read_table
 
 MIN_SITES = 5
@@ -67,14 +67,15 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
     spread = saved(spread_lines(docs, site, min_sites, min_words), "spread-lines")
     line = F.explode(F.array_distinct(F.transform(F.split("text", "\n", -1), line_key))).alias("line")
     found = docs.select("doc_id", line).join(spread, "line").filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    found = found.groupBy(F.col("doc_id").alias("_spread_doc")).agg(F.collect_set("line").alias("_spread_lines"))
-    kept = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("_spread_lines", line_key(x)))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_spread_doc")), "left")
-    hit = F.col("_spread_lines").isNotNull()
+    doc, cut, left = (unused(docs, name) for name in ("_doc", "_cut", "_left"))
+    found = found.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(cut))
+    kept = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains(cut, line_key(x)))
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc)), "left")
+    hit = F.col(cut).isNotNull()
     lines_before = F.size(F.split("text", "\n", -1))
-    joined = joined.withColumn("_kept", F.when(hit, kept))
-    text = F.when(hit, F.array_join("_kept", "\n")).otherwise(F.col("text")).alias("text")
-    removed = F.when(hit, lines_before - F.size("_kept")).otherwise(0).cast("long").alias("removed_lines")
+    joined = joined.withColumn(left, F.when(hit, kept))
+    text = F.when(hit, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text")
+    removed = F.when(hit, lines_before - F.size(left)).otherwise(0).cast("long").alias("removed_lines")
     return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"], removed)
 
 

@@ -48,7 +48,9 @@ def word_count(text: Column) -> Column:
 
 def with_mixing_key(docs: DataFrame, seed: int) -> DataFrame:
     """Add each row's size in words and its hash-random key."""
-    row = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])
+    # Maps have no hash of their own.
+    columns = [F.col(f"`{f.name}`").cast("string") if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in docs.schema]
+    row = F.xxhash64(F.lit(seed), *columns)
     return docs.withColumns({"_mix_size": word_count(F.col("text")), "_mix_key": F.shiftrightunsigned(row, 64 - KEY_BITS)})
 
 

@@ -12,9 +12,10 @@ group packs on its own.  A group leaves a few sequences partly filled, so with
 the default group size the whole corpus needs well under 1% more sequences
 than its tokens fill.  Token ids, where wanted, stay with the written pieces
 and are joined to the places by a key of their own, so no group holds them.
+They are written and moved in two bytes each where the vocabulary allows.
 
-Cases: a null or empty text is one end mark; repeated rows are packed once
-each; an empty table gives an empty result; other columns are ignored.
+Cases: a null or empty text is one end mark; rows without a doc_id are packed
+like any other; repeated rows are packed once each; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicrank.llm.tables import saved
 from civicrank.llm.words import chunks, coded_words
@@ -102,11 +104,13 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
                     end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and cut documents longer than a
     sequence: one row per piece with doc_id, piece, start, length, ids_crc32
-    and, on request, the ids themselves (``token_ids``)."""
+    and, on request, the ids themselves, ``packed_ids`` (see ``unpacked``)."""
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders(tokenizer_file)
+        # Two bytes hold the ids of a small vocabulary.
+        narrow = max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16
         for batch in (c for b in batches for c in chunks(b, "text")):
             codes, bounds, distinct = coded_words(batch.column("text"))
             table = encoder.words(distinct.to_pylist())
@@ -115,21 +119,32 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
                 ids = b"".join([table[c] for c in codes[bounds[i] : bounds[i + 1]].tolist()]) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
                     part = ids[at : at + 4 * sequence_tokens]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    packed = np.frombuffer(part, "<u4").astype("<u2").tobytes() if narrow and with_ids else part
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), packed))
             columns = list(zip(*rows, strict=True)) or [()] * 6
-            arrays = [pa.array(c, t) for c, t in zip(columns[:5], (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                values = pa.array(np.frombuffer(b"".join(columns[5]), "<i4"))
-                ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in columns[5]])]).astype("i4")
-                arrays.append(pa.ListArray.from_arrays(pa.array(ends), values))
-                names.append("token_ids")
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", token_ids array<int>" * with_ids
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["packed_ids"] * with_ids
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[: len(names)], types[: len(names)], strict=True)], names)
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", packed_ids binary" * with_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
 
 
+def unpacked(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``token_ids``, a list of integers, for ``packed_ids``."""
+    kept = [c for c in pieces.columns if c != "packed_ids"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            parts = [np.frombuffer(p, "<u2" if len(p) == 2 * n else "<u4") for p, n in zip(batch.column("packed_ids").to_pylist(), lengths, strict=True)]
+            ids = np.concatenate([np.empty(0, "i4"), *parts]).astype("i4")
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype("i4")), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], lists], [*kept, "token_ids"])
+
+    return pieces.mapInArrow(unpack, T.StructType([*[pieces.schema[c] for c in kept], T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+
+
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sum-of-squares packing of ``lengths`` (each at most ``capacity``), in
     the given order: the sequence number and the offset of every piece."""
@@ -163,19 +178,22 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group
     twice)."""
     groups = max(1, math.ceil(pieces.count() / group_pieces))
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
+    def pack(group: pa.Table) -> pa.Table:
         # The rule works best on pieces in random order; the shortest fifth is
         # held back to fill, longest first, the gaps that the others leave.
-        held_back = group["length"] <= group["length"].quantile(0.2)
-        order = group["length"].where(held_back, sequence_tokens + 1)
-        keys = {"held": -order, "hash": group["ids_crc32"], "doc": group["doc_id"], "at": group["start"]}
-        group = group.loc[pd.DataFrame(keys).sort_values(list(keys)).index]
-        sequence, offset = place_pieces(group["length"].to_numpy(), sequence_tokens)
-        return group.assign(sequence_id=sequence * groups + group["packing_group"], offset=offset).drop(columns="packing_group")
+        length = group.column("length").to_numpy()
+        held_back = length <= np.quantile(length, 0.2)
+        doc_id = pc.fill_null(group.column("doc_id"), -1).to_numpy()
+        keys = (group.column("start").to_numpy(), doc_id, group.column("ids_crc32").to_numpy(), np.where(held_back, -length, -sequence_tokens - 1))
+        order = np.lexsort(keys)
+        group, length = group.take(pa.array(order)), length[order]
+        sequence, offset = place_pieces(length, sequence_tokens)
+        numbers = sequence * groups + group.column("packing_group").to_numpy()
+        return group.drop_columns("packing_group").append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return dealt.groupBy("packing_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return dealt.groupBy("packing_group").applyInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
@@ -188,8 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     # Repeated documents share doc_id, start and checksum: only a key given
     # to each written row tells their pieces apart.
     pieces = saved(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "packing-pieces")
-    places = pack_pieces(pieces.drop("token_ids"), sequence_tokens)
-    return places.join(pieces.select("piece_key", "token_ids"), "piece_key").drop("piece_key")
+    places = pack_pieces(pieces.drop("packed_ids"), sequence_tokens)
+    return unpacked(places.join(pieces.select("piece_key", "packed_ids"), "piece_key").drop("piece_key"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

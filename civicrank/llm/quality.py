@@ -109,7 +109,7 @@ def paragraphs(lines: pa.Array, text_of: np.ndarray, width: np.ndarray, apart: n
     runs_on = np.zeros(len(lines), bool)
     blank = width == 0
     at = np.flatnonzero(~apart[:-1] & ~blank[1:] & (text_of[:-1] == text_of[1:]))
-    following = pc.utf8_slice_codeunits(lines.take(pa.array(at + 1)), 0, 200)
+    following = lines.take(pa.array(at + 1))
     # Marks of quoted mail are no words.
     word = pc.utf8_length(pc.replace_substring_regex(following, r"^[\s>]*(\S*).*$", r"\1")).to_numpy(zero_copy_only=False)
     filled = width[at] + 1 + word

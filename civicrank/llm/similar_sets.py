@@ -51,7 +51,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicrank.llm.components import connected_components
-from civicrank.llm.tables import saved
+from civicrank.llm.tables import saved, unused
 from civicrank.llm.words import chunks, coded_words
 from civicrank.sources.tables import read_table
 
@@ -347,13 +347,15 @@ def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts; rows without a doc_id, which belong to no group, all stay."""
     leads = F.col("lead").isNull() | ((F.col("doc_id") == F.col("lead.first_doc")) & (F.col("set_key") == F.col("lead.set_key")))
     groups = saved(grouped_sets(docs, percent).filter("doc_id is not null").select("doc_id", "set_key", leads.alias("leads")), "document-sets")
-    kept = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("leads").alias("leads")).filter("leads")
-    kept = saved(kept.select(F.col("doc_id").alias("_kept_doc"), "rows"), "kept-documents")
-    joined = docs.join(kept, F.col("doc_id") == F.col("_kept_doc"), "left").filter("doc_id is null or rows is not null")
-    single = joined.filter("doc_id is null or rows = 1").select(*docs.columns)
-    if kept.filter("rows > 1").isEmpty():
+    rows, doc, own_set = (unused(docs, name) for name in ("_rows", "_doc", "_set"))
+    own_columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = groups.groupBy(F.col("doc_id").alias(doc)).agg(F.count("*").alias(rows), F.max("leads").alias("leads")).filter("leads").drop("leads")
+    kept = saved(kept, "kept-documents")
+    joined = docs.join(kept, F.col("doc_id") == F.col(doc), "left").filter(F.col("doc_id").isNull() | F.col(rows).isNotNull())
+    single = joined.filter(F.col("doc_id").isNull() | (F.col(rows) == 1)).select(*own_columns)
+    if kept.filter(F.col(rows) > 1).isEmpty():
         return single
-    shared = joined.filter("rows > 1").withColumn("_kept_set", set_keys(F.col("text")))
-    sets = groups.filter("leads").select(F.col("doc_id").alias("_kept_doc"), F.col("set_key").alias("_kept_set")).distinct()
-    shared = shared.join(sets, ["_kept_doc", "_kept_set"], "left_semi").dropDuplicates(["_kept_doc", "_kept_set"])
-    return single.unionByName(shared.select(*docs.columns))
+    shared = joined.filter(F.col(rows) > 1).withColumn(own_set, set_keys(F.col("text")))
+    sets = groups.filter("leads").select(F.col("doc_id").alias(doc), F.col("set_key").alias(own_set)).distinct()
+    shared = shared.join(sets, [doc, own_set], "left_semi").dropDuplicates([doc, own_set])
+    return single.unionByName(shared.select(*own_columns))

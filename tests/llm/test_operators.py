@@ -58,6 +58,18 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(empty(spark), TOKENIZER).count() == 0
 
 
+def test_packing_keeps_ids_beside_missing_ones(spark):
+    rows = [(2**60 + 1, "a b"), (None, "c"), (2**60 + 3, "d"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id or 0 for r in packing.pack_documents(docs, TOKENIZER).collect())) == [0, 0, 2**60 + 1, 2**60 + 3]
+
+
+def test_packing_returns_ids_of_large_vocabularies(spark):
+    small, large = ({r.doc_id: r.token_ids for r in packing.pack_documents(docs_of(spark, ODD_TEXTS), TOKENIZER, 100_000, end, with_ids=True).collect()} for end in (1, 70_000))
+    assert {i: ids[:-1] for i, ids in small.items()} == {i: ids[:-1] for i, ids in large.items()}
+    assert {ids[-1] for ids in small.values()} == {1} and {ids[-1] for ids in large.values()} == {70_000}
+
+
 def test_pipeline_sequences_hold_the_texts_token_ids(spark):
     from tokenizers import Tokenizer
 
@@ -126,6 +138,8 @@ def test_wrapped_prose_stays_whole(spark, width):
     junk = "They came home. The keeper of the harbour said that those who\nAll rights reserved."
     rows = quality.clean_lines(docs_of(spark, [ending, junk])).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [ending, junk.split("\n")[0]]
+    linked = told[0].rsplit(" ", 1)[0].rstrip(".,")[:90] + "\nhttps://example.org/" + "a" * 1000 + " says so.\n" + told[1]
+    assert quality.clean_lines(docs_of(spark, [linked])).first().text == linked
     unwrapped = "offers " * 60 + "\nAll rights reserved.\n" + "\n".join(told)
     assert quality.clean_lines(docs_of(spark, [unwrapped])).first().text == "\n".join(told)
 
@@ -345,3 +359,17 @@ def test_toxicity_learns_from_labels(spark):
     held = [i for i, _ in labels if got[i].held_out]
     assert sum(got[i].predicted == int(i % 3 == 0) for i in held) >= 0.97 * len(held)
     assert {r.score for r in toxicity.score_toxicity(docs, marks.limit(0)).collect()} == {0.0}
+
+
+def test_extra_columns_stay_as_they_are(spark):
+    """Columns named like those that the operators use inside, maps, and dots."""
+    lines = "This line of eight words stands on many sites."
+    rows = [(i, f"{lines}\nText number {i} says {'word ' * i}something of its own.", f"s{i}", i, i, i, i, {"k": i}) for i in range(8)]
+    rows += [(8, rows[7][1], "s7", *[8] * 4, {"k": 8}), (3, "Another text with the same id as one before it.", "s3", *[9] * 4, {"k": 9})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, rows long, _kept long, _rows long, `a.b` long, m map<string, long>")
+    extras = lambda df: sorted((r["doc_id"], r["rows"], r["_kept"], r["_rows"], r["a.b"], r["m"]["k"]) for r in df.collect())
+    want = [(r[0], r[3], r[4], r[5], r[6], r[7]["k"]) for r in rows]
+    assert extras(dedup_lines.drop_spread_lines(docs)) == sorted(want)
+    assert extras(mixing.mix_sources(docs)) == sorted(want)
+    assert len(extras(similar_sets.one_per_group(docs))) == 9
+    assert set(extras(similar_sets.one_per_group(docs))) <= set(want)
