@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicrank.sources.sinks import write_table
+from civicrank.sources.workspace import new_run_dir
+
 
 def count_by_keys(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
     """Rows per distinct key combination; null keys form their own group."""
@@ -72,102 +75,46 @@ def most_frequent(value: Column, count: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("neg_count"), value.alias("value"))))
 
 
-def exact_lower_median(df: DataFrame, column: str, accuracy: int = 10_000,
-                       resolve_values: int = 1_000_000):
+def exact_lower_median(df: DataFrame, column: str):
     """The exact lower median of one numeric column; see
     ``exact_lower_medians``."""
-    return exact_lower_medians(df, [column], accuracy, resolve_values)[column]
+    return exact_lower_medians(df, [column])[column]
 
 
-def exact_lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000,
-                        resolve_values: int = 1_000_000) -> dict:
+def exact_lower_medians(df: DataFrame, columns: Sequence[str]) -> dict:
     """Lower medians of numeric columns (the value at position ceil(n/2) in
-    ascending order, nulls ignored), exact for any number of distinct
-    values; None for a column without values.
-
-    One aggregate counts each column's values and estimates its distinct
-    values.  For a column with more than about ``resolve_values`` distinct
-    values, a rank sketch (``percentile_approx``) brackets the target
-    position, one aggregate counts the rows below the bracket and inside
-    it, and the bracket is narrowed the same way until it holds few enough
-    distinct values; each narrowing shrinks it by about ``accuracy / 4``,
-    so even very large inputs need one or two rounds.  Finally the values
-    inside every column's bracket are counted per value in parallel, and a
-    running count over the sorted per-value counts, partitioned by column,
-    finds the value at each target position.  Only single numbers reach the
-    driver, and no task holds more than one bracket's distinct values.
-    """
-    columns = list(columns)
-    first = df.agg(*[a for c in columns for a in (F.count(c), F.approx_count_distinct(c))]).first()
-    medians: dict = {}
-    brackets: dict[str, tuple] = {}
-    for i, c in enumerate(columns):
-        n, distinct = int(first[2 * i]), int(first[2 * i + 1])
-        if n == 0:
-            medians[c] = None
-            continue
-        found = _narrow_bracket(df, c, n, distinct, accuracy, resolve_values)
-        if len(found) == 1:
-            medians[c] = found[0]
-        else:
-            brackets[c] = found
+    ascending order, nulls ignored); None for a column without values.  ``df``
+    is read once."""
+    columns, medians = list(columns), {}
     by_type: dict[str, list[str]] = {}
-    for c in brackets:
+    for c in columns:
         by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
     for group in by_type.values():
-        medians.update(_resolve_in_brackets(df, {c: brackets[c] for c in group}))
-    return {c: medians[c] for c in columns}
-
-
-def _narrow_bracket(df: DataFrame, column: str, n: int, distinct: int, accuracy: int,
-                    resolve_values: int) -> tuple:
-    """(lo, hi, below, target) such that the target position lies inside
-    [lo, hi] with ``below`` rows under lo (lo = hi = None: the whole
-    column), or (median,) when a bracket collapsed onto one value."""
-    v = F.col("v")
-    values = df.select(F.col(column).alias("v")).filter(v.isNotNull())
-    target = (n + 1) // 2
-    lo = hi = None
-    below, inside = 0, n
-    width = 2.0 / accuracy
-    while distinct > resolve_values:
-        sub = values if lo is None else values.filter((v >= lo) & (v <= hi))
-        p = (target - below) / inside
-        q_lo, q_hi = sub.agg(F.percentile_approx(v, [max(p - width, 0.0), min(p + width, 1.0)], accuracy)).first()[0]
-        inner = (v >= q_lo) & (v <= q_hi)
-        c = sub.agg(F.count_if(v < q_lo), F.count_if(inner), F.approx_count_distinct(F.when(inner, v))).first()
-        new_below, new_inside = below + int(c[0]), int(c[1])
-        if not (new_below < target <= new_below + new_inside):
-            width *= 4  # the sketch missed the target: retry with a wider bracket
-            continue
-        if q_lo == q_hi:
-            return (q_lo,)
-        shrunk = new_inside < inside
-        lo, hi, below, inside, distinct = q_lo, q_hi, new_below, new_inside, int(c[2])
-        width = 2.0 / accuracy
-        if not shrunk:
-            break
-    return (lo, hi, below, target)
-
-
-def _resolve_in_brackets(df: DataFrame, brackets: dict[str, tuple]) -> dict:
-    """The value at each column's target position, from per-value counts
-    inside its bracket; columns of one type are resolved in one job."""
-    parts = None
-    for c, (lo, hi, below, target) in brackets.items():
-        x = F.col(c)
-        keep = x.isNotNull() if lo is None else (x >= lo) & (x <= hi)
-        part = df.filter(keep).select(
-            F.lit(c).alias("column_name"), x.alias("v"), F.lit(below).cast("bigint").alias("below"),
-            F.lit(target).cast("bigint").alias("target"),
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    per_value = parts.groupBy("column_name", "v", "below", "target").agg(F.count(F.lit(1)).alias("n"))
-    running = F.sum("n").over(
-        Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    at = per_value.withColumn("pos", running + F.col("below")).filter(F.col("pos") >= F.col("target"))
-    return {r[0]: r[1] for r in at.groupBy("column_name").agg(F.min("v")).collect()}
+        long = df.select(*group).unpivot([], group, "column_name", "number")
+        medians |= counted_lower_medians(long.groupBy("column_name", "number").agg(F.count(F.lit(1)).alias("n")))
+    return {c: medians.get(c) for c in columns}
+
+
+def counted_lower_medians(counts: DataFrame) -> dict:
+    """The lower median of each column from ``counts`` (column_name, number,
+    n), one row per distinct number; columns without numbers are left out.
+
+    The counts are sorted and written once.  Sums per written part tell in
+    which part each column's median lies, and only that part is counted
+    through, so no task sees more than its own part.  One number per column
+    reaches the driver.
+    """
+    in_order = counts.filter(F.col("number").isNotNull()).orderBy("column_name", "number")
+    in_order = write_table(in_order.withColumn("part", F.spark_partition_id()), new_run_dir(counts.sparkSession, "sorted_counts"))
+    column = Window.partitionBy("column_name")
+    before = F.coalesce(F.sum("n").over(column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = in_order.groupBy("column_name", "part").agg(F.sum("n").alias("n"))
+    parts = parts.withColumns({"before": before, "target": F.ceil(F.sum("n").over(column) / 2)})
+    parts = parts.filter((F.col("before") < F.col("target")) & (F.col("target") <= F.col("before") + F.col("n"))).drop("n")
+    inside = in_order.join(parts, ["column_name", "part"])
+    position = F.col("before") + F.sum("n").over(column.orderBy("number"))
+    at = inside.withColumn("position", position).filter(F.col("position") >= F.col("target"))
+    return {r[0]: r[1] for r in at.groupBy("column_name").agg(F.min("number")).collect()}
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:

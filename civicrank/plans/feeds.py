@@ -28,11 +28,12 @@ def _ingest(spark: SparkSession, read: DataFrame, columns: list[str], name: str,
     lines (``quarantine``) under ``out_dir``; return the accepted rows.
 
     The read lines are staged once, so both tables come from one pass over
-    the lines.  Each run publishes new versions, so a rerun after a stop
+    the lines; only rejected lines keep their text.  Each run publishes new versions, so a rerun after a stop
     replaces the rows readers see instead of adding to them.
     """
     out = out_dir or new_run_dir(spark, name)
-    staged = publish_table(read.select(*columns, "text", "reject"), f"{out}/_read")
+    text = F.when(F.col("reject").isNotNull(), F.col("text")).alias("text")
+    staged = publish_table(read.select(*columns, text, "reject"), f"{out}/_read")
     publish_table(
         staged.filter(F.col("reject").isNotNull()).select(
             "file_name", "line_no", F.lit(name).alias("job"), F.col("text").alias("line"), F.col("reject").alias("reason")

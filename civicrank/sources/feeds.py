@@ -40,10 +40,11 @@ PROPERTY_MIN_FIELDS = 32
 # Largest header table (one row per file) that is broadcast to every task.
 HEADER_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# One CSV field: a double-quoted field (doubled quotes inside) or a run of
-# characters without a comma that does not begin with a quote; quotes further
-# on in it are plain text.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# One CSV field: quoted text (doubled quotes inside) with anything but a comma
+# after its closing quote, or a run of characters without a comma that does not
+# begin with a quote.  Quotes further on in either are plain text.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+_QUOTED_FIELD = r'\A"((?:[^"]++|"")*+)"([^,]*+)\z'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
@@ -125,16 +126,14 @@ def plain_fields(text: Column | str = "text") -> Column:
 def quoted_fields(text: Column | str = "text") -> Column:
     """CSV fields honouring double quotes: commas inside a quoted field are
     data, a doubled quote stands for one quote, and the wrapping quotes are
-    dropped.  Every field counts, trailing empty ones included.  Null when
+    dropped; text after a closing quote belongs to the field.  Every field counts, trailing empty ones included.  Null when
     the line is not a well-formed record (an unclosed quote)."""
     t = F.col(text) if isinstance(text, str) else text
     # With a comma in front, every field follows one.
     raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(f",({_CSV_FIELD})"), F.lit(1))
+    part = lambda f, group: F.regexp_extract(f, _QUOTED_FIELD, group)
     unwrapped = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        ).otherwise(f),
+        raw, lambda f: F.when(f.startswith('"'), F.concat(F.replace(part(f, 1), F.lit('""'), F.lit('"')), part(f, 2))).otherwise(f)
     )
     return F.when(t.rlike(_CSV_RECORD), unwrapped)
 

@@ -93,11 +93,6 @@ def latest_version_before(spark: SparkSession, table_dir: str, version: str | No
     return max(names)[1] if names else None
 
 
-def version_of(path: str) -> str:
-    """The version that a published folder's ``path`` was written as."""
-    return path.rsplit("/", 1)[1][len(_VERSION_PREFIX):].split("-", 1)[0]
-
-
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """The newest committed version of a published table; empty when none
     exists yet and ``schema`` is given."""
@@ -115,15 +110,12 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("error").parquet(f"{folder.rstrip('/')}/{_BATCH_PREFIX}{batch_id:012d}-{_stamp()}")
 
 
-def batch_output(spark: SparkSession, folder: str, schema, after: str | None = None) -> DataFrame:
+def batch_output(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The rows of every batch written under ``folder``, each batch once
-    (its newest committed attempt); empty with ``schema`` when none.
-    ``after`` leaves out batches up to that zero-padded id."""
+    (its newest committed attempt); empty with ``schema`` when none."""
     newest: dict[str, tuple[str, str]] = {}
     for name, path in _committed_children(spark, folder, _BATCH_PREFIX):
         batch = name[len(_BATCH_PREFIX):len(_BATCH_PREFIX) + 12]
-        if after is not None and batch <= after:
-            continue
         if batch not in newest or name > newest[batch][0]:
             newest[batch] = (name, path)
     empty = spark.createDataFrame([], schema)
@@ -147,7 +139,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
     replaces it: the previous output is moved aside to a sibling folder,
     whose path is returned, and kept.  The new data is written completely to
     a staging folder next to ``path`` and renamed into place, so readers
-    never see a partial result and a rerun after a crash starts clean.
+    never see a partial result and a rerun after a crash starts clean.  Two
+    runs must not write to one ``path`` at the same time.
     Row order is kept: a sorted ``df`` gives sorted part files.
     """
     if mode not in ("error", "errorifexists", "overwrite"):
@@ -157,8 +150,9 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
         require_absent(spark, path)
     fs, target, jvm = _fs(spark, path)
     base = path.rstrip("/")
-    staging = f"{base}.__staging-{_stamp()}"
-    df.write.mode("error").option("header", True).option("sep", sep).csv(staging)
+    # One staging folder per target: a rerun writes over what a stopped run left.
+    staging = f"{base}.__staging"
+    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(staging)
     moved_aside = None
     if fs.exists(target):
         moved_aside = f"{base}.__replaced-{_stamp()}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -19,11 +21,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def utc_micros(df: DataFrame, name: str) -> Column:
-    """Microseconds since 1970 of a timestamp column.  A value without a zone
-    is UTC, whatever the session's time zone is."""
-    t = F.col(name)
-    if df.schema[name].dataType.typeName() != "timestamp_ntz":
-        return F.unix_micros(t)
-    seconds = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
-    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that is kept while several steps read it."""
+    kept = batch.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicrank.functions.text import strip_trailing_cr
+from civicrank.functions.times import utc_micros
 from civicrank.operators import clean
+from civicrank.operators.incidents import INCIDENT_COLUMNS, collapse_incidents
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import rank_areas
 from civicrank.sources import feeds
-from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, version_of, write_batch, write_table
+from civicrank.sources.sinks import batch_output, latest_version_before, path_exists, publish_table, read_latest, write_batch, write_table
 from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table_stream
 from civicrank.sources.workspace import new_run_dir
-from civicrank.streaming.common import run_available, utc_micros
+from civicrank.streaming.common import held, run_available
 
+AREA_INCIDENTS_SCHEMA = "zip string, borough string, records bigint, incidents bigint"
 EMS_COUNT_SCHEMA = "zip string, borough string, ems_count bigint"
 WATER_SUMS_SCHEMA = "zip string, borough string, lead_sum double, copper_sum double, samples bigint"
 WATER_QUARANTINE_SCHEMA = (
@@ -82,6 +85,10 @@ def water_area_means_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     tap = _source(spark, data_dir, WATER, source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        with held(batch) as batch:
+            merge_held(batch, batch_id)
+
+    def merge_held(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         write_batch(clean.water_level_quarantine(batch), f"{out}/quarantine", batch_id)
         counted = clean.clean_water(batch).groupBy(*AREA_KEYS).agg(
@@ -127,50 +134,45 @@ def ems_hourly_counts_stream(spark: SparkSession, data_dir: str, lateness_hours:
     whatever order it arrives in, and the table is the only state, so a
     replayed batch rebuilds its version from the one before it.
 
-    The feed arrives in load order, so once the largest load time seen is
-    more than ``lateness_hours`` past an hour's end, no on-time row can
-    still arrive for it: such an hour is emitted once, in the batch that
-    closes it, to ``closed``.  Returns the published table.
+    An hour closes once any row, late or not, was loaded ``lateness_hours``
+    after the hour's end or later.  Each batch emits to ``closed`` the hours
+    that it closes, and closed hours that it added rows to once more with
+    their corrected count.  Returns the published table.
     """
     out = out_dir or new_run_dir(spark, "ems_hourly_counts_stream")
     raw = _source(spark, data_dir, EMS, source, max_files_per_trigger)
-    rows = clean.clean_ems(raw, extra=("incident_id", "incident_at", "loaded_at"))
     lateness_micros = int(lateness_hours * 3600 * 1_000_000)
     hour_micros = 3600 * 1_000_000
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        with held(batch.select("zip", "borough", "incident_id", "incident_at", "loaded_at")) as batch:
+            merge_held(batch, batch_id)
+
+    def merge_held(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         incident, loaded = utc_micros(batch, "incident_at"), utc_micros(batch, "loaded_at")
         late = (loaded - incident) > F.lit(lateness_micros)
         hour = F.timestamp_micros(incident - F.pmod(incident, F.lit(hour_micros)))
-        write_batch(batch.filter(late), f"{out}/late", batch_id)
-        counted = write_table(
-            batch.filter(~late)
-            .groupBy("borough", hour.alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("incidents"), F.max(loaded).alias("loaded_micros")),
-            f"{out}/_counted/{version}-{_run_tag()}",
-        )
+        seen = batch.agg(F.max(loaded)).first()[0]
+        rows = clean.clean_ems(batch, extra=("incident_id", "incident_at", "loaded_at"))
+        write_batch(rows.filter(late), f"{out}/late", batch_id)
+        counted = rows.filter(~late).groupBy("borough", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("incidents"))
+
         prev_hours = latest_version_before(spark, f"{out}/hours", version)
         prev_mark = latest_version_before(spark, f"{out}/progress", version)
         previous = spark.read.parquet(prev_hours) if prev_hours else spark.createDataFrame([], HOURLY_SCHEMA)
         before = spark.read.parquet(prev_mark).first()[0] if prev_mark else None
-        seen = counted.agg(F.max("loaded_micros")).first()[0]
-        marks = [x for x in (before, seen) if x is not None]
-        mark = max(marks) if marks else None
-        merged = previous.unionByName(counted.select("borough", "hour_start", "incidents")).groupBy(
-            "borough", "hour_start"
-        ).agg(F.sum("incidents").cast("bigint").alias("incidents"))
-        hours = publish_table(merged, f"{out}/hours", version=version)
+        mark = max((x for x in (before, seen) if x is not None), default=None)
+        merged = previous.withColumn("added", F.lit(False)).unionByName(counted.withColumn("added", F.lit(True)))
+        merged = merged.groupBy("borough", "hour_start").agg(F.sum("incidents").cast("bigint").alias("incidents"), F.max("added").alias("added"))
+        if mark is not None:
+            closes_at = F.unix_micros("hour_start") + F.lit(hour_micros + lateness_micros)
+            news = F.col("added") | (closes_at > F.lit(before)) if before is not None else F.lit(True)
+            write_batch(merged.filter((closes_at <= F.lit(mark)) & news).drop("added"), f"{out}/closed", batch_id)
+        publish_table(merged.drop("added"), f"{out}/hours", version=version)
         publish_table(spark.createDataFrame([(mark,)], "loaded_micros bigint"), f"{out}/progress", version=version)
-        if mark is None:
-            return
-        hour_end = F.unix_micros("hour_start") + F.lit(hour_micros)
-        closes = hour_end <= F.lit(mark - lateness_micros)
-        if before is not None:
-            closes = closes & (hour_end > F.lit(before - lateness_micros))
-        write_batch(hours.filter(closes), f"{out}/closed", batch_id)
-
-    run_available(rows.writeStream.foreachBatch(merge), f"{out}/checkpoint")
+
+    run_available(raw.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     return read_latest(spark, f"{out}/hours", HOURLY_SCHEMA)
 
 
@@ -180,75 +182,36 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Hours ``ems_hourly_counts_stream`` has emitted as final, each once."""
+    """Hours ``ems_hourly_counts_stream`` has emitted on closing, and again
+    with each correction; the last count of an hour is the highest."""
     return batch_output(spark, f"{out_dir}/closed", HOURLY_SCHEMA)
 
 
 # --- latest version of each incident -------------------------------------------------------
 
-INCIDENT_COLUMNS = [
-    "incident_id", "incident_at", "initial_call_type", "final_call_type", "closed_at",
-    "disposition_code", "borough", "zip", "loaded_at",
-]
 INCIDENT_SCHEMA = (
     "incident_id bigint, incident_at timestamp_ntz, initial_call_type string, final_call_type string, "
     "closed_at timestamp_ntz, disposition_code int, borough string, zip string, loaded_at timestamp_ntz, versions bigint"
 )
-_LONG_MAX = 9223372036854775807
-
-
-def _version_key() -> F.Column:
-    """Struct whose minimum is the preferred version: greatest loaded_at,
-    then greatest closed_at (null least), then smallest final_call_type
-    (nulls last).  Versions equal on all three but different elsewhere are
-    ordered by the remaining columns, present values before nulls, smallest
-    first, so the pick never depends on arrival order."""
-    neg_loaded = -F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    neg_closed = F.coalesce(-F.unix_micros(F.col("closed_at").cast("timestamp")), F.lit(_LONG_MAX))
-    rest = [c for c in INCIDENT_COLUMNS if c not in ("incident_id", "loaded_at", "closed_at", "final_call_type")]
-    ties = []
-    for c in rest:
-        ties += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(f"{c}_key")]
-    return F.struct(
-        neg_loaded.alias("k1"), neg_closed.alias("k2"),
-        F.col("final_call_type").isNull().alias("k3"), F.col("final_call_type").alias("k4"),
-        *ties, *[F.col(c) for c in INCIDENT_COLUMNS],
-    )
-
 
-def collapse_incidents(rows: DataFrame) -> DataFrame:
-    """One row per incident_id: its preferred version and the number of
-    rows (``versions``) it stands for.  ``rows`` may already carry a
-    ``versions`` column (a previously merged table)."""
-    weight = F.col("versions") if "versions" in rows.columns else F.lit(1).cast("bigint")
-    best = rows.groupBy("incident_id").agg(
-        F.min(_version_key()).alias("best"), F.sum(weight).cast("bigint").alias("versions")
-    )
-    return best.select(*[F.col(f"best.{c}").alias(c) for c in INCIDENT_COLUMNS], "versions")
 
+def current_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The incident table: the incidents of all merged batches, collapsed."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], INCIDENT_SCHEMA)
+    return collapse_incidents(spark.read.parquet(table_dir).drop("batch"))
 
-def current_incidents(spark: SparkSession, table_dir: str, before: str | None = None) -> DataFrame:
-    """The incident table: its newest base (of those older than version
-    ``before``, if given) collapsed with the batches merged since."""
-    base = latest_version_before(spark, f"{table_dir}/base", before)
-    newer = batch_output(spark, f"{table_dir}/batches", INCIDENT_SCHEMA, after=version_of(base) if base else None)
-    return collapse_incidents(spark.read.parquet(base).unionByName(newer) if base else newer)
 
-
-def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int,
-                         fold_every: int = 100) -> DataFrame:
+def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge one batch of dispatch rows into the incident table.
 
-    Only the batch's own incidents are collapsed and written, so a merge
-    costs what the batch does however large the table is.  Every
-    ``fold_every`` batches they are folded into a new base, which keeps the
-    number of batches that readers collapse small.  A replayed batch replaces
-    its earlier attempt, and a repeated fold starts from the base before it.
+    The table is partitioned by batch.  A merge collapses the batch's own
+    incidents and writes them as its partition, so it costs what the batch
+    does however large the table is; a replayed batch writes its partition
+    over.  Readers collapse the versions that different batches brought.
     """
-    write_batch(collapse_incidents(batch.select(*INCIDENT_COLUMNS)), f"{table_dir}/batches", batch_id)
-    if (batch_id + 1) % fold_every == 0:
-        version = f"{batch_id:012d}"
-        publish_table(current_incidents(spark, table_dir, before=version), f"{table_dir}/base", version=version)
+    collapsed = collapse_incidents(batch.select(*INCIDENT_COLUMNS)).withColumn("batch", F.lit(batch_id))
+    collapsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_dir)
     return current_incidents(spark, table_dir)
 
 
@@ -266,6 +229,34 @@ def ems_incident_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_incidents(spark, f"{out}/incidents")
 
 
+# --- distinct incidents per area ---------------------------------------------------------------
+
+
+def ems_area_incidents_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              source: DataFrame | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Dispatch records and distinct incidents per area, kept current over the
+    dispatch stream.
+
+    The stream counts every row as a record, and once more, after dropping
+    repeated (area, incident) keys, as an incident.  Those keys stay in the
+    state store without a time limit, spread by incident, so a resend never
+    counts again however late it comes and a busy area loads no single task.
+    After each micro-batch the area table is published as a new version.
+    """
+    out = out_dir or new_run_dir(spark, "ems_area_incidents_stream")
+    rows = clean.clean_ems(_source(spark, data_dir, EMS, source, max_files_per_trigger), extra=("incident_id",))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    records = rows.select(*AREA_KEYS, one.alias("records"), none.alias("incidents"))
+    incidents = rows.dropDuplicates([*AREA_KEYS, "incident_id"]).select(*AREA_KEYS, none.alias("records"), one.alias("incidents"))
+    counts = records.unionByName(incidents).groupBy(*AREA_KEYS).agg(F.sum("records").alias("records"), F.sum("incidents").alias("incidents"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_table(batch, f"{out}/counts", version=f"{batch_id:012d}")
+
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/checkpoint")
+    return read_latest(spark, f"{out}/counts", AREA_INCIDENTS_SCHEMA)
+
+
 # --- live ranking over all three feeds ---------------------------------------------------------
 
 
@@ -394,6 +385,6 @@ def ems_feed_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 __all__ = [
     "ems_area_counts_stream", "water_area_means_stream", "quarantined_water_rows", "ems_hourly_counts_stream",
-    "closed_hours", "late_rows", "ems_incident_upsert", "merge_incident_batch", "collapse_incidents", "area_ranking_stream",
+    "closed_hours", "late_rows", "ems_incident_upsert", "merge_incident_batch", "ems_area_incidents_stream", "area_ranking_stream",
     "ems_feed_ingest_stream",
 ]
