@@ -178,6 +178,22 @@ def area_ranking_from_files(spark: SparkSession, data_dir: str, output_path: str
     return ranking_job(spark, _lines(spark, data_dir), "area_ranking_from_files", output_path, mode)
 
 
+def csv_lines(spark: SparkSession, water_paths, ems_paths, property_paths) -> DataFrame:
+    """The numbered lines of all three feeds' CSV files."""
+    return (
+        feeds.read_feed_files(spark, water_paths, "water")
+        .unionByName(feeds.read_feed_files(spark, ems_paths, "ems"))
+        .unionByName(feeds.read_feed_files(spark, property_paths, "property"))
+    )
+
+
+def feed_lines_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV files in the folders ``water``, ``ems`` and
+    ``property`` of ``data_dir``.  Written as ``feed_lines.parquet``, they are
+    what all jobs on raw lines read."""
+    return csv_lines(spark, *[f"{data_dir}/{feed}" for feed in ("water", "ems", "property")])
+
+
 def area_ranking_from_csv(spark: SparkSession, water_paths, ems_paths, property_paths,
                           output_path: str | None = None, mode: str = "error") -> DataFrame:
     """The whole ranking job from the feeds' CSV text files themselves.
@@ -186,11 +202,7 @@ def area_ranking_from_csv(spark: SparkSession, water_paths, ems_paths, property_
     files are read into numbered lines (``read_feed_files``) and then go
     through the same job as ``area_ranking_from_files``.
     """
-    lines = (
-        feeds.read_feed_files(spark, water_paths, "water")
-        .unionByName(feeds.read_feed_files(spark, ems_paths, "ems"))
-        .unionByName(feeds.read_feed_files(spark, property_paths, "property"))
-    )
+    lines = csv_lines(spark, water_paths, ems_paths, property_paths)
     return ranking_job(spark, lines, "area_ranking_from_csv", output_path, mode)
 
 
@@ -227,5 +239,5 @@ def ranking_job(spark: SparkSession, lines: DataFrame, name: str, output_path: s
 __all__ = [
     "ingest_water_feed", "ingest_ems_feed", "ingest_property_feed", "read_positional_quoted",
     "split_feed_fields", "feed_header_removal", "feed_rejects", "feed_line_search", "feed_spot_checks",
-    "feed_ingest_summary", "area_ranking_from_files", "area_ranking_from_csv", "ranking_job", "ranking_from_parsed",
+    "feed_ingest_summary", "area_ranking_from_files", "area_ranking_from_csv", "csv_lines", "feed_lines_from_csv", "ranking_job", "ranking_from_parsed",
 ]

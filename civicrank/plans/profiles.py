@@ -1,9 +1,8 @@
 """Profiles, frequency tables and per-key summaries of the feeds.
 
-One-row profiles combine several global statistics.  Each statistic is a
-scalar subquery over a grouped or filtered table; Spark merges subqueries
-over the same input into one aggregate, so the feed is scanned once per
-distinct input and no rows are collected by the caller.
+The one-row profiles all rest on one table: how often each value occurs in each
+column.  It is made in a single read of the feed and written once; means, modes,
+distinct counts and medians are then taken from it.
 """
 
 from __future__ import annotations
@@ -15,62 +14,148 @@ from pyspark.sql import functions as F
 
 from civicrank.functions.text import finite_number, upper_text
 from civicrank.operators import clean
-from civicrank.operators.aggregate import (
-    column_profile,
-    count_by_keys,
-    exact_lower_median,
-    exact_lower_medians,
-    most_frequent,
-    top_k,
-    value_counts,
-)
-from civicrank.sources.tables import EMS, PROPERTY, WATER, read_table
+from civicrank.operators.aggregate import column_profile, count_by_keys, counted_lower_medians, most_frequent, top_k, value_counts
+from civicrank.sources.feeds import EMS_FIELDS, PROPERTY_FIELDS, PROPERTY_MIN_FIELDS, WATER_FIELDS, split_lines
+from civicrank.sources.sinks import write_table
+from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table
+from civicrank.sources.workspace import new_run_dir
 
+# --- the values that a profile counts ------------------------------------------
+#
+# Each function takes the columns of one feed and gives the (column_name, value)
+# pairs of a row, or null for a row that does not count.
 
-def _one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
-    """A single row whose columns are the given scalar subqueries."""
-    return spark.range(1).select(*[c.alias(name) for name, c in columns.items()])
 
+def _pairs(**values: Column) -> Column:
+    return F.array(*[F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value")) for name, value in values.items()])
 
-# --- water -------------------------------------------------------------------
+
+def _water_values(row: DataFrame) -> Column:
+    rules = clean.water_rules()
+    cleaned = rules["zip"] & rules["lead"] & rules["copper"]
+    return _pairs(
+        lead_text=row["lead_text"], copper_text=row["copper_text"],
+        clean_lead=F.when(cleaned, row["lead_text"]), clean_copper=F.when(cleaned, row["copper_text"]),
+    )
+
+
+def _ems_values(row: DataFrame) -> Column:
+    rules = clean.ems_rules()
+    return F.when(rules["zip"] & rules["borough"], _pairs(zip=row["zip"], borough=upper_text(row["borough"]), call_type=row["initial_call_type"]))
+
+
+def _property_values(row: DataFrame, width: Column | None = None) -> Column:
+    rules = clean.property_rules(width)
+    return F.when(rules["width"] & rules["digits"] & rules["sentinel"], _pairs(property_value=row["market_value"].try_cast("bigint")))
+
+
+# --- statistics of the counted values --------------------------------------------
+
+
+def _of(column: str, x: Column | str = "n") -> Column:
+    return F.when(F.col("column_name") == column, F.col(x) if isinstance(x, str) else x)
+
+
+def _mean(column: str) -> Column:
+    number = _of(column, finite_number("value"))
+    return F.sum(number * F.col("n")) / F.sum(F.when(number.isNotNull(), F.col("n")))
+
+
+def _rows(column: str) -> Column:
+    return F.coalesce(F.sum(_of(column)), F.lit(0)).cast("bigint")
+
+
+def _mode(column: str, kind: str, value: str, rows: str) -> list[Column]:
+    mode = most_frequent(_of(column, F.col("value").cast(kind)), F.col("n"))
+    return [mode["value"].alias(value), (-mode["neg_count"]).cast("bigint").alias(rows)]
+
+
+def _water_statistics(medians: dict) -> list[Column]:
+    return [
+        _rows("lead_text").alias("raw_rows"), _mean("lead_text").alias("raw_lead_mean"), _mean("copper_text").alias("raw_copper_mean"),
+        *_mode("lead_text", "string", "raw_lead_mode", "raw_lead_mode_rows"),
+        *_mode("copper_text", "string", "raw_copper_mode", "raw_copper_mode_rows"),
+        F.lit(medians.get("clean_lead")).cast("double").alias("clean_lead_median"),
+        F.lit(medians.get("clean_copper")).cast("double").alias("clean_copper_median"),
+    ]
+
+
+def _ems_statistics(medians: dict) -> list[Column]:
+    """The median's buffer holds at most one entry per five-digit zip."""
+    distinct = [F.count_if(F.col("column_name") == c).cast("bigint").alias(f"distinct_{c}s") for c in ("zip", "borough", "call_type")]
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN column_name = 'zip' THEN n END)")
+    return [*distinct, F.avg(_of("zip")).alias("mean_per_zip"), median.cast("bigint").alias("median_per_zip"), *_mode("zip", "string", "busiest_zip", "busiest_zip_rows")]
+
+
+def _property_statistics(medians: dict) -> list[Column]:
+    return [
+        _rows("property_value").alias("value_rows"), _mean("property_value").alias("mean_value"),
+        F.lit(medians.get("property_value")).cast("bigint").alias("median_value"),
+        *_mode("property_value", "bigint", "mode_value", "mode_rows"),
+    ]
+
+
+def _profile(spark: SparkSession, pairs: DataFrame, *statistics) -> DataFrame:
+    """One row of ``statistics`` over ``pairs`` (column_name, value)."""
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = write_table(counts, new_run_dir(spark, "value_counts"))
+    medians = {}
+    for names, number in ((("clean_lead", "clean_copper"), finite_number("value")), (("property_value",), F.col("value").cast("bigint"))):
+        numbers = counts.filter(F.col("column_name").isin(*names) & F.col("value").isNotNull())
+        if not numbers.isEmpty():
+            medians |= counted_lower_medians(numbers.groupBy("column_name", number.alias("number")).agg(F.sum("n").alias("n")))
+    return counts.agg(*[column for part in statistics for column in part(medians)])
+
+
+# --- profiles ----------------------------------------------------------------------
 
 
 def profile_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, raw means, raw text modes and clean medians of the levels.
 
     Means and modes use every raw row (excluded zips included); modes compare
-    the text as stored.  Medians are exact lower medians over the cleaned
-    rows, found by sketch bracketing (``exact_lower_median``), so they stay
-    bounded in memory however many distinct levels the feed holds.
+    the text as stored.  Medians are exact lower medians over the cleaned rows.
     """
     tap = read_table(spark, data_dir, WATER)
-    raw = tap.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg(finite_number("lead_text")).alias("lead_mean"),
-            F.avg(finite_number("copper_text")).alias("copper_mean"),
-        )
-    ).scalar()
-    counts = value_counts(tap, ["lead_text", "copper_text"], "column_name", "value", "n")
-    modes = counts.agg(
-        F.struct(
-            most_frequent(F.when(F.col("column_name") == "lead_text", F.col("value")), F.col("n")).alias("lead"),
-            most_frequent(F.when(F.col("column_name") == "copper_text", F.col("value")), F.col("n")).alias("copper"),
-        )
-    ).scalar()
-    cleaned = clean.clean_water(tap)
-    medians = exact_lower_medians(cleaned, ["lead_level", "copper_level"])
-    return _one_row(spark, {
-        "raw_rows": raw["rows"],
-        "raw_lead_mean": raw["lead_mean"],
-        "raw_copper_mean": raw["copper_mean"],
-        "raw_lead_mode": modes["lead"]["value"],
-        "raw_lead_mode_rows": -modes["lead"]["neg_count"],
-        "raw_copper_mode": modes["copper"]["value"],
-        "raw_copper_mode_rows": -modes["copper"]["neg_count"],
-        "clean_lead_median": F.lit(medians["lead_level"]).cast("double"),
-        "clean_copper_median": F.lit(medians["copper_level"]).cast("double"),
-    })
+    return _profile(spark, tap.select(F.inline(_water_values(tap))), _water_statistics)
+
+
+def profile_ems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct zips, boroughs and call types, mean and lower-median rows
+    per zip, and the busiest zip, over the rows ``clean_ems_calls`` keeps."""
+    ems = read_table(spark, data_dir, EMS)
+    return _profile(spark, ems.select(F.inline(_ems_values(ems))), _ems_statistics)
+
+
+def profile_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, exact lower median and mode of the valid property values."""
+    notices = read_table(spark, data_dir, PROPERTY)
+    return _profile(spark, notices.select(F.inline(_property_values(notices))), _property_statistics)
+
+
+def profiles_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles of all three feeds side by side in one row, straight from
+    the raw lines of their CSV files, which are read once.
+
+    Fields are bound by position and quotes are not special, so lines with
+    quoted commas are profiled as the positional readers see them.
+    """
+    fields = {
+        "lead_text": {"water": WATER_FIELDS["lead"]}, "copper_text": {"water": WATER_FIELDS["copper"]},
+        "zip": {"water": WATER_FIELDS["zip"], "ems": EMS_FIELDS["zip"]}, "borough": {"ems": EMS_FIELDS["borough"]},
+        "initial_call_type": {"ems": EMS_FIELDS["call_type"]}, "market_value": {"property": PROPERTY_FIELDS["value_text"]},
+    }
+    at = lambda places: F.coalesce(*[F.when(F.col("feed") == feed, F.get(F.col("fields"), i)) for feed, i in places.items()])
+    lines = split_lines(read_table(spark, data_dir, FEED_LINES))
+    rows = lines.select("feed", "n_fields", *[at(places).alias(name) for name, places in fields.items()])
+    values = (
+        F.when(F.col("feed") == "water", _water_values(rows)).when(F.col("feed") == "ems", _ems_values(rows))
+        .when(F.col("feed") == "property", _property_values(rows, width=F.col("n_fields") >= PROPERTY_MIN_FIELDS))
+    )
+    return _profile(spark, rows.select(F.inline(values)), _water_statistics, _ems_statistics, _property_statistics)
+
+
+# --- water -------------------------------------------------------------------
 
 
 def water_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,38 +180,6 @@ def water_totals_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ems ---------------------------------------------------------------------
 
 
-def profile_ems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct zips, boroughs and call types, mean and lower-median rows
-    per zip, and the busiest zip, over the rows ``clean_ems_calls`` keeps.
-
-    One scan and one shuffle: the cleaned rows are unpivoted to (column,
-    value) and counted per value with map-side partial aggregation; all
-    statistics are then taken from that small table in one aggregate.  The
-    median buffer holds at most one entry per five-digit zip.
-    """
-    calls = clean.clean_ems_calls(read_table(spark, data_dir, EMS))
-    per_value = value_counts(calls, ["zip", "borough", "call_type"], "column_name", "value", "n")
-    is_zip = F.col("column_name") == "zip"
-    zip_n = F.when(is_zip, F.col("n"))
-    stats = per_value.agg(
-        F.count_if(is_zip).alias("distinct_zips"),
-        F.count_if(F.col("column_name") == "borough").alias("distinct_boroughs"),
-        F.count_if(F.col("column_name") == "call_type").alias("distinct_call_types"),
-        F.avg(zip_n).alias("mean_per_zip"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN column_name = 'zip' THEN n END)").alias("median"),
-        most_frequent(F.when(is_zip, F.col("value")), F.col("n")).alias("busiest"),
-    )
-    return stats.select(
-        F.col("distinct_zips").cast("bigint"),
-        F.col("distinct_boroughs").cast("bigint"),
-        F.col("distinct_call_types").cast("bigint"),
-        "mean_per_zip",
-        F.col("median").cast("bigint").alias("median_per_zip"),
-        F.col("busiest.value").alias("busiest_zip"),
-        (-F.col("busiest.neg_count")).cast("bigint").alias("busiest_zip_rows"),
-    )
-
-
 def ems_median_incidents_approx(spark: SparkSession, data_dir: str, relative_error: float = 0.25) -> DataFrame:
     """Number of zips and a sketch median of rows per zip, within the given
     relative rank error (0.25 by default), over ``clean_ems_calls`` rows.
@@ -209,29 +262,6 @@ def _valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.valid_property_values(read_table(spark, data_dir, PROPERTY))
 
 
-def profile_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, lower median and mode of the valid property values.
-
-    Values have no bound on their number of distinct values, so the median
-    is found exactly by sketch bracketing (``exact_lower_median``) and the
-    mode from per-value counts aggregated in parallel.
-    """
-    values = _valid_values(spark, data_dir).select("value")
-    stats = values.agg(
-        F.struct(F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean"))
-    ).scalar()
-    median = exact_lower_median(values, "value")
-    counts = count_by_keys(values, ["value"], "n")
-    mode = counts.agg(most_frequent(F.col("value"), F.col("n"))).scalar()
-    return _one_row(spark, {
-        "value_rows": stats["rows"].cast("bigint"),
-        "mean_value": stats["mean"],
-        "median_value": F.lit(median).cast("bigint"),
-        "mode_value": mode["value"].cast("bigint"),
-        "mode_rows": (-mode["neg_count"]).cast("bigint"),
-    })
-
-
 def property_median_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Exact count and a sketch median of the valid property values, rank
     error at most ceil(n / accuracy)."""

@@ -1,5 +1,6 @@
 """Reports that stand beside the ranking: water above its legal action
-levels, zips filed under a wrong borough, and the value history of parcels."""
+levels, zips filed under a wrong borough, the value history of parcels, and
+the daily peaks of open incidents."""
 
 from __future__ import annotations
 
@@ -7,14 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicrank.functions.text import BOROUGHS, five_digit_zip
+from civicrank.functions.times import utc_micros
 from civicrank.operators import clean
+from civicrank.operators.incidents import collapse_incidents
 from civicrank.operators.score import AREA_KEYS
+from civicrank.sources.sinks import write_table
 from civicrank.sources.tables import EMS, PROPERTY, WATER, read_table
+from civicrank.sources.workspace import new_run_dir
 
 # Levels above which a water system has to act: ppb of lead, mg/L of copper.
 LEAD_ACTION_LEVEL = 15.0
 COPPER_ACTION_LEVEL = 1.3
 
+DAY_MICROS = 86_400_000_000
+
 
 def _real_area() -> Column:
     return five_digit_zip("zip") & F.col("borough").isin(*BOROUGHS)
@@ -92,3 +99,38 @@ def parcel_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     next_from = F.lead("valid_from").over(Window.partitionBy("parcel_key").orderBy("valid_from"))
     return periods.select("parcel_key", "valid_from", F.date_sub(next_from, 1).alias("valid_to"), "property_value", "notices")
+
+
+def ems_open_incident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's highest number of incidents open at one moment of a UTC
+    day, when that was first reached, and the incidents opened that day.
+
+    An incident is open from its call until it is closed.  Calls and closings
+    are steps of +1 and -1, added up per borough and moment.  What is still open
+    at midnight is a running sum over days and opens the next day as one more
+    step, so each day is swept on its own, with at most one row per moment.
+    """
+    incidents = collapse_incidents(read_table(spark, data_dir, EMS))
+    opened, closed = utc_micros(incidents, "incident_at"), utc_micros(incidents, "closed_at")
+    incidents = clean.clean_ems(incidents.withColumns({"opened": opened, "closed": closed}), extra=("opened", "closed"))
+    incidents = incidents.filter(F.col("borough").isin(*BOROUGHS) & (F.col("closed") > F.col("opened")))
+    step = lambda at, change, calls: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"), F.lit(calls).alias("calls"))
+    steps = incidents.select("borough", F.inline(F.array(step("opened", 1, 1), step("closed", -1, 0))))
+    steps = steps.groupBy("borough", "at").agg(F.sum("change").alias("change"), F.sum("calls").alias("calls"))
+    steps = write_table(steps.withColumn("day", F.floor(F.col("at") / DAY_MICROS)), new_run_dir(spark, "incident_steps"))
+
+    # Every day from a borough's first to its last, also those without a step.
+    borough = Window.partitionBy("borough").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    span = steps.groupBy("borough").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    net = steps.groupBy("borough", "day").agg(F.sum("change").alias("change"))
+    nights = span.join(net, ["borough", "day"], "left").withColumn("change", F.coalesce(F.sum("change").over(borough), F.lit(0)))
+    nights = nights.select("borough", (F.col("day") * DAY_MICROS).alias("at"), "change", F.lit(0).cast("bigint").alias("calls"), "day")
+
+    moments = steps.unionByName(nights).groupBy("borough", "day", "at").agg(F.sum("change").alias("change"), F.sum("calls").alias("calls"))
+    open_now = F.sum("change").over(Window.partitionBy("borough", "day").orderBy("at"))
+    peak = F.max(F.struct(F.col("open"), (-F.col("at")).alias("sooner")))
+    days = moments.withColumn("open", open_now).groupBy("borough", "day").agg(peak.alias("peak"), F.sum("calls").alias("opened"))
+    return days.filter("peak.open > 0").select(
+        "borough", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.open").alias("peak_open"),
+        F.timestamp_micros(-F.col("peak.sooner")).alias("peak_at"), "opened",
+    )

@@ -8,10 +8,18 @@ named like the stored tables, as in ``civicrank.plans.reference_sql``.
 
 from __future__ import annotations
 
-from civicrank.plans.reference_sql import AREA_RANKING, CLEAN_EMS_CTE, EMS_BY_AREA, INGEST_EMS_FEED, WATER_BY_AREA
+from civicrank.plans.reference_sql import (
+    AREA_RANKING,
+    CLEAN_EMS_CTE,
+    EMS_BY_AREA,
+    EMS_INCIDENTS_BY_AREA_DISTINCT,
+    INGEST_EMS_FEED,
+    WATER_BY_AREA,
+)
 
 # Streams whose final result is a batch job's result.
 EMS_AREA_COUNTS_STREAM = EMS_BY_AREA
+EMS_AREA_INCIDENTS_STREAM = EMS_INCIDENTS_BY_AREA_DISTINCT
 WATER_AREA_MEANS_STREAM = WATER_BY_AREA
 AREA_RANKING_STREAM = AREA_RANKING
 EMS_FEED_INGEST_STREAM = INGEST_EMS_FEED

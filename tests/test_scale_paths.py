@@ -1,5 +1,5 @@
 """The paths taken only at large scale, forced on small rows built here:
-sketch-bracketed medians, the shuffled header join, and versioned outputs
+medians over sorted parts, the shuffled header join, and versioned outputs
 that replace earlier attempts without deleting them."""
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def _lower_median(values):
     return vals[math.ceil(len(vals) / 2) - 1] if vals else None
 
 
-def test_exact_median_by_bracketing_matches_sorting(spark):
+def test_exact_median_matches_sorting(spark):
     rng = random.Random(7)
     cases = [
         [rng.randint(-10**12, 10**12) for _ in range(20000)],                   # nearly all distinct
@@ -31,9 +31,6 @@ def test_exact_median_by_bracketing_matches_sorting(spark):
     ]
     for values in cases:
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x bigint")
-        # A tiny sketch and resolve limit force several narrowing rounds.
-        got = exact_lower_median(df, "x", accuracy=50, resolve_values=100)
-        assert got == _lower_median(values)
         assert exact_lower_median(df, "x") == _lower_median(values)
 
 
@@ -44,7 +41,7 @@ def test_exact_medians_of_several_columns_at_once(spark):
     sparse = [None] * 6000
     sparse[17] = 2.5
     df = spark.createDataFrame(list(zip(wide, narrow, sparse)), "a double, b double, c double")
-    got = exact_lower_medians(df, ["a", "b", "c"], accuracy=30, resolve_values=40)
+    got = exact_lower_medians(df, ["a", "b", "c"])
     assert got == {"a": _lower_median(wide), "b": _lower_median(narrow), "c": 2.5}
 
 
@@ -52,7 +49,7 @@ def test_exact_median_of_doubles_and_empty(spark):
     rng = random.Random(3)
     values = [round(rng.uniform(0, 50), 3) for _ in range(10000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert exact_lower_median(df, "x", accuracy=40, resolve_values=50) == _lower_median(values)
+    assert exact_lower_median(df, "x") == _lower_median(values)
     empty = spark.createDataFrame([], "x double")
     assert exact_lower_median(empty, "x") is None
 
@@ -169,10 +166,10 @@ def test_exact_median_matches_spark_exact_quantile(spark, sf01):
     from civicrank.sources.tables import PROPERTY, WATER, read_table
 
     water = clean.clean_water(read_table(spark, sf01, WATER))
-    got = exact_lower_medians(water, ["lead_level", "copper_level"], accuracy=20, resolve_values=30)
+    got = exact_lower_medians(water, ["lead_level", "copper_level"])
     for c in ("lead_level", "copper_level"):
         assert got[c] == water.approxQuantile(c, [0.5], 0.0)[0]
     values = clean.valid_property_values(read_table(spark, sf01, PROPERTY)).select("value")
-    assert exact_lower_median(values, "value", accuracy=20, resolve_values=30) == int(
+    assert exact_lower_median(values, "value") == int(
         values.approxQuantile("value", [0.5], 0.0)[0]
     )
