@@ -63,6 +63,7 @@ CASES = [
     (feeds.area_ranking_from_files, R.AREA_RANKING_FROM_FILES),
     (streams.ems_area_counts_stream, SR.EMS_AREA_COUNTS_STREAM),
     (streams.water_area_means_stream, SR.WATER_AREA_MEANS_STREAM),
+    (streams.ems_area_incidents_stream, SR.EMS_AREA_INCIDENTS_STREAM),
     (streams.ems_hourly_counts_stream, SR.EMS_HOURLY_COUNTS),
     (streams.ems_incident_upsert, SR.EMS_INCIDENT_UPSERT),
     (streams.area_ranking_stream, SR.AREA_RANKING_STREAM),

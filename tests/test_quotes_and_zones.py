@@ -16,7 +16,7 @@ from civicrank.streaming import jobs
 
 def test_quotes_read_as_the_csv_module_reads_them(spark):
     # Made-up lines; the last two have a quote that is never closed.
-    lines = ['a,5" pipe,c', '5" pipe', '"a,b",c""d,', ',,', '', ',x', '"say ""hi""",6\' 2",z', 'a,""', 'a,"open,c', '"']
+    lines = ['a,5" pipe,c', '5" pipe', '"a,b",c""d,', ',,', '', ',x', '"say ""hi""",6\' 2",z', 'a,""', '"5" pipe,c', '"a""b" "c"",d', 'a,"open,c', '"']
     got = [r[0] for r in spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, text string").orderBy("i").select(quoted_fields()).collect()]
     assert got[:-2] == [next(csv.reader([x])) if x else [""] for x in lines[:-2]]
     assert got[-2:] == [None, None]
@@ -47,7 +47,7 @@ def test_sketch_medians_keep_their_rank_bounds(spark, sf01, partitions):
         prices = profiles.profile_property(spark, sf01).first()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert zips.median_per_zip in set(exact.asDict().values())
+    assert (zips.zips, zips.median_per_zip) == (exact.distinct_zips, exact.median_per_zip)
     assert (values.value_rows, values.median_value) == (prices.value_rows, prices.median_value)
 
 

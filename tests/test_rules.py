@@ -152,10 +152,10 @@ def test_quoted_fields_match_csv_module(spark):
     df = spark.createDataFrame([(s,) for s in QUOTED_CASES], "text string")
     got = [r[0] for r in df.select(feeds.quoted_fields("text")).collect()]
     for s, g in zip(QUOTED_CASES, got):
-        if s.count('"') % 2 == 1 or '"y' in s:
+        if s.count('"') % 2 == 1:
             assert g is None, s
             continue
-        want = next(csv.reader([s], strict=True)) if s else [""]
+        want = next(csv.reader([s])) if s else [""]
         assert g == want, s
 
 
