@@ -99,11 +99,11 @@ def _profile(spark: SparkSession, pairs: DataFrame, *statistics) -> DataFrame:
     """One row of ``statistics`` over ``pairs`` (column_name, value)."""
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     counts = write_table(counts, new_run_dir(spark, "value_counts"))
-    medians = {}
-    for names, number in ((("clean_lead", "clean_copper"), finite_number("value")), (("property_value",), F.col("value").cast("bigint"))):
-        numbers = counts.filter(F.col("column_name").isin(*names) & F.col("value").isNotNull())
-        if not numbers.isEmpty():
-            medians |= counted_lower_medians(numbers.groupBy("column_name", number.alias("number")).agg(F.sum("n").alias("n")))
+    # Property values are kept whole, as a double can't hold all of their digits.
+    whole = _of("property_value", F.col("value").cast("bigint"))
+    numbers = counts.filter(F.col("column_name").isin("clean_lead", "clean_copper", "property_value") & F.col("value").isNotNull())
+    numbers = numbers.groupBy("column_name", F.struct(finite_number("value").alias("level"), whole.alias("whole")).alias("number")).agg(F.sum("n").alias("n"))
+    medians = {c: x.level if x.whole is None else x.whole for c, x in counted_lower_medians(numbers).items()}
     return counts.agg(*[column for part in statistics for column in part(medians)])
 
 
