@@ -9,7 +9,8 @@ the rejects.  Both are written under one folder:
     <out_dir>/<table>_rejects      file_name, line_no, line, reason
 
 so ``profile_ems(spark, out_dir)`` profiles what ``ems_dispatches_from_files``
-has loaded.  A second run with the same ``out_dir`` writes both over.
+has loaded.  A second run with the same ``out_dir`` replaces
+both; the earlier ones are moved aside and kept.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from civicrank.functions.times import us_time, utc_now
 from civicrank.sources.feeds import data_lines, quoted_fields
+from civicrank.sources.sinks import replace_table
 from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table, table_path
 from civicrank.sources.workspace import new_run_dir
 
@@ -97,9 +99,9 @@ def load_feed(lines: DataFrame, target: FeedTable, out_dir: str) -> DataFrame:
     parsed = parsed_lines(lines, target).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/{target.table}_rejects")
+        replace_table(rejects, f"{out_dir}/{target.table}_rejects")
         rows = parsed.filter(F.col("reason").isNull()).drop("line", "reason")
-        rows.write.mode("overwrite").parquet(table_path(out_dir, target.table))
+        replace_table(rows, table_path(out_dir, target.table))
     finally:
         parsed.unpersist()
     return read_table(spark, out_dir, target.table)

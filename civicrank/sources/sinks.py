@@ -132,6 +132,35 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder exists: {path}")
 
 
+def _beside(path: str, purpose: str) -> str:
+    """A new sibling of ``path`` whose name Spark's readers skip: it begins
+    with an underscore and does not look like a partition."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{name.replace('=', '-')}.{purpose}-{_stamp()}"
+
+
+def _put_in_place(spark: SparkSession, staging: str, path: str) -> str | None:
+    """Rename the complete ``staging`` folder to ``path``.  What was there is
+    moved aside and kept; returns where to, if there was anything."""
+    fs, target, jvm = _fs(spark, path)
+    moved_aside = None
+    if fs.exists(target):
+        moved_aside = _beside(path, "replaced")
+        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(moved_aside)):
+            raise OSError(f"could not move the previous output {path} aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise OSError(f"could not move {staging} to {path}")
+    return moved_aside
+
+
+def replace_table(df: DataFrame, path: str) -> str | None:
+    """Write ``df`` as the Parquet table at ``path``, whole or not at all.  An
+    earlier table there is moved aside, never removed; returns where to."""
+    staging = _beside(path, "staging")
+    df.write.mode("error").parquet(staging)
+    return _put_in_place(df.sparkSession, staging, path)
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") -> str | None:
     """Write ``df`` as a folder of CSV part files with a header line.
 
@@ -139,8 +168,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
     replaces it: the previous output is moved aside to a sibling folder,
     whose path is returned, and kept.  The new data is written completely to
     a staging folder next to ``path`` and renamed into place, so readers
-    never see a partial result and a rerun after a crash starts clean.  Two
-    runs must not write to one ``path`` at the same time.
+    never see a partial result and a rerun after a crash starts clean.
     Row order is kept: a sorted ``df`` gives sorted part files.
     """
     if mode not in ("error", "errorifexists", "overwrite"):
@@ -148,16 +176,6 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
     spark = df.sparkSession
     if mode != "overwrite":
         require_absent(spark, path)
-    fs, target, jvm = _fs(spark, path)
-    base = path.rstrip("/")
-    # One staging folder per target: a rerun writes over what a stopped run left.
-    staging = f"{base}.__staging"
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(staging)
-    moved_aside = None
-    if fs.exists(target):
-        moved_aside = f"{base}.__replaced-{_stamp()}"
-        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(moved_aside)):
-            raise OSError(f"could not move the previous output {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise OSError(f"could not move {staging} to {path}")
-    return moved_aside
+    staging = _beside(path, "staging")
+    df.write.mode("error").option("header", True).option("sep", sep).csv(staging)
+    return _put_in_place(spark, staging, path)

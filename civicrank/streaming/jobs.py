@@ -22,7 +22,7 @@ from civicrank.operators.incidents import INCIDENT_COLUMNS, collapse_incidents
 from civicrank.operators.score import AREA_KEYS, join_indicators
 from civicrank.plans.areas import rank_areas
 from civicrank.sources import feeds
-from civicrank.sources.sinks import batch_output, latest_version_before, path_exists, publish_table, read_latest, write_batch, write_table
+from civicrank.sources.sinks import batch_output, latest_version_before, path_exists, publish_table, read_latest, replace_table, write_batch, write_table
 from civicrank.sources.tables import EMS, FEED_LINES, PROPERTY, WATER, read_table_stream
 from civicrank.sources.workspace import new_run_dir
 from civicrank.streaming.common import held, run_available
@@ -207,11 +207,10 @@ def merge_incident_batch(spark: SparkSession, table_dir: str, batch: DataFrame,
 
     The table is partitioned by batch.  A merge collapses the batch's own
     incidents and writes them as its partition, so it costs what the batch
-    does however large the table is; a replayed batch writes its partition
-    over.  Readers collapse the versions that different batches brought.
+    does however large the table is; a replayed batch replaces its
+    partition.  Readers collapse the versions that different batches brought.
     """
-    collapsed = collapse_incidents(batch.select(*INCIDENT_COLUMNS)).withColumn("batch", F.lit(batch_id))
-    collapsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_dir)
+    replace_table(collapse_incidents(batch.select(*INCIDENT_COLUMNS)), f"{table_dir}/batch={batch_id}")
     return current_incidents(spark, table_dir)
 
 

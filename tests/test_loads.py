@@ -78,6 +78,9 @@ def test_loading_again_replaces_the_rows(spark, sf001, scratch):
     first = rows_of(loads.tap_samples_from_files(spark, sf001, scratch))
     os.remove(f"{scratch}/tap_samples.parquet/_SUCCESS")  # as after a stop
     assert sorted(rows_of(loads.tap_samples_from_files(spark, sf001, scratch)), key=str) == sorted(first, key=str)
+    # What was there is kept beside the new table.
+    (kept,) = [f for f in os.listdir(scratch) if f.startswith("_tap_samples.parquet.replaced-")]
+    assert any(f.endswith(".parquet") for f in os.listdir(f"{scratch}/{kept}"))
 
 
 def test_made_up_lines_are_rejected_with_a_reason(spark, scratch):
