@@ -96,7 +96,7 @@ def test_ranking_from_files(spark, golden, tmp_path):
         feeds.area_ranking_from_files(spark, golden, out)
     again = feeds.area_ranking_from_files(spark, golden, out, mode="overwrite").collect()
     assert [tuple(r) for r in again] == EXPECTED_RANKING
-    assert len(list(tmp_path.glob("ranking.csv*"))) == 2  # new output plus the previous one kept aside
+    assert len(list(tmp_path.glob("*ranking.csv*"))) == 2  # new output plus the previous one kept aside
 
 
 def test_header_report(spark, golden):
