@@ -24,7 +24,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from civicrank.plans import areas, cleaning, feeds, loads, profiles, reports, robustness
+from civicrank.plans import areas, cleaning, confidence, feeds, forecast, loads, profiles, repairs, reports, robustness
 from civicrank.sources.sinks import write_csv
 from civicrank.streaming import jobs as streams
 
@@ -37,7 +37,8 @@ JOBS = {
         areas.area_ranking_distinct, areas.area_ranking_by_year, areas.water_by_area_distinct_kits, areas.ems_rate_by_area,
         robustness.area_rank_robustness, robustness.area_groups,
         reports.water_action_levels_by_area, reports.zip_borough_conflicts, reports.parcel_value_history,
-        reports.ems_open_incident_peaks,
+        reports.ems_open_incident_peaks, repairs.area_repairs, repairs.water_outlier_zips,
+        forecast.ems_daily_forecast, confidence.area_rank_confidence,
         cleaning.clean_water, cleaning.clean_ems_calls, cleaning.clean_ems, cleaning.clean_property,
         cleaning.water_level_quarantine, cleaning.ems_rejects, cleaning.property_rejects,
         cleaning.cleaning_report, cleaning.borough_harmonization,

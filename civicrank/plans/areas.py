@@ -59,9 +59,17 @@ def property_area_means(clean_property: DataFrame) -> DataFrame:
 # --- jobs --------------------------------------------------------------------
 
 
-def water_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean lead and copper level per area over the cleaned water rows."""
-    return water_area_means(clean.clean_water(read_table(spark, data_dir, WATER)))
+def water_by_area(spark: SparkSession, data_dir: str, excluded_zips: str | None = None) -> DataFrame:
+    """Mean lead and copper level per area over the cleaned water rows.
+
+    ``excluded_zips`` is the path of a written list of zips (column ``zip``, as
+    ``repairs.water_outlier_zips`` leaves it) to leave out in place of the fixed
+    five."""
+    tap = read_table(spark, data_dir, WATER)
+    if excluded_zips is None:
+        return water_area_means(clean.clean_water(tap))
+    listed = spark.read.parquet(excluded_zips).select("zip")  # 100,000 five-digit zips at most
+    return water_area_means(clean.clean_water(tap, excluded=()).join(F.broadcast(listed), "zip", "left_anti"))
 
 
 def water_by_area_distinct_kits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,22 +100,23 @@ def property_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_area_means(clean.clean_property(read_table(spark, data_dir, PROPERTY)))
 
 
-def area_indicator_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_indicator_frame(spark: SparkSession, data_dir: str, excluded_zips: str | None = None) -> DataFrame:
     """The four indicators for areas present in all three feeds (lazy)."""
     return join_indicators(
-        property_by_area(spark, data_dir), water_by_area(spark, data_dir), ems_by_area(spark, data_dir)
+        property_by_area(spark, data_dir), water_by_area(spark, data_dir, excluded_zips), ems_by_area(spark, data_dir)
     )
 
 
-def area_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the joined indicator table and return it.
+def area_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, excluded_zips: str | None = None) -> DataFrame:
+    """Write the joined indicator table and return it; ``excluded_zips`` as in
+    ``water_by_area``.
 
     Scaling needs two passes over the joined areas (bounds, then points);
     writing the small joined table once lets both read it instead of
     re-running three aggregations over the feeds.
     """
     table_dir = out_dir or new_run_dir(spark, "area_indicators")
-    return publish_table(area_indicator_frame(spark, data_dir), table_dir)
+    return publish_table(area_indicator_frame(spark, data_dir, excluded_zips), table_dir)
 
 
 def indicator_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -565,3 +565,59 @@ file_indicators AS (
 ),
 {_components_cte(indicators='file_indicators')}
 SELECT zip, borough, score FROM area_scores {_ORDER}"""
+
+
+WATER_OUTLIER_ZIPS = f"""WITH means AS (
+  SELECT zip, count(*) AS samples, avg({_num('lead_text')}) AS lead_avg, avg({_num('copper_text')}) AS copper_avg
+  FROM tap_samples WHERE {_FIVE} AND {_num('lead_text')} IS NOT NULL AND {_num('copper_text')} IS NOT NULL GROUP BY zip
+),
+sorted AS (SELECT list_sort(list(lead_avg)) AS l, list_sort(list(copper_avg)) AS c, count(*) AS k FROM means),
+quartiles AS (
+  SELECT l[(k + 3) // 4] AS l1, l[(3 * k + 3) // 4] AS l3, c[(k + 3) // 4] AS c1, c[(3 * k + 3) // 4] AS c3 FROM sorted
+),
+judged AS (
+  SELECT means.*, lead_avg > (l3 + 3 * (l3 - l1)) * (1 + 1e-9) AS lead_high, copper_avg > (c3 + 3 * (c3 - c1)) * (1 + 1e-9) AS copper_high
+  FROM means, quartiles
+)
+SELECT *, lead_high OR copper_high AS outlier, zip IN ('11358', '11421', '11225', '11428', '11433') AS excluded_now FROM judged"""
+
+_SPACE = r"[\s\x0b\x{85}\pZ]"
+
+
+def _trimmed(col: str) -> str:
+    return f"regexp_replace({col}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _common_borough(col: str) -> str:
+    return f"""CASE WHEN source = 'water' AND upper({col}) = 'NEW YORK' THEN 'MANHATTAN'
+      WHEN source = 'ems' AND upper({col}) = 'RICHMOND / STATEN ISLAND' THEN 'STATEN ISLAND'
+      WHEN source = 'property' AND upper({col}) = 'STATEN IS' THEN 'STATEN ISLAND' ELSE upper({col}) END"""
+
+
+AREA_REPAIRS = f"""WITH input AS (
+  SELECT 'water' AS source, kit_id AS record_id, zip, borough, NULL AS dispatch_area, NULL AS precinct FROM tap_samples
+  UNION ALL SELECT 'ems', CAST(incident_id AS VARCHAR), zip, borough, dispatch_area, precinct FROM ems_dispatches
+  UNION ALL SELECT 'property', parcel_key, zip, borough, NULL, NULL FROM value_notices
+),
+judged AS (
+  SELECT *, {_FIVE} AS zip_good, {_common_borough('borough')} AS name, coalesce(name IN {_BOROUGHS}, false) AS borough_good,
+    nullif(regexp_extract({_trimmed('zip')}, '^([0-9]{{5}})(\\.0|-[0-9]{{4}})?$', 1), '') AS read_zip,
+    regexp_replace({_trimmed('borough')}, '{_SPACE}+', ' ', 'g') AS plain, {_common_borough('plain')} AS read_name
+  FROM input
+),
+places AS (
+  SELECT dispatch_area, precinct, zip AS place_zip FROM judged
+  WHERE source = 'ems' AND zip_good AND dispatch_area IS NOT NULL AND precinct IS NOT NULL GROUP BY dispatch_area, precinct, zip
+  QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY dispatch_area, precinct)
+),
+homes AS (
+  SELECT zip AS home_zip, name AS home FROM judged WHERE zip_good AND borough_good GROUP BY zip, name
+  QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, name) = 1
+),
+placed AS (
+  SELECT judged.*, coalesce(read_zip, place_zip) AS final_zip FROM judged LEFT JOIN places USING (dispatch_area, precinct)
+  WHERE NOT (zip_good AND borough_good)
+)
+SELECT source, record_id, zip AS raw_zip, borough AS raw_borough, final_zip AS zip,
+  CASE WHEN read_name IN {_BOROUGHS} THEN read_name ELSE home END AS borough
+FROM placed LEFT JOIN homes ON final_zip = home_zip"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from civicrank.plans import areas, cleaning, feeds, profiles
+from civicrank.plans import areas, cleaning, feeds, profiles, repairs
 from civicrank.plans import reference_sql as R
 from civicrank.streaming import jobs as streams
 from civicrank.streaming import reference_sql as SR
@@ -52,6 +52,8 @@ CASES = [
     (profiles.ems_call_type_by_area, R.EMS_CALL_TYPE_BY_AREA),
     (profiles.ems_incidents_by_area_distinct, R.EMS_INCIDENTS_BY_AREA_DISTINCT),
     (profiles.ems_response_by_area, R.EMS_RESPONSE_BY_AREA),
+    (repairs.water_outlier_zips, R.WATER_OUTLIER_ZIPS),
+    (repairs.area_repairs, R.AREA_REPAIRS),
     (feeds.ingest_water_feed, R.INGEST_WATER_FEED),
     (feeds.ingest_ems_feed, R.INGEST_EMS_FEED),
     (feeds.ingest_property_feed, R.INGEST_PROPERTY_FEED),
