@@ -32,6 +32,8 @@ from civicrank.llm.words import chunks, coded_words
 from civicrank.sources.tables import read_table
 
 MIN_DICE = 0.8
+# Passages weighed at once; bounds the memory, not the result.
+MOST_CELLS = 1_000_000
 
 # The BSD licences differ only in the conditions between these parts.
 BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -143,12 +145,6 @@ def normalised(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
 
 
-def dice(a: Counter, b: Counter) -> float:
-    """Dice coefficient of two multisets."""
-    total = a.total() + b.total()
-    return 2 * (a & b).total() / total if total else 0.0
-
-
 class Templates:
     """Templates as bigrams of word numbers, with a table that tells for any
     two words which templates hold them as a bigram."""
@@ -163,6 +159,8 @@ class Templates:
         for k, bigrams in enumerate(self.bigrams):
             self.member[k, [a * len(number) + b for a, b in bigrams]] = True
         self.any_member = self.member.any(axis=0)
+        coded = [sorted((a * len(number) + b, n) for (a, b), n in bigrams.items()) for bigrams in self.bigrams]
+        self.counts = [(np.array([code for code, _ in c]), np.array([n for _, n in c])) for c in coded]
         # With n bigrams in the template, a passage reaches the threshold d
         # only with n * d / (2 - d) to n * (2 - d) / d bigrams of its own.
         sizes = np.array([b.total() for b in self.bigrams])
@@ -170,6 +168,34 @@ class Templates:
         self.most = np.floor(sizes * (2 - min_dice) / min_dice + 1e-9).astype(int)
         self.min_dice = min_dice
 
+    def best_passage(self, k: int, own: np.ndarray, bigrams: np.ndarray) -> tuple[float, int, int]:
+        """Dice coefficient, first and last word of the passage most like
+        template ``k``, of equals the first and then the longest.  ``own`` are the
+        places of the template's ``bigrams`` in the text."""
+        # A bigram that the template holds c times counts in a passage unless
+        # the c-th one before it is in there too.
+        order = np.argsort(bigrams, kind="stable")
+        codes, counts = self.counts[k]
+        before = np.arange(len(own)) - counts[np.searchsorted(codes, bigrams[order])]
+        full = np.full(len(own), -1)
+        full[order] = np.where((before >= 0) & (bigrams[order[before]] == bigrams[order]), order[before], -1)
+        # From each bigram on: how many lie within the longest passage that could match.
+        inside = np.searchsorted(own, own + self.most[k]) - np.arange(len(own))
+        starts, total = np.flatnonzero(inside >= self.least[k]), self.bigrams[k].total()
+        best, width = (0.0, 0, 0), int(inside.max())
+        rows = max(1, MOST_CELLS // width)
+        for i in (starts[at : at + rows, None] for at in range(0, len(starts), rows)):
+            end = np.minimum(i + np.arange(width), len(own) - 1)
+            common = np.cumsum(full[end] < i, axis=1)
+            score = 2 * common / (own[end] - own[i] + 1 + total)
+            score[(np.arange(width) >= inside[i]) | (np.arange(width) < self.least[k] - 1)] = 0
+            longest = width - 1 - score[:, ::-1].argmax(axis=1)
+            highest = score[np.arange(len(i)), longest]
+            first = int(highest.argmax())
+            if highest[first] > best[0]:
+                best = (float(highest[first]), int(own[i[first, 0]]), int(own[end[first, longest[first]]]) + 1)
+        return best
+
     def find(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
         """Template, Dice coefficient, first and last word of each finding in
         a text given as word numbers (-1: in no template)."""
@@ -181,18 +207,7 @@ class Templates:
             own = at[self.member[k, pairs[at]]]
             if len(own) < self.least[k]:
                 continue
-            # From each bigram of the template on: how many more lie within
-            # the longest passage that could match.
-            inside = np.searchsorted(own, own + self.most[k]) - np.arange(len(own))
-            best = (0.0, 0, 0)
-            for i in np.flatnonzero(inside >= self.least[k]).tolist():
-                ends = own[i + self.least[k] - 1 : i + inside[i]]
-                if best[0] < 1 and 2 * inside[i] / (inside[i] + self.bigrams[k].total()) > best[0]:
-                    for end in ends[::-1].tolist():
-                        held = Counter(zip(words[own[i] : end + 1].tolist(), words[own[i] + 1 : end + 2].tolist(), strict=True))
-                        score = dice(held, self.bigrams[k])
-                        if score > best[0]:
-                            best = (score, int(own[i]), end + 1)
+            best = self.best_passage(k, own, pairs[own])
             if best[0] >= self.min_dice:
                 found.append((int(k), *best))
         found.sort(key=lambda f: (-f[1], -(f[3] - f[2]), f[0]))
