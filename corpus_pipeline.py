@@ -4,6 +4,12 @@ Each stage is a function ``stage(spark, docs, data_dir) -> DataFrame`` over
 what the stage before it kept.  All stages but the last return the columns of
 the documents table, with ``n_chars`` kept in step with the text; the last
 returns the packed sequences' pieces with their token ids.
+
+Cases, in every stage: an empty table gives an empty result; extra columns stay
+as they are, whatever their names, up to packing.  Null and empty texts fail the
+quality rules; very long texts are treated whole.  Of repeated rows and copies
+one stays after near duplicates.  Rows without a doc_id pass all stages as
+documents of their own.
 """
 
 from __future__ import annotations
