@@ -24,6 +24,13 @@ def count_by_keys(df: DataFrame, keys: Sequence[str], out: str = "count") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each distinct row of ``df``.  Rows are the same when all
+    their columns are; only a SHA-256 of them and ``columns`` are shuffled."""
+    row = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in enumerate(df.columns)])), 256)
+    return df.select(row.alias("_row"), *columns).dropDuplicates(["_row"]).drop("_row")
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",
                  value_col: str = "value", out: str = "rows") -> DataFrame:
     """Frequency table of several columns in one scan and one shuffle.

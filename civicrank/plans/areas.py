@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicrank.functions.text import BOROUGHS, five_digit_zip, non_blank, upper_text
 from civicrank.operators import clean
-from civicrank.operators.aggregate import competition_rank, top_k
+from civicrank.operators.aggregate import competition_rank, distinct_rows, top_k
 from civicrank.operators.score import (
     AREA_KEYS,
     add_points,
@@ -168,8 +168,7 @@ def area_ranking_distinct(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The area ranking with repeated records counted once.
 
     Water kits and property notices sent twice byte for byte count once
-    (duplicate rows are removed after a shuffle on the whole row, with
-    map-side removal first), and the dispatch indicator counts distinct
+    (found by a hash of the whole row), and the dispatch indicator counts distinct
     incidents per area, so resends and revisions no longer inflate it.
     Cleaning, joining and scoring are those of ``area_ranking``.
     """
@@ -178,7 +177,8 @@ def area_ranking_distinct(spark: SparkSession, data_dir: str, out_dir: str | Non
         clean.clean_ems(read_table(spark, data_dir, EMS), extra=("incident_id",))
         .groupBy(*AREA_KEYS).agg(F.count_distinct("incident_id").alias("ems_count"))
     )
-    prop = property_area_means(clean.clean_property(read_table(spark, data_dir, PROPERTY).dropDuplicates()))
+    notices = distinct_rows(read_table(spark, data_dir, PROPERTY), ["zip", "borough", "market_value", "mail_flag"])
+    prop = property_area_means(clean.clean_property(notices))
     table_dir = out_dir or new_run_dir(spark, "area_indicators_distinct")
     return rank_areas(publish_table(join_indicators(prop, water, ems), table_dir))
 
