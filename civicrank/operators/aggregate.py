@@ -10,6 +10,7 @@ collecting rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import types as T
 from civicrank.sources.sinks import write_table
 from civicrank.sources.workspace import new_run_dir
 
+# Columns whose values one task counts together; it holds all that differ.
+COUNTED_TOGETHER = 4
+
 
 def count_by_keys(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
     """Rows per distinct key combination; null keys form their own group."""
@@ -33,20 +37,22 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",
                  value_col: str = "value", out: str = "rows") -> DataFrame:
-    """Frequency table of several columns in one scan and one shuffle.
+    """Frequency table of several columns of a stored table in one shuffle.
 
     The columns are unpivoted into (column name, value text) pairs and
-    counted together; a null value is counted as its own value.
+    counted together; a null value is counted as its own value.  Each task
+    reads and counts a few columns, so a wide table takes no more memory.
     """
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    long = as_text.unpivot([], list(columns), name_col, value_col)
+    parts = [list(columns[i : i + COUNTED_TOGETHER]) for i in range(0, len(columns), COUNTED_TOGETHER)]
+    long = reduce(DataFrame.union, [as_text.select(*part).unpivot([], part, name_col, value_col) for part in parts])
     return long.groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias(out))
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, empty texts and exact distinct non-null values.
 
-    One scan of the table: columns are unpivoted to (column, value text),
+    Each column is read once: columns are unpivoted to (column, value text),
     counted per distinct value (map-side partial aggregation keeps repeated
     values from moving), and the per-value counts are rolled up per column.
     Casting to text is exact for every non-floating type, so distinct texts

@@ -7,10 +7,11 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from civicrank.operators.aggregate import exact_lower_median, exact_lower_medians
+from civicrank.operators.aggregate import exact_lower_median, exact_lower_medians, value_counts
 from civicrank.sources import feeds
 from civicrank.sources.sinks import batch_output, latest_version_before, publish_table, read_latest, write_batch
 
@@ -173,3 +174,14 @@ def test_exact_median_matches_spark_exact_quantile(spark, sf01):
     assert exact_lower_median(values, "value") == int(
         values.approxQuantile("value", [0.5], 0.0)[0]
     )
+
+
+def test_values_of_a_wide_table_are_counted_a_few_columns_at_a_time(spark, capsys):
+    rows = [tuple(None if (i + c) % 5 == 0 else i % (c + 1) for c in range(10)) for i in range(60)]
+    names = [f"c{c}" for c in range(10)]
+    counts = value_counts(spark.createDataFrame(rows, ", ".join(f"{n} int" for n in names)), names)
+    capsys.readouterr()
+    counts.explain()
+    assert capsys.readouterr().out.count(" Expand ") == 3
+    want = Counter((n, None if v is None else str(v)) for row in rows for n, v in zip(names, row, strict=True))
+    assert {(r.column_name, r.value): r.rows for r in counts.collect()} == want
