@@ -68,6 +68,10 @@ PAIRS_PER_ROW = 4
 # Length of a set's parity sketch, a multiple of 64.
 SKETCH_BITS = 2048
 
+# Up to so many ids to leave out are sent to every executor, some 50 MB there;
+# then the texts that stay need not move.
+SENT_IDS = 2_000_000
+
 
 def least_common(n: int, percent: int = PERCENT) -> int:
     """Shingles that a set of n shares with any set linked to it, at least."""
@@ -349,11 +353,12 @@ def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = saved(grouped_sets(docs, percent).filter("doc_id is not null").select("doc_id", "set_key", leads.alias("leads")), "document-sets")
     rows, doc, own_set = (unused(docs, name) for name in ("_rows", "_doc", "_set"))
     own_columns = [F.col(f"`{c}`") for c in docs.columns]
-    kept = groups.groupBy(F.col("doc_id").alias(doc)).agg(F.count("*").alias(rows), F.max("leads").alias("leads")).filter("leads").drop("leads")
-    kept = saved(kept, "kept-documents")
-    joined = docs.join(kept, F.col("doc_id") == F.col(doc), "left").filter(F.col("doc_id").isNull() | F.col(rows).isNotNull())
-    single = joined.filter(F.col("doc_id").isNull() | (F.col(rows) == 1)).select(*own_columns)
-    if kept.filter(F.col(rows) > 1).isEmpty():
+    # Most documents stay, so only the ids of the others are looked up.
+    changed = groups.groupBy(F.col("doc_id").alias(doc)).agg(F.count("*").alias(rows), F.max("leads").alias("leads")).filter(~F.col("leads") | (F.col(rows) > 1))
+    changed = saved(changed.select(doc, F.when(F.col("leads"), F.col(rows)).otherwise(0).alias(rows)), "changed-documents")
+    joined = docs.join(F.broadcast(changed) if changed.count() <= SENT_IDS else changed, F.col("doc_id") == F.col(doc), "left")
+    single = joined.filter(F.col(rows).isNull()).select(*own_columns)
+    if changed.filter(F.col(rows) > 1).isEmpty():
         return single
     shared = joined.filter(F.col(rows) > 1).withColumn(own_set, set_keys(F.col("text")))
     sets = groups.filter("leads").select(F.col("doc_id").alias(doc), F.col("set_key").alias(own_set)).distinct()

@@ -198,6 +198,24 @@ def test_unrelated_texts_under_one_id_both_stay(spark):
     assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept) == [(0, "a0"), (3, "c0"), (5, "a0"), (5, "b0"), (8, "")]
 
 
+def test_texts_that_stay_do_not_move(spark, monkeypatch, capsys):
+    a, b = (" ".join(f"{k}{i}" for i in range(40)) for k in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a), (3, b), (None, b)], "doc_id long, text string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        spark.conf.set(threshold, "-1")
+        for sent, moved in ((10, False), (0, True)):
+            monkeypatch.setattr(similar_sets, "SENT_IDS", sent)
+            kept = similar_sets.one_per_group(docs)
+            capsys.readouterr()
+            kept.explain()
+            assert ("SortMergeJoin" in capsys.readouterr().out) == moved
+            assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_sketches_never_overstate_what_sets_have_apart(spark):
     random.seed(5)
     base = [random.getrandbits(63) - (1 << 62) for _ in range(3000)]
