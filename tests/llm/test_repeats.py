@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicrank.llm.repeats import common_prefixes, suffix_array, text_runs, without_repeats
+from civicrank.llm.tables import saved
 
 
 def plain_result(texts: list[str | None], length: int) -> list[tuple]:
@@ -50,6 +51,28 @@ def test_removes_what_a_plain_search_finds(spark, length, shard_bytes):
     assert Counter(got) == Counter(want)
 
 
+def test_a_common_passage_hands_on_few_windows_per_text(spark, monkeypatch):
+    rng = random.Random(8)
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = fresh(300)
+    # Made-up texts: one passage in all of them, some copies, periodic ones.
+    texts = [fresh(rng.randrange(90, 200)) + passage + fresh(rng.randrange(90, 200)) for _ in range(150)]
+    texts += [texts[0], texts[1] + "x", passage[50:], passage * 2, "ab" * 400, fresh(30) * 20, None]
+    made = []
+
+    def counted(df, name):
+        table = saved(df, name)
+        made.append(table.count() if name == "repeated-windows" else 0)
+        return table
+
+    monkeypatch.setattr("civicrank.llm.repeats.saved", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = without_repeats(docs, 200, 10_000).collect()
+    want = [(i, *r) for i, r in enumerate(plain_result(texts, 200))]
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
+    assert sum(made) < 30 * len(texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeats(docs).collect() == []
