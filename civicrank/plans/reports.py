Open incident peaks: sweep each day once, then add what was carried over

Symptom: ems_open_incident_peaks moved every opening and closing across the cluster three times, and wrote them all to disk in between.
Evidence: On 0.06 GB of dispatches, 1.7 million steps were shuffled for their sums per moment, written, read three times, shuffled again to join the midnight counts, and again for the running sum per day.
Fix: A day is swept as if it began with none open. What is still open at midnight raises the whole day alike, so it is added to the day's peak afterwards. Only one row per borough and day is written and read again; steps are still added up per moment before they are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 448 s, shuffle 1.90 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.30 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 1591 -> 1422 s, shuffle 10.91 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 556 -> 427 s, shuffle 1.91 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.30 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -106,9 +106,10 @@ def ems_open_incident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     day, when that was first reached, and the incidents opened that day.
 
     An incident is open from its call until it is closed.  Calls and closings
-    are steps of +1 and -1, added up per borough and moment.  What is still open
-    at midnight is a running sum over days and opens the next day as one more
-    step, so each day is swept on its own, with at most one row per moment.
+    are steps of +1 and -1, added up per borough and moment.  Each day is swept
+    on its own, as if it began with none open.  What is still open at midnight
+    raises the whole day alike, so it is added to the day's peak afterwards,
+    from a running sum over days.
     """
     incidents = collapse_incidents(read_table(spark, data_dir, EMS))
     opened, closed = utc_micros(incidents, "incident_at"), utc_micros(incidents, "closed_at")
@@ -117,20 +118,29 @@ def ems_open_incident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     step = lambda at, change, calls: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"), F.lit(calls).alias("calls"))
     steps = incidents.select("borough", F.inline(F.array(step("opened", 1, 1), step("closed", -1, 0))))
     steps = steps.groupBy("borough", "at").agg(F.sum("change").alias("change"), F.sum("calls").alias("calls"))
-    steps = write_table(steps.withColumn("day", F.floor(F.col("at") / DAY_MICROS)), new_run_dir(spark, "incident_steps"))
+    steps = steps.withColumn("day", F.floor(F.col("at") / DAY_MICROS))
 
-    # Every day from a borough's first to its last, also those without a step.
-    borough = Window.partitionBy("borough").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    span = steps.groupBy("borough").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
-    net = steps.groupBy("borough", "day").agg(F.sum("change").alias("change"))
-    nights = span.join(net, ["borough", "day"], "left").withColumn("change", F.coalesce(F.sum("change").over(borough), F.lit(0)))
-    nights = nights.select("borough", (F.col("day") * DAY_MICROS).alias("at"), "change", F.lit(0).cast("bigint").alias("calls"), "day")
+    def peak(open_now: Column, at: Column) -> Column:
+        return F.struct(open_now.alias("open"), (-at).alias("sooner"))
 
-    moments = steps.unionByName(nights).groupBy("borough", "day", "at").agg(F.sum("change").alias("change"), F.sum("calls").alias("calls"))
     open_now = F.sum("change").over(Window.partitionBy("borough", "day").orderBy("at"))
-    peak = F.max(F.struct(F.col("open"), (-F.col("at")).alias("sooner")))
-    days = moments.withColumn("open", open_now).groupBy("borough", "day").agg(peak.alias("peak"), F.sum("calls").alias("opened"))
-    return days.filter("peak.open > 0").select(
-        "borough", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.open").alias("peak_open"),
+    days = steps.withColumn("open", open_now).groupBy("borough", "day").agg(
+        F.max(peak(F.col("open"), F.col("at"))).alias("peak"), F.min("at").alias("first_step"),
+        F.sum("change").alias("change"), F.sum("calls").alias("opened"),
+    )
+    days = write_table(days, new_run_dir(spark, "incident_days"))
+
+    # Every day from a borough's first to its last, also those without a step.
+    # Midnight counts as a moment of its own unless the day's first step is then.
+    span = days.groupBy("borough").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    earlier = Window.partitionBy("borough").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    midnight = F.col("day") * DAY_MICROS
+    at_midnight = F.when(~F.col("first_step").eqNullSafe(midnight), peak(F.lit(0).cast("bigint"), midnight))
+    days = span.join(days, ["borough", "day"], "left").select(
+        "borough", "day", F.greatest("peak", at_midnight).alias("peak"), F.coalesce("opened", F.lit(0)).alias("opened"),
+        F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"),
+    )
+    return days.withColumn("peak_open", F.col("carried") + F.col("peak.open")).filter("peak_open > 0").select(
+        "borough", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "peak_open",
         F.timestamp_micros(-F.col("peak.sooner")).alias("peak_at"), "opened",
     )

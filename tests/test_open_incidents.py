@@ -12,6 +12,7 @@ from tests.conftest import data_root
 
 BOROUGHS = {"MANHATTAN", "BRONX", "BROOKLYN", "QUEENS", "STATEN ISLAND"}
 COLUMNS = ["incident_id", "incident_at", "initial_call_type", "final_call_type", "closed_at", "disposition_code", "borough", "zip", "loaded_at"]
+TYPES = "incident_id bigint, incident_at timestamp_ntz, initial_call_type string, final_call_type string, closed_at timestamp_ntz, disposition_code int, borough string, zip string, loaded_at timestamp_ntz"
 DAY = dt.timedelta(days=1)
 
 
@@ -67,8 +68,7 @@ def test_incidents_over_several_days(spark, scratch):
         rows.append((i, at, "SICK", "SICK", closed, 82, rng.choice(["BRONX", "QUEENS", "Bronx"]), "10451", at + DAY * 5))
     rows.append((900, start, "SICK", "SICK", start + 20 * DAY, 82, "RICHMOND / STATEN ISLAND", "10301", start + 21 * DAY))
     rows += [(*r[:4], (r[4] or r[1]) + DAY, *r[5:8], r[8] + DAY) for r in rows[:20]] + rows[20:40]
-    types = "incident_id bigint, incident_at timestamp_ntz, initial_call_type string, final_call_type string, closed_at timestamp_ntz, disposition_code int, borough string, zip string, loaded_at timestamp_ntz"
-    spark.createDataFrame(rows, types).write.parquet(f"{scratch}/ems_dispatches.parquet")
+    spark.createDataFrame(rows, TYPES).write.parquet(f"{scratch}/ems_dispatches.parquet")
     want = plain_peaks([dict(zip(COLUMNS, r, strict=True)) for r in rows])
     assert len(want) > 25
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -79,3 +79,36 @@ def test_incidents_over_several_days(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == {k: (v[0], v[2]) for k, v in want.items()}
+
+
+def test_a_day_is_kept_as_one_row(spark, scratch):
+    # Made-up incidents: 200 on each of two days, every one at its own moment.
+    start = dt.datetime(2022, 5, 1, 8)
+    at = [start + i % 2 * DAY + dt.timedelta(minutes=i) for i in range(400)]
+    rows = [(i, t, "SICK", "SICK", t + dt.timedelta(hours=1), 82, "BRONX", "10451", t + DAY) for i, t in enumerate(at)]
+    spark.createDataFrame(rows, TYPES).write.parquet(f"{scratch}/ems_dispatches.parquet")
+    peaks = reports.ems_open_incident_peaks(spark, scratch)
+    assert spark.read.parquet(*peaks.inputFiles()).count() == peaks.count() == 2
+
+
+def test_missing_values_and_no_rows(spark, scratch):
+    # Made-up incidents around midnight, with missing ids, texts and times.
+    night = dt.datetime(2022, 5, 2)
+    hours = lambda n: night + dt.timedelta(hours=n)
+    rows = [
+        (1, hours(-3), None, None, hours(0), None, "BRONX", "10451", hours(9)),
+        (2, hours(-2), "SICK", "SICK", hours(30), 82, "BRONX", "10451", hours(40)),
+        (3, hours(0), "SICK", "SICK", hours(1), 82, "BRONX", "10451", hours(9)),
+        (4, hours(0), "SICK", "SICK", hours(1), 82, None, "10451", hours(9)),
+        (5, hours(0), "SICK", "SICK", hours(1), 82, "BRONX", None, hours(9)),
+        (6, hours(0), "SICK", "SICK", None, 82, "BRONX", "10451", hours(9)),
+        (7, hours(3), "SICK", "SICK", hours(3), 82, "BRONX", "10451", hours(9)),
+        (None, hours(100), "SICK", "SICK", hours(101), 82, "QUEENS", "11101", hours(109)),
+        (None, hours(100), "SICK", "SICK", hours(101), 82, "QUEENS", "11101", hours(109)),
+    ]
+    spark.createDataFrame(rows, TYPES).write.parquet(f"{scratch}/ems_dispatches.parquet")
+    found = found_peaks(spark, scratch)
+    assert found == plain_peaks([dict(zip(COLUMNS, r, strict=True)) for r in rows])
+    assert found["BRONX", night.date()] == (2, night, 1)
+    spark.createDataFrame([], TYPES).write.parquet(f"{scratch}/none/ems_dispatches.parquet")
+    assert found_peaks(spark, f"{scratch}/none") == {}
