Incident versions: shuffle each column once

Symptom: ems_open_incident_peaks shuffled 105 MB to find the latest version of each incident, from dispatch records that take 60 MB with all their columns.
Evidence: The value that orders the versions held the eight deciding columns as sort keys and then all nine columns once more.
Fix: Each column is now in it once, as its sort key, and is turned back into the column after the shuffle. The order of the versions is unchanged. The merge of incident batches (ems_incident_upsert) uses the same code; its figures were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 448 s, shuffle 1.90 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.30 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 1591 -> 1422 s, shuffle 10.91 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 556 -> 427 s, shuffle 1.91 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.30 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _US_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
 
@@ -18,6 +19,13 @@ def utc_micros(df: DataFrame, name: str) -> Column:
     return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
+def utc_time(micros: Column, kind: DataType) -> Column:
+    """The timestamp of type ``kind`` that ``utc_micros`` reads as ``micros``."""
+    if kind.typeName() != "timestamp_ntz":
+        return F.timestamp_micros(micros)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def us_time(c: Column) -> Column:
     """A text like ``MM/DD/YYYY hh:mm:ss AM`` as a timestamp without a zone;
     null when it doesn't read as one or names no real day."""

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicrank.functions.times import utc_micros
+from civicrank.functions.times import utc_micros, utc_time
 
 INCIDENT_COLUMNS = [
     "incident_id", "incident_at", "initial_call_type", "final_call_type", "closed_at",
     "disposition_code", "borough", "zip", "loaded_at",
 ]
-_LONG_MAX = 9223372036854775807
+# What decides between the versions of an incident, in this order.
+_DECIDING = ("loaded_at", "closed_at", "final_call_type", "incident_at", "initial_call_type", "disposition_code", "borough", "zip")
+_GREATEST_WINS = ("loaded_at", "closed_at")
 
 
 def _version_key(rows: DataFrame) -> F.Column:
@@ -19,18 +21,25 @@ def _version_key(rows: DataFrame) -> F.Column:
     then greatest closed_at (null least), then smallest final_call_type
     (nulls last).  Versions equal on all three but different elsewhere are
     ordered by the remaining columns, present values before nulls, smallest
-    first, so the pick never depends on arrival order."""
-    neg_loaded = -utc_micros(rows, "loaded_at")
-    neg_closed = F.coalesce(-utc_micros(rows, "closed_at"), F.lit(_LONG_MAX))
-    rest = [c for c in INCIDENT_COLUMNS if c not in ("incident_id", "loaded_at", "closed_at", "final_call_type")]
-    ties = []
-    for c in rest:
-        ties += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(f"{c}_key")]
-    return F.struct(
-        neg_loaded.alias("k1"), neg_closed.alias("k2"),
-        F.col("final_call_type").isNull().alias("k3"), F.col("final_call_type").alias("k4"),
-        *ties, *[F.col(c) for c in INCIDENT_COLUMNS],
-    )
+    first, so the pick never depends on arrival order.
+
+    The struct is shuffled for every incident, so it holds each column once,
+    as its sort key; ``_chosen`` turns the keys back into columns.
+    """
+    keys = []
+    for c in _DECIDING:
+        if c != "loaded_at":
+            keys.append(F.col(c).isNull().alias(f"{c}_null"))
+        keys.append((-utc_micros(rows, c) if c in _GREATEST_WINS else F.col(c)).alias(c))
+    return F.struct(*keys)
+
+
+def _chosen(rows: DataFrame, name: str) -> F.Column:
+    """Column ``name`` of the preferred version, with its type in ``rows``."""
+    if name == "incident_id":
+        return F.col(name)
+    key = F.col(f"best.{name}")
+    return (utc_time(-key, rows.schema[name].dataType) if name in _GREATEST_WINS else key).alias(name)
 
 
 def collapse_incidents(rows: DataFrame) -> DataFrame:
@@ -41,4 +50,4 @@ def collapse_incidents(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("incident_id").agg(
         F.min(_version_key(rows)).alias("best"), F.sum(weight).cast("bigint").alias("versions")
     )
-    return best.select(*[F.col(f"best.{c}").alias(c) for c in INCIDENT_COLUMNS], "versions")
+    return best.select(*[_chosen(rows, c) for c in INCIDENT_COLUMNS], "versions")
